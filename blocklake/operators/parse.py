@@ -91,7 +91,11 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def parse_feed_lines(
-    inputs: FeedInputs, dedup: bool = True, fetches: DataFrame | None = None, keep: Sequence[str] = ()
+    inputs: FeedInputs,
+    dedup: bool = True,
+    fetches: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    checked: bool = False,
 ) -> DataFrame:
     """All landed feed lines as records of their target table.
 
@@ -103,17 +107,22 @@ def parse_feed_lines(
     distinct records pass ``dedup=False`` and save that shuffle, since a
     repeated landing yields identical records.
     """
-    raw = landing.raw_landed_lines(inputs, fetches)
+    raw = landing.raw_landed_lines(inputs, fetches, checked)
     records = parse_lines(raw, keep).select(*RECORD_COLUMNS, *keep)
     return records.dropDuplicates(["fetch_id", "line_no"]) if dedup else records
 
 
 def valid_records(
-    inputs: FeedInputs, dedup: bool = False, fetches: DataFrame | None = None, keep: Sequence[str] = ()
+    inputs: FeedInputs,
+    dedup: bool = False,
+    fetches: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    checked: bool = False,
 ) -> DataFrame:
     """Records that pass validation, the only ones that may enter a lake."""
     declared = F.col("table_name").isin(*schemas.RECORD_TYPES)
-    return parse_feed_lines(inputs, dedup=dedup, fetches=fetches, keep=keep).where(F.col("valid") & declared)
+    records = parse_feed_lines(inputs, dedup=dedup, fetches=fetches, keep=keep, checked=checked)
+    return records.where(F.col("valid") & declared)
 
 
 def _landed(inputs: FeedInputs, fmt: str) -> DataFrame:

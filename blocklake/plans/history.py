@@ -29,6 +29,7 @@ from blocklake import schemas
 from blocklake.functions.keys import empty_to_null, hash_key
 from blocklake.operators import parse
 from blocklake.sources import landing
+from blocklake.session import broadcast_if_small
 from blocklake.sources.inputs import FeedInputs
 
 LAKE_KEY_COLUMNS = {schemas.ADS: ["ip", "url"], schemas.MALWARE: ["url"]}
@@ -41,6 +42,7 @@ class History:
         self.inputs = inputs
         self.spark = inputs.spark
         self._run_micros: list[int] | None = None
+        self._parsed_fetches: DataFrame | None = None
 
     # ------------------------------------------------------------------ runs
 
@@ -98,17 +100,24 @@ class History:
         fetches = landing.current_fetches(self.inputs)
         return fetches.withColumn("run_no", self._run_no_column(F.col("run_ts")))
 
+    def parsed_fetches(self) -> DataFrame:
+        """Parsed downloads with run_no, size-checked for broadcast once."""
+        if self._parsed_fetches is None:
+            parsed = self.fetches().where("parse").drop("parse", "status")
+            self._parsed_fetches = broadcast_if_small(parsed)
+        return self._parsed_fetches
+
     def _run_no_column(self, run_ts: Column) -> Column:
         arr = F.array(*[F.lit(us).cast("long") for us in self.run_micros])
         return (F.array_position(arr, F.unix_micros(run_ts)).cast("int")).alias("run_no")
 
     def records(self, upto: int | None = None, dedup: bool = False) -> DataFrame:
         """Valid records of runs 1..upto with run_no, ordinal and collector."""
-        fetches = self.fetches().where("parse").drop("parse", "status")
+        fetches = self.parsed_fetches()
         if upto is not None:
             fetches = fetches.where(F.col("run_no") <= F.lit(upto))
         return parse.valid_records(
-            self.inputs, dedup=dedup, fetches=fetches, keep=("run_no", "ordinal", "collector")
+            self.inputs, dedup=dedup, fetches=fetches, keep=("run_no", "ordinal", "collector"), checked=True
         )
 
     def table_records(self, table: str, upto: int | None = None) -> DataFrame:

@@ -3,7 +3,9 @@
 Each ``sql/<name>.sql`` file is one statement over the collector tables
 registered as views under their own names. Files may start from the shared
 common table expressions in ``sql/_records.sql`` (runs, current downloads,
-landed lines and parsed records) by beginning with ``-- uses records``.
+landed lines, parsed records and the lakes) by beginning with
+``-- uses records``; the rest of such a file is either the final SELECT or
+further common table expressions starting with a comma.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ def statement(name: str) -> str:
     """The full SQL text of one job's reference query."""
     body = (SQL_DIR / f"{name}.sql").read_text()
     if body.startswith(USES_PRELUDE):
-        prelude = (SQL_DIR / PRELUDE).read_text().rstrip().rstrip(",")
+        prelude = (SQL_DIR / PRELUDE).read_text().rstrip()
         body = body[len(USES_PRELUDE) :].lstrip()
-        return f"{prelude},\n{body}"
+        return f"{prelude}\n{body}"
     return body
 
 

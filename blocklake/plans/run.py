@@ -36,7 +36,7 @@ from blocklake.functions.keys import empty_to_null, hash_key
 from blocklake.operators import parse, quality
 from blocklake.operators import warehouse as wh
 from blocklake.plans.history import LAKE_KEY_COLUMNS, History
-from blocklake.sources.store import TableStore, batch_name, latest_per_key
+from blocklake.sources.store import Commit, TableStore, batch_name, latest_per_key
 
 
 class KeyCheckError(RuntimeError):
@@ -67,7 +67,10 @@ class RunContext:
         self.store = store
         self.run_us = run_us
         self.batch = batch
-        self.prior = store.committed_batches(before_us=run_us)
+        self.log = store.commit_log(before_us=run_us)
+        self.prior = {us: c.batch for us, c in self.log.items()}
+        last = list(self.log.values())[-1] if self.log else None
+        self.sizes_before = dict(last.sizes) if last else {}
 
     def batches_since(self, since_us: int | None) -> list[str]:
         prior = [b for us, b in self.prior.items() if since_us is None or us >= since_us]
@@ -82,6 +85,12 @@ class RunContext:
     def prior_state(self, spec: schemas.TableSpec) -> DataFrame:
         return latest_per_key(self.store.batches(spec, list(self.prior.values())), spec)
 
+    def watermark_us(self, spec: schemas.TableSpec) -> int | None:
+        """The table's latest stamp before the run: the last committed run that
+        wrote rows to it (read from the commit log, no scan)."""
+        written = [us for us, c in self.log.items() if c.rows.get(spec.qualified, 0) > 0]
+        return max(written) if written else None
+
 
 def apply_run(
     history: History,
@@ -117,14 +126,17 @@ def apply_run(
         "reason", quality.rejection_reason(F.col("table_name"), F.col("ip"), F.col("url"))
     )
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    rows: dict[str, int] = {}
     try:
-        _load_lakes(spark, ctx, history, records, fetches, run_ts, report)
+        _load_lakes(spark, ctx, records, fetches, run_ts, rows, report)
         if refresh_warehouse:
-            _refresh_warehouse(spark, ctx, run_ts, warehouse_order, report)
+            _refresh_warehouse(spark, ctx, run_ts, warehouse_order, rows, report)
         if check_keys:
             _check_keys(ctx, refresh_warehouse)
         if commit:
-            store.commit(run_us, batch)
+            sizes = dict(ctx.sizes_before)
+            sizes.update(report.sizes)
+            store.commit(run_us, batch, rows, sizes)
             report.committed = True
     finally:
         records.unpersist()
@@ -132,101 +144,114 @@ def apply_run(
     return report
 
 
-def _load_lakes(spark, ctx: RunContext, history: History, records, fetches, run_ts, report: RunReport) -> None:
+def _load_lakes(spark, ctx: RunContext, records, fetches, run_ts, rows: dict, report: RunReport) -> None:
     store = ctx.store
-    store.write_batch(schemas.QUARANTINE, records.where(F.col("reason").isNotNull()), ctx.batch)
+    start = time.monotonic()
+    rows[schemas.QUARANTINE.qualified] = store.write_batch(
+        schemas.QUARANTINE, records.where(F.col("reason").isNotNull()), ctx.batch
+    )
     valid = records.where(F.col("reason").isNull())
-    stats = []
+    feed_parts = []
     for spec in schemas.LAKE_TABLES:
-        start = time.monotonic()
         keys = LAKE_KEY_COLUMNS[spec.name]
         table_records = valid.where(F.col("table_name") == F.lit(spec.name))
         batch_rows = table_records.select(*keys).distinct().withColumn("etl_timestamp", run_ts)
-        store.write_batch(spec, batch_rows, ctx.batch)
+        rows[spec.qualified] = store.write_batch(spec, batch_rows, ctx.batch)
+        report.stamped[spec.qualified] = rows[spec.qualified]
 
-        # Statistics: keys new to the table count at the lowest manifest
-        # position of the run that holds them.
+        # Keys new to the table count at the lowest manifest position of the
+        # run that holds them.
         prior_keys = ctx.prior_state(spec).select(*keys)
-        first_pos = table_records.groupBy(*keys).agg(
-            F.min(F.struct(F.col("ordinal"), F.col("source_id"))).alias("pos")
-        )
+        first_pos = table_records.groupBy(*keys).agg(F.min(F.struct(F.col("ordinal"), F.col("source_id"))).alias("pos"))
         new_keys = first_pos.join(prior_keys, [first_pos[k].eqNullSafe(prior_keys[k]) for k in keys], "left_anti")
         new_per_feed = new_keys.groupBy(
             F.col("pos.ordinal").alias("ordinal"), F.col("pos.source_id").alias("source_id")
         ).agg(F.count(F.lit(1)).alias("new_keys"))
-        size_before = prior_keys.count()
         parsed_counts = table_records.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("inserting_row_count"))
-        size_after = ctx.state(spec).count()
-        elapsed = _minutes(time.monotonic() - start)
-        feed_rows = (
+        feed_parts.append(
             fetches.where(F.col("table_name") == F.lit(spec.name))
             .join(parsed_counts, "fetch_id", "left")
             .join(new_per_feed, ["ordinal", "source_id"], "left")
             .fillna(0, ["inserting_row_count", "new_keys"])
+            .select("table_name", "fetch_id", "url", "ordinal", "source_id", "inserting_row_count", "new_keys")
         )
-        stats.append(
-            _feed_statistics(feed_rows, spec.name, size_before, run_ts, elapsed)
+    # One small collect: a row per download of the run.
+    feeds = feed_parts[0].unionByName(feed_parts[1]).collect()
+    elapsed = _minutes(time.monotonic() - start)
+    now = dt.datetime.now(dt.timezone.utc)
+    stat_rows = []
+    for spec in schemas.LAKE_TABLES:
+        size = ctx.sizes_before.get(spec.qualified, 0)
+        mine = sorted(
+            (f for f in feeds if f.table_name == spec.name),
+            key=lambda f: (f.ordinal if f.ordinal is not None else -1, f.source_id, f.fetch_id),
         )
-        report.sizes[spec.qualified] = size_after
-        report.stamped[spec.qualified] = ctx.state(spec).where(F.col("etl_timestamp") == run_ts).count()
-    store.write_batch(schemas.LAKE_STATISTICS, stats[0].unionByName(stats[1]), ctx.batch)
-
-
-def _feed_statistics(feed_rows: DataFrame, table: str, size_before: int, run_ts, elapsed: float) -> DataFrame:
-    from pyspark.sql import Window
-
-    order = Window.orderBy("ordinal", "source_id", "fetch_id").rowsBetween(Window.unboundedPreceding, 0)
-    running = F.sum("new_keys").over(order)
-    res = F.when(F.col("inserting_row_count") > 0, F.lit(size_before) + running).otherwise(F.lit(0))
-    return feed_rows.select(
-        run_ts.alias("etl_timestamp"),
-        F.lit("populate_datalake").alias("stage"),
-        F.lit("datalake").alias("schema"),
-        F.lit(table).alias("table_name"),
-        F.col("url").alias("source"),
-        F.col("inserting_row_count").cast("long").alias("inserting_row_count"),
-        res.cast("long").alias("res_row_count"),
-        F.lit(elapsed).alias("execution_time_min"),
-        F.current_timestamp().alias("load_timestamp"),
+        for f in mine:
+            size += f.new_keys
+            res = size if f.inserting_row_count > 0 else 0
+            stat_rows.append((spec.name, f.url, int(f.inserting_row_count), int(res), elapsed, now))
+        report.sizes[spec.qualified] = size
+    stats = spark.createDataFrame(
+        stat_rows,
+        "table_name string, source string, inserting_row_count long, res_row_count long, "
+        "execution_time_min double, load_timestamp timestamp",
+    )
+    rows[schemas.LAKE_STATISTICS.qualified] = store.write_batch(
+        schemas.LAKE_STATISTICS,
+        stats.select(
+            run_ts.alias("etl_timestamp"),
+            F.lit("populate_datalake").alias("stage"),
+            F.lit("datalake").alias("schema"),
+            "table_name",
+            "source",
+            "inserting_row_count",
+            "res_row_count",
+            "execution_time_min",
+            "load_timestamp",
+        ),
+        ctx.batch,
     )
 
 
 _WAREHOUSE_BY_NAME = {spec.name: spec for spec in schemas.WAREHOUSE_TABLES}
 
 
-def _watermark_us(ctx: RunContext, spec: schemas.TableSpec) -> int | None:
-    wm = ctx.store.batches(spec, list(ctx.prior.values())).agg(F.max(F.unix_micros("etl_timestamp"))).first()[0]
-    return wm
-
-
-def _refresh_warehouse(spark, ctx: RunContext, run_ts, order: Sequence[str], report: RunReport) -> None:
-    stats = []
-    for name in order:
-        spec = _WAREHOUSE_BY_NAME.get(name)
-        if spec is None:
-            continue
+def _refresh_warehouse(spark, ctx: RunContext, run_ts, order: Sequence[str], rows: dict, report: RunReport) -> None:
+    timings = {}
+    specs = [_WAREHOUSE_BY_NAME[n] for n in order if n in _WAREHOUSE_BY_NAME]
+    for spec in specs:
         start = time.monotonic()
-        wm = _watermark_us(ctx, spec)
+        wm = ctx.watermark_us(spec)
         # Lake rows stamped at or after the watermark live only in the batches
         # of the runs since it, so only those batches are read.
         ads = ctx.state(schemas.LAKE_ADS, since_us=wm)
         mal = ctx.state(schemas.LAKE_MALWARE, since_us=wm)
-        rows = wh.warehouse_rows(spec, ads, mal)
+        delta = wh.warehouse_rows(spec, ads, mal)
         if spec in (schemas.IP_MAPPING, schemas.URL_MAPPING):
             value = [c for c in spec.schema.fieldNames() if c not in ("hash_key", "etl_timestamp")][0]
-            rows = rows.groupBy("hash_key").agg(F.max(value).alias(value))
+            delta = delta.groupBy("hash_key").agg(F.max(value).alias(value))
         else:
-            rows = rows.distinct()
-        ctx.store.write_batch(spec, rows.withColumn("etl_timestamp", run_ts), ctx.batch)
-        size = ctx.state(spec).count()
-        elapsed = _minutes(time.monotonic() - start)
-        report.sizes[spec.qualified] = size
-        report.stamped[spec.qualified] = ctx.rows(spec).where(F.col("batch") == F.lit(ctx.batch)).count()
-        stats.append((spec.name, size, elapsed))
+            delta = delta.distinct()
+        rows[spec.qualified] = ctx.store.write_batch(spec, delta.withColumn("etl_timestamp", run_ts), ctx.batch)
+        report.stamped[spec.qualified] = rows[spec.qualified]
+        timings[spec.name] = time.monotonic() - start
+    # Sizes after the refresh, all four tables in one job.
+    start = time.monotonic()
+    counts = None
+    for spec in specs:
+        part = ctx.state(spec).agg(F.count(F.lit(1)).alias("n")).select(F.lit(spec.name).alias("table_name"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    sizes = {r.table_name: int(r.n) for r in counts.collect()} if counts is not None else {}
+    share = (time.monotonic() - start) / max(len(specs), 1)
     now = dt.datetime.now(dt.timezone.utc)
-    rows = [(name, size, elapsed, now) for name, size, elapsed in stats]
-    df = spark.createDataFrame(rows, "table_name string, res_row_count long, execution_time_min double, load_timestamp timestamp")
-    ctx.store.write_batch(
+    stat_rows = []
+    for spec in specs:
+        report.sizes[spec.qualified] = sizes[spec.name]
+        stat_rows.append((spec.name, sizes[spec.name], _minutes(timings[spec.name] + share), now))
+    df = spark.createDataFrame(
+        stat_rows, "table_name string, res_row_count long, execution_time_min double, load_timestamp timestamp"
+    )
+    rows[schemas.DWH_STATISTICS.qualified] = ctx.store.write_batch(
         schemas.DWH_STATISTICS,
         df.select(
             run_ts.alias("etl_timestamp"),
@@ -241,19 +266,32 @@ def _refresh_warehouse(spark, ctx: RunContext, run_ts, order: Sequence[str], rep
     )
 
 
-def _check_keys(ctx: RunContext, warehouse: bool) -> None:
-    """Primary keys of the run's batches and foreign keys of the resulting
-    warehouse; raises before anything is committed."""
+def key_violations(ctx: RunContext, warehouse: bool) -> DataFrame:
+    """Primary-key violations of the run's batches and foreign-key orphans of
+    the resulting warehouse, as one DataFrame (empty when the run may be published)."""
     specs = schemas.DATA_TABLES if warehouse else schemas.LAKE_TABLES
+    parts = []
     for spec in specs:
         own = ctx.store.batches(spec, [ctx.batch])
-        if not quality.check_primary_key(own, spec.qualified, spec.key).isEmpty():
-            raise KeyCheckError(f"duplicate or NULL keys in {spec.qualified}")
+        pk = quality.check_primary_key(own, spec.qualified, spec.key)
+        parts.append(pk.select(F.col("table_name").alias("problem"), F.col("key_text").alias("detail")))
     if warehouse:
         for fact, column, dim in schemas.FOREIGN_KEYS:
-            orphans = quality.check_foreign_keys(ctx.state(fact), fact.qualified, column, ctx.state(dim))
-            if not orphans.isEmpty():
-                raise KeyCheckError(f"{fact.qualified}.{column} has keys missing from {dim.qualified}")
+            fk = quality.check_foreign_keys(ctx.state(fact), fact.qualified, column, ctx.state(dim))
+            parts.append(
+                fk.select(F.concat_ws(".", "fact_table", "column_name").alias("problem"), F.col("hash_key").alias("detail"))
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _check_keys(ctx: RunContext, warehouse: bool) -> None:
+    """Raise before anything is committed when a key is broken (one job)."""
+    bad = key_violations(ctx, warehouse).limit(5).collect()
+    if bad:
+        raise KeyCheckError("key violations: " + ", ".join(f"{r.problem} {r.detail}" for r in bad))
 
 
 # ---------------------------------------------------------------- backfill
@@ -323,7 +361,9 @@ def backfill(
         )
 
     if schemas.QUARANTINE in specs:
-        rejects = quality.quarantine(parse.parse_feed_lines(history.inputs, fetches=_parsed(history, upto)))
+        rejects = quality.quarantine(
+            parse.parse_feed_lines(history.inputs, fetches=_parsed(history, upto), checked=True)
+        )
         store.write_batches(
             schemas.QUARANTINE, rejects.withColumn("batch", batch_of(history._run_no_column(F.col("run_ts"))))
         )
@@ -333,9 +373,16 @@ def backfill(
     if schemas.DWH_STATISTICS in specs:
         dwh_stats = history.dwh_statistics().where(F.col("run_no") <= F.lit(upto))
         store.write_batches(schemas.DWH_STATISTICS, dwh_stats.withColumn("batch", batch_of(F.col("run_no"))))
-    store.commit_many(batches)
+    written = store.batch_counts(list(specs), list(batches.values()))
+    data_specs = [s for s in schemas.DATA_TABLES if s in specs]
+    sizes = history.sizes(data_specs).collect() if data_specs else []
+    commits = []
+    for i, us in enumerate(history.run_micros[:upto]):
+        run_sizes = {r.table_name: int(r.res_row_count) for r in sizes if r.run_no == i + 1}
+        commits.append(Commit(us, batches[us], None, written.get(batches[us], {}), run_sizes))
+    store.commit_many(commits)
     return batches
 
 
 def _parsed(history: History, upto: int) -> DataFrame:
-    return history.fetches().where("parse").where(F.col("run_no") <= F.lit(upto)).drop("parse", "status")
+    return history.parsed_fetches().where(F.col("run_no") <= F.lit(upto))

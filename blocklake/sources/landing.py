@@ -96,17 +96,31 @@ def parsed_fetches(inputs: FeedInputs, current_only: bool = True) -> DataFrame:
     return current_fetches(inputs, current_only).where("parse").drop("parse", "status")
 
 
-def raw_landed_lines(inputs: FeedInputs, fetches: DataFrame | None = None) -> DataFrame:
+def checked_fetches(inputs: FeedInputs, current_only: bool = True) -> DataFrame:
+    """Parsed downloads, marked for broadcast when their size check passes.
+    The check runs once per set of inputs."""
+    key = ("checked_fetches", current_only)
+    if key not in inputs._cache:
+        inputs._cache[key] = broadcast_if_small(parsed_fetches(inputs, current_only))
+    return inputs._cache[key]
+
+
+def raw_landed_lines(inputs: FeedInputs, fetches: DataFrame | None = None, checked: bool = False) -> DataFrame:
     """Landed lines of parsed downloads, repeated landings still present.
 
     The fetch side (one row per download) is broadcast after a size check, so
-    the large line table is never shuffled for this join. Consumers that only
-    need distinct records can skip the de-duplication of repeated landings,
-    because repeats are identical rows.
+    the large line table is never shuffled for this join. Pass ``checked=True``
+    when ``fetches`` already went through that check (a filtered checked
+    frame keeps its broadcast mark). Consumers that only need distinct records
+    can skip the de-duplication of repeated landings, because repeats are
+    identical rows.
     """
-    fetches = parsed_fetches(inputs) if fetches is None else fetches
+    if fetches is None:
+        fetches = checked_fetches(inputs)
+    elif not checked:
+        fetches = broadcast_if_small(fetches)
     lines = inputs.feed_lines.select("fetch_id", "line_no", "line", "landed_at")
-    return lines.join(broadcast_if_small(fetches), "fetch_id")
+    return lines.join(fetches, "fetch_id")
 
 
 def landed_lines(inputs: FeedInputs) -> DataFrame:

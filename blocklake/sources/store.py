@@ -5,7 +5,7 @@ plan reads destroys it. Each table is therefore an append-only set of batches,
 one per run attempt, partitioned by a ``batch`` column:
 
     <root>/<namespace>/<table>/batch=<run stamp>-<attempt tag>/part-*.parquet
-    <root>/_commits/part-*.parquet      (run_us, batch, committed_at)
+    <root>/_commits/part-*.parquet      (run_us, batch, committed_at, rows, sizes)
 
 A run writes its batch of every table, checks keys, and only then appends one
 row to the commit log. Readers use the latest committed batch of each run, so
@@ -26,8 +26,9 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,9 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run_us", T.LongType()),
         T.StructField("batch", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        # Rows the batch wrote to each table, and each table's size after the run.
+        T.StructField("rows", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("sizes", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -52,12 +56,24 @@ def batch_run_us(batch: str) -> int:
     return int(batch.split("-", 1)[0])
 
 
+@dataclass
+class Commit:
+    """One committed run: its batch, rows written per table and table sizes after it."""
+
+    run_us: int
+    batch: str
+    committed_at: dt.datetime | None
+    rows: dict[str, int]
+    sizes: dict[str, int]
+
+
 class TableStore:
     """The lake, warehouse, statistics and quarantine tables below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._created = False
 
     # ------------------------------------------------------------- layout
 
@@ -74,46 +90,70 @@ class TableStore:
 
     def create_tables(self, specs: Iterable[schemas.TableSpec] = schemas.ALL_TABLES) -> None:
         """Create every missing table (and the commit log); existing tables are untouched."""
-        for spec in specs:
-            empty = self.spark.createDataFrame([], self.stored_schema(spec))
-            empty.write.mode("append").partitionBy("batch").parquet(self.path(spec))
-        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+        if self._created:
+            return
+        for path in [self.path(spec) for spec in specs] + [self.commits_path]:
+            self._mkdirs(path)
+        self._created = True
+
+    def _mkdirs(self, path: str) -> None:
+        """Create a table folder through the cluster's Hadoop file system (no
+        Spark job); readers pass the declared schema, so an empty folder reads
+        as an empty table."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(conf).mkdirs(hpath)
 
     # ------------------------------------------------------------- commits
 
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
-    def committed_batches(self, upto_us: int | None = None, before_us: int | None = None) -> dict[int, str]:
-        """run_us -> the latest committed batch of that run (the commit log is
-        one row per committed run, read to the driver as metadata)."""
-        rows = self.commits().select("run_us", "batch", "committed_at").collect()
-        latest: dict[int, tuple] = {}
-        for r in rows:
+    def commit_log(self, upto_us: int | None = None, before_us: int | None = None) -> dict[int, Commit]:
+        """run_us -> the latest commit of that run. The commit log holds one
+        small row per committed run and is read to the driver as metadata."""
+        latest: dict[int, Commit] = {}
+        for r in self.commits().collect():
             if upto_us is not None and r.run_us > upto_us:
                 continue
             if before_us is not None and r.run_us >= before_us:
                 continue
             prev = latest.get(r.run_us)
-            if prev is None or (r.committed_at, r.batch) > prev:
-                latest[r.run_us] = (r.committed_at, r.batch)
-        return {k: v[1] for k, v in sorted(latest.items())}
+            if prev is None or (r.committed_at, r.batch) > (prev.committed_at, prev.batch):
+                latest[r.run_us] = Commit(r.run_us, r.batch, r.committed_at, dict(r.rows or {}), dict(r.sizes or {}))
+        return dict(sorted(latest.items()))
+
+    def committed_batches(self, upto_us: int | None = None, before_us: int | None = None) -> dict[int, str]:
+        """run_us -> the latest committed batch of that run."""
+        return {us: c.batch for us, c in self.commit_log(upto_us, before_us).items()}
 
-    def commit(self, run_us: int, batch: str) -> None:
+    def commit(self, run_us: int, batch: str, rows: dict[str, int], sizes: dict[str, int]) -> None:
         """Publish a run's batch: one appended row in the commit log."""
-        now = dt.datetime.now(dt.timezone.utc)
-        self.spark.createDataFrame([(run_us, batch, now)], COMMIT_SCHEMA).write.mode("append").parquet(
-            self.commits_path
-        )
+        self.commit_many([Commit(run_us, batch, None, rows, sizes)])
 
-    def commit_many(self, batches: dict[int, str]) -> None:
+    def commit_many(self, commits: Sequence[Commit]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(us, b, now) for us, b in batches.items()]
+        rows = [(c.run_us, c.batch, now, c.rows, c.sizes) for c in commits]
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
 
     # ------------------------------------------------------------- reads
 
+    def batch_counts(self, specs: Sequence[schemas.TableSpec], batches: Sequence[str]) -> dict[str, dict[str, int]]:
+        """batch -> table -> rows, for the given batches, in one job."""
+        parts = [
+            self.batches(spec, batches).groupBy("batch").count().withColumn("table", F.lit(spec.qualified))
+            for spec in specs
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        out: dict[str, dict[str, int]] = {b: {} for b in batches}
+        for r in union.collect():
+            out.setdefault(r.batch, {})[r.table] = int(r["count"])
+        return out
+
     def batches(self, spec: schemas.TableSpec, batches: Sequence[str]) -> DataFrame:
         """Rows of the given batches of a table (partition-pruned), with ``batch``."""
         df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
@@ -132,11 +172,16 @@ class TableStore:
 
     # ------------------------------------------------------------- writes
 
-    def write_batch(self, spec: schemas.TableSpec, df: DataFrame, batch: str) -> None:
-        """Write one batch of a table. A batch is written once; a rerun of the
-        run writes a new batch instead of overwriting."""
+    def write_batch(self, spec: schemas.TableSpec, df: DataFrame, batch: str) -> int:
+        """Write one batch of a table and return its row count (observed during
+        the write, no second pass). A batch is written once; a rerun of the run
+        writes a new batch instead of overwriting."""
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         out = df.select(*spec.schema.fieldNames()).withColumn("batch", F.lit(batch))
-        out.write.mode("append").partitionBy("batch").parquet(self.path(spec))
+        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("batch").parquet(
+            self.path(spec)
+        )
+        return int(obs.get["rows"])
 
     def write_batches(self, spec: schemas.TableSpec, df: DataFrame) -> None:
         """Write rows that already carry a ``batch`` column (several runs at once)."""
