@@ -531,9 +531,15 @@ def migrate_legacy_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     too_long.write.mode("append").parquet(f"{store.root}/datalake/legacy_rejects")
     batch = "00000000000000000000-legacy"
-    store.write_batch(schemas.LAKE_ADS, migrated.where(F.col("table_name") == F.lit(schemas.ADS)), batch)
-    store.write_batch(schemas.LAKE_MALWARE, migrated.where(F.col("table_name") == F.lit(schemas.MALWARE)), batch)
-    store.commit(0, batch)
+    rows = {
+        schemas.LAKE_ADS.qualified: store.write_batch(
+            schemas.LAKE_ADS, migrated.where(F.col("table_name") == F.lit(schemas.ADS)), batch
+        ),
+        schemas.LAKE_MALWARE.qualified: store.write_batch(
+            schemas.LAKE_MALWARE, migrated.where(F.col("table_name") == F.lit(schemas.MALWARE)), batch
+        ),
+    }
+    store.commit(0, batch, rows, dict(rows))
     ads = store.state(schemas.LAKE_ADS)
     mal = store.state(schemas.LAKE_MALWARE)
     return _lake_rows(ads, schemas.ADS).unionByName(_lake_rows(mal, schemas.MALWARE))
