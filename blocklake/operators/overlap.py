@@ -18,13 +18,20 @@ Memory per task is bounded by the batch size times the tile width.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The partition function below is the only Python that runs inside tasks.
+# Shipping this module by value lets executors run it without the package
+# installed; numpy and pandas are all it needs there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TILE = 1024
 PAIR_SCHEMA = "a long, b long, shared long"
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ class History:
         self.spark = inputs.spark
         self._run_micros: list[int] | None = None
         self._parsed_fetches: DataFrame | None = None
+        self._kept: DataFrame | None = None
 
     # ------------------------------------------------------------------ runs
 
@@ -111,8 +113,22 @@ class History:
         arr = F.array(*[F.lit(us).cast("long") for us in self.run_micros])
         return (F.array_position(arr, F.unix_micros(run_ts)).cast("int")).alias("run_no")
 
+    def keep_records(self) -> DataFrame:
+        """Persist the valid records of all runs for the jobs that read them
+        several times (released with ``release_records``)."""
+        if self._kept is None:
+            self._kept = self.records().persist(StorageLevel.MEMORY_AND_DISK)
+        return self._kept
+
+    def release_records(self) -> None:
+        if self._kept is not None:
+            self._kept.unpersist()
+            self._kept = None
+
     def records(self, upto: int | None = None, dedup: bool = False) -> DataFrame:
         """Valid records of runs 1..upto with run_no, ordinal and collector."""
+        if self._kept is not None and not dedup:
+            return self._kept if upto is None else self._kept.where(F.col("run_no") <= F.lit(upto))
         fetches = self.parsed_fetches()
         if upto is not None:
             fetches = fetches.where(F.col("run_no") <= F.lit(upto))

@@ -316,6 +316,14 @@ def backfill(
     upto = history.n_runs if upto is None else upto
     if upto < 1:
         return {}
+    history.keep_records()
+    try:
+        return _backfill(history, store, upto, tag, specs)
+    finally:
+        history.release_records()
+
+
+def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -> dict[int, str]:
     batches = {history.run_micros[i]: batch_name(history.run_micros[i], tag) for i in range(upto)}
     names = F.array(*[F.lit(batches[us]) for us in history.run_micros[:upto]])
 
