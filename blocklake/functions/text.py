@@ -22,8 +22,12 @@ HOSTS_TOKENS = f"^[{WHITESPACE_CLASS}]*([^{WHITESPACE_CLASS}]+)(?:[{WHITESPACE_C
 # '^', then '^'. The leftmost match anywhere in the line is used.
 ADBLOCK_RULE = "\\|\\|([^|^]+)\\^"
 
-# The rest of the line after the leftmost Adblock rule's '^'.
-ADBLOCK_TAIL = "\\|\\|[^|^]+\\^(.*)$"
+# The rest of the line after the leftmost Adblock rule's '^' (DOTALL, so a
+# carriage return or other line separator inside the line is kept).
+ADBLOCK_TAIL = "(?s)\\|\\|[^|^]+\\^(.*)"
+
+# A line that looks like an Adblock network rule: '||' followed later by '^'.
+ADBLOCK_LIKE = "(?s)\\|\\|.*\\^"
 
 ADBLOCK = "adblock"
 HOSTS = "hosts"
@@ -55,7 +59,7 @@ def adblock_token(line: Column) -> Column:
 def adblock_option(line: Column) -> Column:
     """Option text after the leftmost rule's '^': trailing whitespace removed,
     '' unless it starts with '$'."""
-    tail = F.regexp_replace(F.regexp_extract(line, ADBLOCK_TAIL, 1), f"[{WHITESPACE_CLASS}]+$", "")
+    tail = F.regexp_replace(F.regexp_extract(line, ADBLOCK_TAIL, 1), f"[{WHITESPACE_CLASS}]+\\z", "")
     return F.when(tail.startswith("$"), tail).otherwise(F.lit(""))
 
 

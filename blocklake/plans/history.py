@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from blocklake import schemas
 from blocklake.functions.keys import empty_to_null, hash_key
-from blocklake.operators import parse
+from blocklake.operators import parse, quality
 from blocklake.sources import landing
 from blocklake.session import broadcast_if_small
 from blocklake.sources.inputs import FeedInputs
@@ -114,10 +114,12 @@ class History:
         return (F.array_position(arr, F.unix_micros(run_ts)).cast("int")).alias("run_no")
 
     def keep_records(self) -> DataFrame:
-        """Persist the valid records of all runs for the jobs that read them
-        several times (released with ``release_records``)."""
+        """Persist every parsed record of all runs (valid or not, each landed
+        line once) for jobs that read them several times; released with
+        ``release_records``. One parse and one de-duplication then serve the
+        lakes, the quarantine and the statistics."""
         if self._kept is None:
-            self._kept = self.records().persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept = self.all_records(dedup=True).persist(StorageLevel.MEMORY_AND_DISK)
         return self._kept
 
     def release_records(self) -> None:
@@ -125,16 +127,25 @@ class History:
             self._kept.unpersist()
             self._kept = None
 
-    def records(self, upto: int | None = None, dedup: bool = False) -> DataFrame:
-        """Valid records of runs 1..upto with run_no, ordinal and collector."""
-        if self._kept is not None and not dedup:
-            return self._kept if upto is None else self._kept.where(F.col("run_no") <= F.lit(upto))
+    def all_records(self, upto: int | None = None, dedup: bool = True) -> DataFrame:
+        """Parsed records of runs 1..upto, valid or not, with run_no, ordinal,
+        collector and ``reason`` (NULL for valid records)."""
+        if self._kept is not None:
+            kept = self._kept
+            return kept if upto is None else kept.where(F.col("run_no") <= F.lit(upto))
         fetches = self.parsed_fetches()
         if upto is not None:
             fetches = fetches.where(F.col("run_no") <= F.lit(upto))
-        return parse.valid_records(
+        records = parse.parse_feed_lines(
             self.inputs, dedup=dedup, fetches=fetches, keep=("run_no", "ordinal", "collector"), checked=True
         )
+        return records.withColumn("reason", quality.rejection_reason(F.col("table_name"), F.col("ip"), F.col("url")))
+
+    def records(self, upto: int | None = None, dedup: bool = False) -> DataFrame:
+        """Valid records of runs 1..upto with run_no, ordinal and collector.
+        With ``dedup`` a line landed twice gives one record (needed for counts;
+        distinct-record consumers skip that shuffle)."""
+        return self.all_records(upto, dedup).where(F.col("reason").isNull()).drop("reason")
 
     def table_records(self, table: str, upto: int | None = None) -> DataFrame:
         return self.records(upto).where(F.col("table_name") == F.lit(table))
@@ -300,7 +311,14 @@ class History:
             F.coalesce(F.col("inserting_row_count"), F.lit(0)).cast("long").alias("inserting_row_count"),
         )
 
-    def datalake_statistics(self) -> DataFrame:
+    def sizes_frame(self, rows) -> DataFrame:
+        """A sizes frame (run_no, run_ts, table_name, res_row_count) rebuilt
+        from collected rows, so sizes computed once can be reused."""
+        data = [(r.run_no, r.table_name, int(r.res_row_count)) for r in rows]
+        df = self.spark.createDataFrame(data, "run_no int, table_name string, res_row_count long")
+        return df.select("run_no", self.stamp_of(F.col("run_no")).alias("run_ts"), "table_name", "res_row_count")
+
+    def datalake_statistics(self, sizes: DataFrame | None = None) -> DataFrame:
         """One statistics row per run and download.
 
         Feeds of a table apply in manifest order: a feed's res_row_count is the
@@ -325,7 +343,7 @@ class History:
                 )
             )
         new_keys = new_parts[0].unionByName(new_parts[1])
-        sizes = self.sizes(schemas.LAKE_TABLES).select(
+        sizes = (self.sizes(schemas.LAKE_TABLES) if sizes is None else sizes).select(
             F.substring_index("table_name", ".", -1).alias("table_name"),
             (F.col("run_no") + F.lit(1)).alias("run_no"),
             F.col("res_row_count").alias("size_before"),
@@ -354,9 +372,9 @@ class History:
             "fetch_id",
         )
 
-    def dwh_statistics(self) -> DataFrame:
+    def dwh_statistics(self, sizes: DataFrame | None = None) -> DataFrame:
         """One statistics row per run and warehouse table with its size after the refresh."""
-        sizes = self.sizes(schemas.WAREHOUSE_TABLES)
+        sizes = self.sizes(schemas.WAREHOUSE_TABLES) if sizes is None else sizes
         return sizes.select(
             F.col("run_ts").alias("etl_timestamp"),
             F.lit("populate_dwh").alias("stage"),

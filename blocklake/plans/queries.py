@@ -828,7 +828,7 @@ def feed_format_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = lines.dropDuplicates(["fetch_id", "line_no"])
     first = text.hosts_token(F.col("line"), 1)
     counts = lines.groupBy("source_id").agg(
-        F.sum(F.col("line").rlike("\\|\\|.*\\^").cast("long")).alias("adblock_lines"),
+        F.sum(F.col("line").rlike(text.ADBLOCK_LIKE).cast("long")).alias("adblock_lines"),
         F.sum(F.coalesce(first.isin("0.0.0.0", "127.0.0.1"), F.lit(False)).cast("long")).alias("hosts_lines"),
     )
     feeds = inputs.feed_sources.select(

@@ -276,8 +276,13 @@ def key_violations(ctx: RunContext, warehouse: bool) -> DataFrame:
         pk = quality.check_primary_key(own, spec.qualified, spec.key)
         parts.append(pk.select(F.col("table_name").alias("problem"), F.col("key_text").alias("detail")))
     if warehouse:
+        # Dimension keys are never removed, so fact rows that passed before
+        # still pass: only the rows this run writes need checking, against
+        # every key the dimension holds after the run.
         for fact, column, dim in schemas.FOREIGN_KEYS:
-            fk = quality.check_foreign_keys(ctx.state(fact), fact.qualified, column, ctx.state(dim))
+            dim_keys = ctx.rows(dim).select("hash_key").distinct()
+            own = ctx.store.batches(fact, [ctx.batch])
+            fk = quality.check_foreign_keys(own, fact.qualified, column, dim_keys)
             parts.append(
                 fk.select(F.concat_ws(".", "fact_table", "column_name").alias("problem"), F.col("hash_key").alias("detail"))
             )
@@ -369,28 +374,29 @@ def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -
         )
 
     if schemas.QUARANTINE in specs:
-        rejects = quality.quarantine(
-            parse.parse_feed_lines(history.inputs, fetches=_parsed(history, upto), checked=True)
-        )
+        rejects = quality.quarantine(history.all_records(upto).drop("reason"))
         store.write_batches(
             schemas.QUARANTINE, rejects.withColumn("batch", batch_of(history._run_no_column(F.col("run_ts"))))
         )
+    # Table sizes after every run, computed once for the statistics and the commit log.
+    sized = [s for s in schemas.DATA_TABLES if s in specs]
+    if schemas.LAKE_STATISTICS in specs:
+        sized += [s for s in schemas.LAKE_TABLES if s not in sized]
+    if schemas.DWH_STATISTICS in specs:
+        sized += [s for s in schemas.WAREHOUSE_TABLES if s not in sized]
+    sizes = history.sizes(sized).collect() if sized else []
+    lake_sizes = history.sizes_frame([r for r in sizes if r.table_name.startswith("datalake.")])
+    dwh_sizes = history.sizes_frame([r for r in sizes if r.table_name.startswith("dwh.")])
     if schemas.LAKE_STATISTICS in specs:
-        lake_stats = history.datalake_statistics().where(F.col("run_no") <= F.lit(upto))
+        lake_stats = history.datalake_statistics(lake_sizes).where(F.col("run_no") <= F.lit(upto))
         store.write_batches(schemas.LAKE_STATISTICS, lake_stats.withColumn("batch", batch_of(F.col("run_no"))))
     if schemas.DWH_STATISTICS in specs:
-        dwh_stats = history.dwh_statistics().where(F.col("run_no") <= F.lit(upto))
+        dwh_stats = history.dwh_statistics(dwh_sizes).where(F.col("run_no") <= F.lit(upto))
         store.write_batches(schemas.DWH_STATISTICS, dwh_stats.withColumn("batch", batch_of(F.col("run_no"))))
     written = store.batch_counts(list(specs), list(batches.values()))
-    data_specs = [s for s in schemas.DATA_TABLES if s in specs]
-    sizes = history.sizes(data_specs).collect() if data_specs else []
     commits = []
     for i, us in enumerate(history.run_micros[:upto]):
         run_sizes = {r.table_name: int(r.res_row_count) for r in sizes if r.run_no == i + 1}
         commits.append(Commit(us, batches[us], None, written.get(batches[us], {}), run_sizes))
     store.commit_many(commits)
     return batches
-
-
-def _parsed(history: History, upto: int) -> DataFrame:
-    return history.parsed_fetches().where(F.col("run_no") <= F.lit(upto))

@@ -56,7 +56,18 @@ class FeedInputs:
 
     @property
     def feed_lines(self) -> DataFrame:
-        return self.table("feed_lines")
+        """The landed lines, spread over at least the session's default
+        parallelism. A large line table is read in many splits already; a
+        small one written as a single row group would otherwise be parsed by
+        one task."""
+        key = "feed_lines_spread"
+        if key not in self._cache:
+            lines = self.table("feed_lines")
+            target = self.spark.sparkContext.defaultParallelism
+            if lines.rdd.getNumPartitions() < target:
+                lines = lines.repartition(target)
+            self._cache[key] = lines
+        return self._cache[key]
 
     @property
     def legacy_lake_ads(self) -> DataFrame:
