@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blocklake import schemas
 from blocklake.functions.keys import hash_key
@@ -39,6 +40,28 @@ def rejection_reason(table_name: Column, ip: Column, url: Column) -> Column:
     )
 
 
+class SchemaMismatch(ValueError):
+    """A batch of records does not have exactly the declared fields and types."""
+
+
+def check_schema(df: DataFrame, record: T.StructType) -> None:
+    """Require exactly the declared fields (names in order) with the declared
+    types; raise ``SchemaMismatch`` naming the first difference. A batch that
+    passes may still hold over-long values, which ``rejection_reason`` finds
+    per row."""
+    got = [(f.name, f.dataType) for f in df.schema.fields]
+    want = [(f.name, f.dataType) for f in record.fields]
+    for i, (w, g) in enumerate(zip(want, got)):
+        if w[0] != g[0]:
+            raise SchemaMismatch(f"field {i} is {g[0]!r}, declared {w[0]!r}")
+        if w[1] != g[1]:
+            raise SchemaMismatch(f"field {w[0]!r} has type {g[1].simpleString()}, declared {w[1].simpleString()}")
+    if len(got) < len(want):
+        raise SchemaMismatch(f"missing fields {[n for n, _ in want[len(got):]]}")
+    if len(got) > len(want):
+        raise SchemaMismatch(f"unexpected fields {[n for n, _ in got[len(want):]]}")
+
+
 def validate_rows(records: DataFrame) -> DataFrame:
     """One row per record: fetch_id, line_no, table_name, ok, reason."""
     reason = rejection_reason(F.col("table_name"), F.col("ip"), F.col("url"))

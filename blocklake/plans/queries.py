@@ -460,8 +460,7 @@ def replay_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     history = _history(spark, base_dir)
     store = _store(spark, "replay")
     order = manifest.warehouse_order(history.inputs.manifests)
-    for r in range(1, history.n_runs + 1):
-        etl.apply_run(history, store, r, warehouse_order=order)
+    etl.apply_runs(history, store, range(1, history.n_runs + 1), warehouse_order=order, compact_every=3)
     return store.state(schemas.ADS_FACT)
 
 

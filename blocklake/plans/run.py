@@ -72,18 +72,35 @@ class RunContext:
         last = list(self.log.values())[-1] if self.log else None
         self.sizes_before = dict(last.sizes) if last else {}
 
-    def batches_since(self, since_us: int | None) -> list[str]:
-        prior = [b for us, b in self.prior.items() if since_us is None or us >= since_us]
-        return prior + [self.batch]
-
-    def rows(self, spec: schemas.TableSpec, since_us: int | None = None) -> DataFrame:
-        return self.store.batches(spec, self.batches_since(since_us))
+        self._snapshots: dict[str, tuple[int, str] | None] = {}
+
+    def _snapshot(self, spec: schemas.TableSpec) -> tuple[int, str] | None:
+        if spec.qualified not in self._snapshots:
+            self._snapshots[spec.qualified] = self.store.snapshot(spec, before_us=self.run_us)
+        return self._snapshots[spec.qualified]
+
+    def rows(self, spec: schemas.TableSpec, since_us: int | None = None, own: bool = True) -> DataFrame:
+        """Rows of earlier committed runs (from ``since_us`` on) plus, with
+        ``own``, this run's batch. A snapshot stands in for the batches it
+        covers; only its rows stamped at or after ``since_us`` are read."""
+        snap = self._snapshot(spec)
+        prior = [
+            b for us, b in self.prior.items() if (snap is None or us > snap[0]) and (since_us is None or us >= since_us)
+        ]
+        keep = F.col("batch").isin(*(prior + ([self.batch] if own else []))) if prior or own else F.lit(False)
+        if snap is not None and (since_us is None or snap[0] >= since_us):
+            from_snap = F.col("batch") == F.lit(snap[1])
+            if since_us is not None:
+                from_snap = from_snap & (F.unix_micros("etl_timestamp") >= F.lit(since_us))
+            keep = keep | from_snap
+        table = self.store.spark.read.schema(self.store.stored_schema(spec)).parquet(self.store.path(spec))
+        return table.where(keep)
 
     def state(self, spec: schemas.TableSpec, since_us: int | None = None) -> DataFrame:
         return latest_per_key(self.rows(spec, since_us), spec)
 
     def prior_state(self, spec: schemas.TableSpec) -> DataFrame:
-        return latest_per_key(self.store.batches(spec, list(self.prior.values())), spec)
+        return latest_per_key(self.rows(spec, own=False), spec)
 
     def watermark_us(self, spec: schemas.TableSpec) -> int | None:
         """The table's latest stamp before the run: the last committed run that
@@ -155,6 +172,8 @@ def _load_lakes(spark, ctx: RunContext, records, fetches, run_ts, rows: dict, re
     for spec in schemas.LAKE_TABLES:
         keys = LAKE_KEY_COLUMNS[spec.name]
         table_records = valid.where(F.col("table_name") == F.lit(spec.name))
+        record = table_records.select(*[f.name for f in schemas.RECORD_TYPES[spec.name].fields])
+        quality.check_schema(record, schemas.RECORD_TYPES[spec.name])
         batch_rows = table_records.select(*keys).distinct().withColumn("etl_timestamp", run_ts)
         rows[spec.qualified] = store.write_batch(spec, batch_rows, ctx.batch)
         report.stamped[spec.qualified] = rows[spec.qualified]
@@ -299,6 +318,25 @@ def _check_keys(ctx: RunContext, warehouse: bool) -> None:
         raise KeyCheckError("key violations: " + ", ".join(f"{r.problem} {r.detail}" for r in bad))
 
 
+def apply_runs(
+    history: History,
+    store: TableStore,
+    runs: Sequence[int],
+    warehouse_order: Sequence[str] = schemas.DEFAULT_WAREHOUSE_ORDER,
+    compact_every: int | None = None,
+) -> list[RunReport]:
+    """Apply runs in order; with ``compact_every`` every table is compacted
+    into a snapshot after each that many runs, so reading a table's state
+    never merges more than that many run batches."""
+    reports = []
+    for i, r in enumerate(runs, start=1):
+        reports.append(apply_run(history, store, r, warehouse_order=warehouse_order))
+        if compact_every and i % compact_every == 0 and i < len(runs):
+            for spec in schemas.ALL_TABLES:
+                store.compact(spec)
+    return reports
+
+
 # ---------------------------------------------------------------- backfill
 
 

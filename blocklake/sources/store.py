@@ -47,6 +47,17 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("upto_us", T.LongType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
 def batch_name(run_us: int, tag: str | None = None) -> str:
     """Batch id of one write of a run: sortable by run, unique per attempt."""
     return f"{run_us:020d}-{tag or uuid.uuid4().hex[:12]}"
@@ -84,6 +95,10 @@ class TableStore:
     def commits_path(self) -> str:
         return f"{self.root}/{COMMITS}"
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.root}/{SNAPSHOTS}"
+
     @staticmethod
     def stored_schema(spec: schemas.TableSpec) -> T.StructType:
         return T.StructType(spec.schema.fields + [T.StructField("batch", T.StringType())])
@@ -92,7 +107,7 @@ class TableStore:
         """Create every missing table (and the commit log); existing tables are untouched."""
         if self._created:
             return
-        for path in [self.path(spec) for spec in specs] + [self.commits_path]:
+        for path in [self.path(spec) for spec in specs] + [self.commits_path, self.snapshots_path]:
             self._mkdirs(path)
         self._created = True
 
@@ -162,9 +177,50 @@ class TableStore:
         return df.where(F.col("batch").isin(*batches))
 
     def rows(self, spec: schemas.TableSpec, upto_us: int | None = None, before_us: int | None = None) -> DataFrame:
-        """All committed rows of a table for runs <= upto_us (or < before_us)."""
+        """Committed rows of a table for runs <= upto_us (or < before_us): the
+        latest snapshot within that range plus the run batches after it."""
         committed = self.committed_batches(upto_us=upto_us, before_us=before_us)
-        return self.batches(spec, list(committed.values()))
+        snap = self.snapshot(spec, upto_us=upto_us, before_us=before_us)
+        batches = [b for us, b in committed.items() if snap is None or us > snap[0]]
+        return self.batches(spec, batches + ([snap[1]] if snap else []))
+
+    # ------------------------------------------------------------- snapshots
+
+    def snapshot(
+        self, spec: schemas.TableSpec, upto_us: int | None = None, before_us: int | None = None
+    ) -> tuple[int, str] | None:
+        """(upto_us, batch) of the latest snapshot of a table covering runs
+        within the given range, if any."""
+        rows = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path).where(
+            F.col("table") == F.lit(spec.qualified)
+        )
+        best = None
+        for r in rows.collect():
+            if upto_us is not None and r.upto_us > upto_us:
+                continue
+            if before_us is not None and r.upto_us >= before_us:
+                continue
+            key = (r.upto_us, r.committed_at, r.batch)
+            if best is None or key > best:
+                best = key
+        return (best[0], best[2]) if best else None
+
+    def compact(self, spec: schemas.TableSpec, upto_us: int | None = None) -> str | None:
+        """Write the state of a table after run ``upto_us`` (default: the last
+        committed run) as one snapshot batch. Readers of that run or later
+        then read the snapshot and the run batches after it instead of every
+        batch since the first run; the old batches stay on disk untouched."""
+        log = self.commit_log(upto_us=upto_us)
+        if not log:
+            return None
+        upto = max(log)
+        batch = batch_name(upto, f"snapshot-{uuid.uuid4().hex[:8]}")
+        self.write_batch(spec, self.state(spec, upto_us=upto), batch)
+        now = dt.datetime.now(dt.timezone.utc)
+        self.spark.createDataFrame([(spec.qualified, upto, batch, now)], SNAPSHOT_SCHEMA).write.mode("append").parquet(
+            self.snapshots_path
+        )
+        return batch
 
     def state(self, spec: schemas.TableSpec, upto_us: int | None = None, before_us: int | None = None) -> DataFrame:
         """A keyed table as of a run: the latest row per key over committed batches."""

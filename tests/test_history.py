@@ -119,3 +119,17 @@ def test_backfill_equals_replay(spark, history, tmp_path):
     wm = {(r.run_no, r.table_name): r.watermark for r in history.watermarks().collect()}
     assert wm[(1, "malware")] is None
     assert wm[(3, "malware")].timestamp() == RUNS[1].timestamp()
+
+
+def test_compaction_keeps_state_and_later_runs(spark, history, tmp_path):
+    store = TableStore(spark, str(tmp_path / "compact"))
+    etl.backfill(history, store, upto=2)
+    before = {spec: _stamped(store.state(spec), spec) for spec in schemas.DATA_TABLES}
+    for spec in schemas.ALL_TABLES:
+        store.compact(spec)
+    for spec in schemas.DATA_TABLES:
+        assert _stamped(store.state(spec), spec) == before[spec], spec.qualified
+    assert store.state(schemas.LAKE_STATISTICS).count() == 4
+    etl.apply_run(history, store, 3)
+    for spec in schemas.DATA_TABLES:
+        assert _stamped(store.state(spec), spec) == EXPECTED[spec], spec.qualified

@@ -59,3 +59,22 @@ def test_reject_summary_counts_null_ip_values(spark):
     df = spark.createDataFrame(rows, "run_ts timestamp, source_id long, reason string, ip string, url string")
     (r,) = quality.reject_summary(df).collect()
     assert (r.rejects, r.distinct_values) == (3, 2)
+
+
+def test_schema_check(spark):
+    import pytest
+
+    from blocklake import schemas
+
+    ok = spark.createDataFrame([("0.0.0.0", "a.example")], "ip string, url string")
+    quality.check_schema(ok, schemas.ADS_RECORD)
+    quality.check_schema(spark.createDataFrame([(None,)], "url string"), schemas.MALWARE_RECORD)
+    bad = [
+        spark.createDataFrame([("a.example",)], "url string"),
+        spark.createDataFrame([("a", "b", "c")], "ip string, url string, extra string"),
+        spark.createDataFrame([(1, "b")], "ip int, url string"),
+        spark.createDataFrame([("b", "a")], "url string, ip string"),
+    ]
+    for df in bad:
+        with pytest.raises(quality.SchemaMismatch):
+            quality.check_schema(df, schemas.ADS_RECORD)
