@@ -79,12 +79,18 @@ class Commit:
 
 
 class TableStore:
-    """The lake, warehouse, statistics and quarantine tables below ``root``."""
+    """The lake, warehouse, statistics and quarantine tables below ``root``.
+
+    The commit and snapshot logs are read once and kept until this object
+    commits or compacts; a store used by one writer at a time stays exact.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._created = False
+        self._commit_rows: list | None = None
+        self._snapshot_rows: list | None = None
 
     # ------------------------------------------------------------- layout
 
@@ -128,8 +134,10 @@ class TableStore:
     def commit_log(self, upto_us: int | None = None, before_us: int | None = None) -> dict[int, Commit]:
         """run_us -> the latest commit of that run. The commit log holds one
         small row per committed run and is read to the driver as metadata."""
+        if self._commit_rows is None:
+            self._commit_rows = self.commits().collect()
         latest: dict[int, Commit] = {}
-        for r in self.commits().collect():
+        for r in self._commit_rows:
             if upto_us is not None and r.run_us > upto_us:
                 continue
             if before_us is not None and r.run_us >= before_us:
@@ -152,6 +160,7 @@ class TableStore:
         rows = [(c.run_us, c.batch, now, c.rows, c.sizes) for c in commits]
         if rows:
             self.spark.createDataFrame(rows, COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+        self._commit_rows = None
 
     # ------------------------------------------------------------- reads
 
@@ -191,11 +200,12 @@ class TableStore:
     ) -> tuple[int, str] | None:
         """(upto_us, batch) of the latest snapshot of a table covering runs
         within the given range, if any."""
-        rows = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path).where(
-            F.col("table") == F.lit(spec.qualified)
-        )
+        if self._snapshot_rows is None:
+            self._snapshot_rows = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path).collect()
         best = None
-        for r in rows.collect():
+        for r in self._snapshot_rows:
+            if r.table != spec.qualified:
+                continue
             if upto_us is not None and r.upto_us > upto_us:
                 continue
             if before_us is not None and r.upto_us >= before_us:
@@ -220,6 +230,7 @@ class TableStore:
         self.spark.createDataFrame([(spec.qualified, upto, batch, now)], SNAPSHOT_SCHEMA).write.mode("append").parquet(
             self.snapshots_path
         )
+        self._snapshot_rows = None
         return batch
 
     def state(self, spec: schemas.TableSpec, upto_us: int | None = None, before_us: int | None = None) -> DataFrame:
