@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from blocklake import schemas
 from blocklake.functions.keys import hash_key
+from blocklake.session import broadcast_if_small
 
 UNKNOWN_TABLE = "unknown_table"
 IP_TOO_LONG = "ip_too_long"
@@ -120,12 +121,28 @@ def check_primary_key(df: DataFrame, table_name: str, keys: Sequence[str]) -> Da
     return bad.select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_text"), "occurrences")
 
 
+def missing_foreign_keys(fact: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
+    """Distinct fact keys (``column``) with no equal dimension ``hash_key``.
+
+    The fact side is reduced to its distinct keys first, with map-side partial
+    aggregation, so a key that holds a large share of the fact (the key of
+    0.0.0.0 or of '') is one row before any shuffle.
+    """
+    fact_keys = fact.select(column).distinct()
+    dim_keys = dimension.select(F.col("hash_key").alias("_dim_key")).distinct()
+    return fact_keys.join(dim_keys, fact_keys[column] == dim_keys["_dim_key"], "left_anti")
+
+
 def check_foreign_keys(fact: DataFrame, fact_table: str, column: str, dimension: DataFrame) -> DataFrame:
     """Fact rows whose key has no equal dimension hash_key, once per fact row:
-    fact_table, column_name, hash_key. The dimension's key set is shuffled
-    once; it is never broadcast because it grows with the lake."""
-    dim_keys = dimension.select(F.col("hash_key").alias("_dim_key"))
-    orphans = fact.join(dim_keys, fact[column] == dim_keys["_dim_key"], "left_anti")
+    fact_table, column_name, hash_key.
+
+    Missing keys are found on distinct keys; only then are the fact rows of
+    those keys selected, with a semi-join whose small side (normally empty)
+    is broadcast after a size check, so the fact is not shuffled by key.
+    """
+    missing = broadcast_if_small(missing_foreign_keys(fact, column, dimension))
+    orphans = fact.join(missing, fact[column].eqNullSafe(missing[column]), "left_semi")
     return orphans.select(
         F.lit(fact_table).alias("fact_table"), F.lit(column).alias("column_name"), F.col(column).alias("hash_key")
     )

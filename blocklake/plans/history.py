@@ -100,7 +100,7 @@ class History:
     def fetches(self) -> DataFrame:
         """Downloads of each run's highest attempt, with run_no."""
         fetches = landing.current_fetches(self.inputs)
-        return fetches.withColumn("run_no", self._run_no_column(F.col("run_ts")))
+        return fetches.withColumn("run_no", self.run_no_column(F.col("run_ts")))
 
     def parsed_fetches(self) -> DataFrame:
         """Parsed downloads with run_no, size-checked for broadcast once."""
@@ -109,9 +109,10 @@ class History:
             self._parsed_fetches = broadcast_if_small(parsed)
         return self._parsed_fetches
 
-    def _run_no_column(self, run_ts: Column) -> Column:
+    def run_no_column(self, run_ts: Column) -> Column:
+        """1-based run number of a stamp column (NULL for a stamp that is no run)."""
         arr = F.array(*[F.lit(us).cast("long") for us in self.run_micros])
-        return (F.array_position(arr, F.unix_micros(run_ts)).cast("int")).alias("run_no")
+        return F.nullif(F.array_position(arr, F.unix_micros(run_ts)).cast("int"), F.lit(0)).alias("run_no")
 
     def keep_records(self) -> DataFrame:
         """Persist every parsed record of all runs (valid or not, each landed

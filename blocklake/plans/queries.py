@@ -54,6 +54,37 @@ def feed_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest.flatten(FeedInputs(spark, base_dir).manifests, "datalake")
 
 
+def missing_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feeds the manifest in force at a run lists but the run never downloaded.
+
+    The manifest in force is the latest valid datalake manifest published at
+    or before the run's stamp. A feed missing from a run's downloads leaves no
+    statistics row and no alert, so this is the only place the gap shows.
+    One row per run and missing (table_name, url): run_ts, manifest_id,
+    table_name, url. Manifests and runs are metadata, so the as-of match is a
+    window over their join.
+    """
+    inputs = FeedInputs(spark, base_dir)
+    docs = inputs.manifests.where(F.col("stage") == F.lit("datalake")).where(manifest.is_valid_manifest(F.col("doc")))
+    runs = inputs.etl_runs.select("run_ts").distinct()
+    in_force = (
+        runs.join(docs.select("manifest_id", "published_at"), F.col("published_at") <= F.col("run_ts"))
+        .withColumn(
+            "rank",
+            F.row_number().over(
+                Window.partitionBy("run_ts").orderBy(F.col("published_at").desc(), F.col("manifest_id").desc())
+            ),
+        )
+        .where(F.col("rank") == 1)
+        .select("run_ts", "manifest_id")
+    )
+    listed = in_force.join(manifest.flatten(inputs.manifests), "manifest_id").select(
+        "run_ts", "manifest_id", "table_name", "url"
+    ).distinct()
+    fetched = landing.current_fetches(inputs).select("run_ts", "table_name", "url").distinct()
+    return listed.join(fetched, ["run_ts", "table_name", "url"], "left_anti")
+
+
 def invalid_manifest_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Manifest documents and entries the loader cannot use."""
     inputs = FeedInputs(spark, base_dir)
@@ -212,8 +243,8 @@ def _warehouse_table(spark: SparkSession, base_dir: str, spec: schemas.TableSpec
     if spec in (schemas.ADS_FACT, schemas.MALWARE_FACT):
         for fact, column, dim in schemas.FOREIGN_KEYS:
             if fact is spec:
-                orphans = quality.check_foreign_keys(store.state(fact), fact.qualified, column, store.state(dim))
-                if not orphans.isEmpty():
+                missing = quality.missing_foreign_keys(store.state(fact), column, store.rows(dim))
+                if not missing.isEmpty():
                     raise etl.KeyCheckError(f"{fact.qualified}.{column} has keys missing from {dim.qualified}")
     return store.state(spec)
 
@@ -355,7 +386,7 @@ def warehouse_stamps(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in range(1, history.n_runs + 1):
         etl.apply_run(history, store, r)
     n = history.n_runs
-    run_no = history._run_no_column(F.col("etl_timestamp"))
+    run_no = history.run_no_column(F.col("etl_timestamp"))
     out = None
     for spec in schemas.WAREHOUSE_TABLES:
         seen = history.warehouse_seen(spec)

@@ -299,11 +299,10 @@ def key_violations(ctx: RunContext, warehouse: bool) -> DataFrame:
         # still pass: only the rows this run writes need checking, against
         # every key the dimension holds after the run.
         for fact, column, dim in schemas.FOREIGN_KEYS:
-            dim_keys = ctx.rows(dim).select("hash_key").distinct()
             own = ctx.store.batches(fact, [ctx.batch])
-            fk = quality.check_foreign_keys(own, fact.qualified, column, dim_keys)
+            missing = quality.missing_foreign_keys(own, column, ctx.rows(dim))
             parts.append(
-                fk.select(F.concat_ws(".", "fact_table", "column_name").alias("problem"), F.col("hash_key").alias("detail"))
+                missing.select(F.lit(f"{fact.qualified}.{column}").alias("problem"), F.col(column).alias("detail"))
             )
     out = parts[0]
     for p in parts[1:]:
@@ -414,7 +413,7 @@ def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -
     if schemas.QUARANTINE in specs:
         rejects = quality.quarantine(history.all_records(upto).drop("reason"))
         store.write_batches(
-            schemas.QUARANTINE, rejects.withColumn("batch", batch_of(history._run_no_column(F.col("run_ts"))))
+            schemas.QUARANTINE, rejects.withColumn("batch", batch_of(history.run_no_column(F.col("run_ts"))))
         )
     # Table sizes after every run, computed once for the statistics and the commit log.
     sized = [s for s in schemas.DATA_TABLES if s in specs]

@@ -1,0 +1,30 @@
+-- uses records
+, docs AS (
+  SELECT manifest_id, published_at, doc FROM (
+    SELECT manifest_id, published_at,
+           CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN doc END AS doc
+    FROM manifests WHERE stage = 'datalake')
+  WHERE doc IS NOT NULL
+),
+kv AS (
+  SELECT manifest_id, published_at, unnest(json_keys(doc)) AS k, unnest(json_extract(doc, '$.*')) AS v FROM docs
+),
+bad AS (
+  SELECT DISTINCT manifest_id FROM kv
+  WHERE json_type(v) <> 'ARRAY'
+     OR coalesce(list_bool_or(list_transform(json_extract(v, '$[*]'), lambda e: json_type(e) <> 'VARCHAR')), false)
+),
+good AS (SELECT DISTINCT manifest_id, published_at FROM docs WHERE manifest_id NOT IN (SELECT manifest_id FROM bad)),
+in_force AS (
+  SELECT run_ts, manifest_id FROM (
+    SELECT r.run_ts, g.manifest_id,
+           row_number() OVER (PARTITION BY r.run_ts ORDER BY g.published_at DESC, g.manifest_id DESC) AS rn
+    FROM (SELECT DISTINCT run_ts FROM etl_runs) r JOIN good g ON g.published_at <= r.run_ts)
+  WHERE rn = 1
+),
+listed AS (
+  SELECT DISTINCT f.run_ts, f.manifest_id, kv.k AS table_name, unnest(json_extract_string(kv.v, '$[*]')) AS url
+  FROM in_force f JOIN kv USING (manifest_id)
+)
+SELECT l.run_ts, l.manifest_id, l.table_name, l.url FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM cur_fetches c WHERE c.run_ts = l.run_ts AND c.table_name = l.table_name AND c.url = l.url)

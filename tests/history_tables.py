@@ -24,7 +24,7 @@ ADS_URL = "https://feeds.example/ads/hosts"
 MAL_URL = "https://feeds.example/malware/list.txt"
 
 
-def write_history(spark, base: str) -> None:
+def write_history(spark, base: str, manifests: list | None = None) -> None:
     listed = dt.datetime(2024, 3, 1, tzinfo=UTC)
     sources = [(1, "ads_and_trackers", ADS_URL, 0, None, listed, None), (2, "malware", MAL_URL, 0, None, listed, None)]
     runs = [
@@ -63,7 +63,7 @@ def write_history(spark, base: str) -> None:
         "etl_runs": runs,
         "feed_fetches": fetches,
         "feed_lines": lines,
-        "manifests": [],
+        "manifests": manifests or [],
         "legacy_lake_ads": [],
         "legacy_lake_malware": [],
     }

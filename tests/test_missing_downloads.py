@@ -1,0 +1,26 @@
+"""Feeds listed by the manifest in force but never downloaded by a run."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from blocklake.plans import queries as q
+from tests.history_tables import ADS_URL, MAL_URL, RUNS, write_history
+
+UTC = dt.timezone.utc
+
+
+def test_missing_downloads(spark, tmp_path):
+    extra = "https://feeds.example/extra/hosts"
+    # Made-up manifests: the second, published before run 2, adds a feed that no run downloads.
+    first = f'{{"ads_and_trackers": ["{ADS_URL}"], "malware": ["{MAL_URL}"]}}'
+    second = f'{{"ads_and_trackers": ["{ADS_URL}", "{extra}"], "malware": ["{MAL_URL}"]}}'
+    manifests = [
+        (1, "datalake", dt.datetime(2024, 3, 1, tzinfo=UTC), first),
+        (2, "datalake", RUNS[1] - dt.timedelta(days=1), second),
+        (3, "datalake", RUNS[2] + dt.timedelta(days=1), '{"ads_and_trackers": ['),
+    ]
+    base = str(tmp_path / "tables")
+    write_history(spark, base, manifests)
+    got = sorted((r.run_ts.timestamp(), r.manifest_id, r.url) for r in q.missing_downloads(spark, base).collect())
+    assert got == [(RUNS[1].timestamp(), 2, extra), (RUNS[2].timestamp(), 2, extra)]
