@@ -82,7 +82,8 @@ def missing_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
         "run_ts", "manifest_id", "table_name", "url"
     ).distinct()
     fetched = landing.current_fetches(inputs).select("run_ts", "table_name", "url").distinct()
-    return listed.join(fetched, ["run_ts", "table_name", "url"], "left_anti")
+    missing = listed.join(fetched, ["run_ts", "table_name", "url"], "left_anti")
+    return missing.select("run_ts", "manifest_id", "table_name", "url")
 
 
 def invalid_manifest_entries(spark: SparkSession, base_dir: str) -> DataFrame:

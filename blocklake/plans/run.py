@@ -381,14 +381,14 @@ def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -
         )
 
     # Warehouse batches: a key seen in run s is written in runs s and s + 1.
-    written = {}
+    write_runs = {}
     for table in (schemas.ADS, schemas.MALWARE):
         keys = LAKE_KEY_COLUMNS[table]
         seen_runs = records.where(F.col("table_name") == F.lit(table)).select(*keys, "run_no").distinct()
-        written[table] = seen_runs.select(
+        write_runs[table] = seen_runs.select(
             *keys, F.explode(F.array(F.col("run_no"), F.col("run_no") + F.lit(1))).alias("write_run")
         ).where(F.col("write_run") <= F.lit(upto))
-    ads_w, mal_w = written[schemas.ADS], written[schemas.MALWARE]
+    ads_w, mal_w = write_runs[schemas.ADS], write_runs[schemas.MALWARE]
     for spec in [s for s in schemas.WAREHOUSE_TABLES if s in specs]:
         if spec is schemas.IP_MAPPING:
             keyed = ads_w.select("write_run", hash_key(F.col("ip")).alias("hash_key"), empty_to_null(F.col("ip")).alias("ip"))
