@@ -908,6 +908,25 @@ def domain_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.domain_rollup(hosts)
 
 
+def case_variant_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts the final lakes hold under more than one letter case.
+
+    Nothing is case-folded on load, so 'Ads.Example' and 'ads.example' are
+    different lake keys and different warehouse keys; exports fold them
+    together. One row per lower-cased host with two or more spellings: host,
+    variants (distinct spellings), tables (how many of the two lakes hold any
+    spelling). Grouping is by the folded host after map-side de-duplication.
+    """
+    history = _history(spark, base_dir)
+    ads = history.lake(schemas.ADS).select("url", F.lit(schemas.ADS).alias("table_name"))
+    mal = history.lake(schemas.MALWARE).select("url", F.lit(schemas.MALWARE).alias("table_name"))
+    spellings = ads.unionByName(mal).where(F.col("url") != "").distinct()
+    per_host = spellings.groupBy(F.lower("url").alias("host")).agg(
+        F.count_distinct("url").alias("variants"), F.count_distinct("table_name").alias("tables")
+    )
+    return per_host.where(F.col("variants") > 1)
+
+
 _NO_SPACE = f"^[^{text.WHITESPACE_CLASS}]+$"
 
 
