@@ -48,3 +48,18 @@ def test_store_prunes_batches(spark, tmp_path):
     plan = _plan(store.batches(schemas.LAKE_ADS, [first]))
     assert "PartitionFilters" in plan and first in plan
     assert os.path.isdir(os.path.join(store.path(schemas.LAKE_ADS), f"batch={first}"))
+
+
+def test_warehouse_delta_reads_only_batches_since_watermark(spark, tmp_path):
+    from blocklake.plans import run as etl
+    from blocklake.sources.store import TableStore
+
+    history = History(FeedInputs(spark, data_dir("sf0.001")))
+    store = TableStore(spark, str(tmp_path / "s"))
+    batches = etl.backfill(history, store, upto=history.n_runs - 1)
+    ctx = etl.RunContext(store, history.run_micros[-1], "00000000000000000000-probe")
+    wm = ctx.watermark_us(schemas.ADS_FACT)
+    assert wm == history.run_micros[-2]
+    plan = _plan(ctx.rows(schemas.LAKE_ADS, since_us=wm))
+    assert batches[wm] in plan
+    assert not any(b in plan for us, b in batches.items() if us < wm)
