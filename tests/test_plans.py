@@ -63,3 +63,18 @@ def test_warehouse_delta_reads_only_batches_since_watermark(spark, tmp_path):
     plan = _plan(ctx.rows(schemas.LAKE_ADS, since_us=wm))
     assert batches[wm] in plan
     assert not any(b in plan for us, b in batches.items() if us < wm)
+
+
+def test_backfill_writes_bounded_files_per_batch(spark, tmp_path):
+    import glob
+
+    from blocklake.plans import run as etl
+    from blocklake.sources.store import TableStore
+
+    history = History(FeedInputs(spark, data_dir("sf0.001")))
+    store = TableStore(spark, str(tmp_path / "files"))
+    batches = etl.backfill(history, store, specs=(schemas.LAKE_ADS, schemas.ADS_FACT))
+    for spec in (schemas.LAKE_ADS, schemas.ADS_FACT):
+        for batch in batches.values():
+            files = glob.glob(os.path.join(store.path(spec), f"batch={batch}", "*.parquet"))
+            assert 1 <= len(files) <= 4, (spec.qualified, batch, len(files))
