@@ -78,3 +78,12 @@ def test_backfill_writes_bounded_files_per_batch(spark, tmp_path):
         for batch in batches.values():
             files = glob.glob(os.path.join(store.path(spec), f"batch={batch}", "*.parquet"))
             assert 1 <= len(files) <= 4, (spec.qualified, batch, len(files))
+
+
+def test_lake_aggregates_map_side_before_the_shuffle(spark):
+    history = History(FeedInputs(spark, data_dir("sf0.001")))
+    lake = history.lake(schemas.ADS)
+    lake.collect()
+    plan = lake._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan or "partial_min" in plan
+    assert "BroadcastHashJoin" in plan
