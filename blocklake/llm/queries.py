@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklake.llm import bpe, simhash
+from blocklake.llm import bpe, quality, simhash, url_rules
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,27 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(_table(spark, base_dir, "documents"), shingle_words=3, max_bits=3)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL under URL_RULES."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.match(_table(spark, base_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict"
+    )
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document, learned from ``labels``."""
+    docs = _table(spark, base_dir, "documents")
+    model = quality.fit(docs, _table(spark, base_dir, "labels"))
+    return quality.judge(docs.select("doc_id", "text"), model).drop("text")
