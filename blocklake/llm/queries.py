@@ -12,7 +12,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blocklake.llm import bpe, quality, simhash, url_rules
+from blocklake.llm import (
+    bpe,
+    context_tree,
+    licences,
+    mixture,
+    permutation_index,
+    personal_data,
+    quality,
+    simhash,
+    url_rules,
+    warc,
+)
+from blocklake.session import new_workspace
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -64,3 +76,58 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents")
     model = quality.fit(docs, _table(spark, base_dir, "labels"))
     return quality.judge(docs.select("doc_id", "text"), model).drop("text")
+
+
+CAPTURED_AT = "20240601000000"
+
+
+def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back through their index.
+
+    ``pages`` has no capture times, so all captures get CAPTURED_AT, and those
+    of one URL are in order of their page id.
+    """
+    folder = new_workspace(spark, "warc")
+    captures = _table(spark, base_dir, "pages").select(
+        F.col("page_id").alias("capture_id"), "url", F.lit(CAPTURED_AT).alias("captured_at"), F.encode("html", "UTF-8").alias("payload")
+    )
+    return warc.read_archives(warc.write_archives(captures, folder), folder).withColumnRenamed("capture_id", "page_id")
+
+
+MIXTURE_POWER = 0.7
+MIXTURE_SEED = 42
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One epoch of documents, with large sources held back and small ones repeated."""
+    return mixture.mix(_table(spark, base_dir, "documents"), MIXTURE_POWER, MIXTURE_SEED)
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model scores of every document; about one in seven is held out of training."""
+    return context_tree.score_texts(_table(spark, base_dir, "documents"), "crc32(cast(doc_id as string)) % 7 = 2")
+
+
+def licence_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents, and lines of documents, that are a known licence text or notice."""
+    return licences.find(_table(spark, base_dir, "documents"), licences.known_licences(spark))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the confirmed strict
+    finds, and all spans as ``kind:start:end``, comma-joined."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = personal_data.with_spans(docs, personal_data.fit(docs))
+    count = lambda kind: F.size(F.filter("base_spans", lambda s: s["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(joined("base_spans"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest rows found for every twentieth row of ``embeddings``."""
+    return permutation_index.search(_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0", k=20)
