@@ -38,13 +38,31 @@ def words(text: Column) -> Column:
     return F.concat(found, F.array(F.lit(END)))
 
 
-def _codes(word: Column) -> Column:
-    """Array of (context, next byte) for each byte of a word and its closing
-    space, as one integer: the DEPTH bytes before and the byte itself."""
-    closed = F.when(word == END, F.encode(F.lit(END), "UTF-8")).otherwise(F.encode(F.concat(word, F.lit(" ")), "UTF-8"))
-    digits = F.concat(F.lit("20" * DEPTH), F.hex(closed))
-    at = F.sequence(F.lit(0), F.octet_length(closed) - 1)
-    return F.transform(at, lambda i: F.conv(F.substring(digits, 2 * i + 1, F.lit(2 * DEPTH + 2)), 16, 10).cast("long"))
+def word_codes(counts: DataFrame) -> DataFrame:
+    """(word, n, code): a row for each byte of each word of ``counts`` (word, n)
+    and for its closing space.
+
+    A code is one integer, the DEPTH bytes before and the byte itself. Before
+    the word stand spaces; the end mark is a byte of its own without a space.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = b" " * DEPTH
+        for batch in batches:
+            closed = [w if w == b"\n" else w + b" " for w in batch.column(2).to_pylist()]
+            row = np.frombuffer(b"".join([before + w for w in closed]), dtype=np.uint8).astype(np.int64)
+            codes = np.zeros(max(len(row) - DEPTH, 0), dtype=np.int64)
+            for k in range(DEPTH + 1):
+                codes = codes << 8 | row[k : k + len(codes)]
+            sizes = np.array([len(w) for w in closed], dtype=np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            # The first byte of word i comes after i + 1 runs of spaces, one more than the codes skip.
+            own = codes[np.arange(ends[-1]) + np.repeat(np.arange(len(sizes)) * DEPTH, sizes)]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own))
+            yield pa.record_batch([batch.column(0), batch.column(1), lists], ["word", "n", "codes"])
+
+    listed = counts.select("word", "n", F.col("word").cast("binary").alias("raw")).mapInArrow(run, "word string, n long, codes array<long>")
+    return listed.select("word", "n", F.explode("codes").alias("code"))
 
 
 # ------------------------------------------------------------------ estimates
@@ -180,7 +198,7 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     tokens = texts.select((~F.col("held_out")).cast("long").alias("seen"), F.explode(words(F.col("text"))).alias("word"))
     tokens.groupBy("word").agg(F.sum("seen").alias("n"), F.count(F.lit(1)).alias("met")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    places = counts.select("word", "n", F.explode(_codes(F.col("word"))).alias("code"))
+    places = word_codes(counts)
     byte_scores(places.groupBy("code").agg(F.sum("n").alias("n"))).write.parquet(f"{folder}/bytes")
     scored = places.select("word", "code").join(spark.read.parquet(f"{folder}/bytes"), "code").groupBy("word").agg(F.sum("log10p").alias("log10p"))
     counts.join(scored, "word").write.parquet(f"{folder}/words")
