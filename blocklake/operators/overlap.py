@@ -162,34 +162,3 @@ def minhash_similarity(host_sets: DataFrame, min_estimate: float = 0.0, bins: in
     ib = index.select(F.col("idx").alias("b"), F.col("source_id").alias("source_b"))
     out = est.where(F.col("est_jaccard") >= F.lit(min_estimate)).join(F.broadcast(ia), "a").join(F.broadcast(ib), "b")
     return out.select("source_a", "source_b", "est_jaccard")
-
-
-# ------------------------------------------------------------------ clusters
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components by iterative minimum-label propagation.
-
-    ``nodes``: (node); ``edges``: (src, dst), undirected. Returns (node,
-    component) with component the smallest node of its component. Each round
-    is a join and a grouped minimum; lineage is cut with ``checkpoint()``
-    every few rounds so long chains stay cheap.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("component"))
-    for i in range(max_iterations):
-        offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), F.col("component").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .groupBy("node")
-            .agg(F.least(F.min("component"), F.coalesce(F.min("offer"), F.min("component"))).alias("component"))
-        )
-        if i % 4 == 3:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
-        )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels

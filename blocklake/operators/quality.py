@@ -121,6 +121,20 @@ def check_primary_key(df: DataFrame, table_name: str, keys: Sequence[str]) -> Da
     return bad.select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_text"), "occurrences")
 
 
+def check_stored_key(rows: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
+    """As check_primary_key, for the stored rows of a table, with ``batch``.
+
+    A later batch may hold a key again, as its new version; a key that stands
+    twice in one batch is a violation. ``occurrences`` is the most in any batch.
+    """
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    in_batch = rows.groupBy("batch", *keys).agg(F.count(F.lit(1)).alias("n"))
+    bad = in_batch.groupBy(*keys).agg(F.max("n").alias("occurrences")).where((F.col("occurrences") > 1) | any_null)
+    return bad.select(F.lit(table_name).alias("table_name"), key_text(keys).alias("key_text"), "occurrences")
+
+
 def missing_foreign_keys(fact: DataFrame, column: str, dimension: DataFrame) -> DataFrame:
     """Distinct fact keys (``column``) with no equal dimension ``hash_key``.
 

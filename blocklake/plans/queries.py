@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blocklake import schemas
 from blocklake.functions import text
 from blocklake.functions.keys import elapsed_minutes, empty_to_null, hash_key
-from blocklake.operators import analytics, incremental, overlap, parse, quality
+from blocklake.operators import analytics, components, incremental, overlap, parse, quality
 from blocklake.plans import run as etl
 from blocklake.plans.history import History
 from blocklake.session import new_workspace
@@ -54,38 +54,6 @@ def feed_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return manifest.flatten(FeedInputs(spark, base_dir).manifests, "datalake")
 
 
-def missing_downloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feeds the manifest in force at a run lists but the run never downloaded.
-
-    The manifest in force is the latest valid datalake manifest published at
-    or before the run's stamp. A feed missing from a run's downloads leaves no
-    statistics row and no alert, so this is the only place the gap shows.
-    One row per run and missing (table_name, url): run_ts, manifest_id,
-    table_name, url. Manifests and runs are metadata, so the as-of match is a
-    window over their join.
-    """
-    inputs = FeedInputs(spark, base_dir)
-    docs = inputs.manifests.where(F.col("stage") == F.lit("datalake")).where(manifest.is_valid_manifest(F.col("doc")))
-    runs = inputs.etl_runs.select("run_ts").distinct()
-    in_force = (
-        runs.join(docs.select("manifest_id", "published_at"), F.col("published_at") <= F.col("run_ts"))
-        .withColumn(
-            "rank",
-            F.row_number().over(
-                Window.partitionBy("run_ts").orderBy(F.col("published_at").desc(), F.col("manifest_id").desc())
-            ),
-        )
-        .where(F.col("rank") == 1)
-        .select("run_ts", "manifest_id")
-    )
-    listed = in_force.join(manifest.flatten(inputs.manifests), "manifest_id").select(
-        "run_ts", "manifest_id", "table_name", "url"
-    ).distinct()
-    fetched = landing.current_fetches(inputs).select("run_ts", "table_name", "url").distinct()
-    missing = listed.join(fetched, ["run_ts", "table_name", "url"], "left_anti")
-    return missing.select("run_ts", "manifest_id", "table_name", "url")
-
-
 def invalid_manifest_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Manifest documents and entries the loader cannot use."""
     inputs = FeedInputs(spark, base_dir)
@@ -193,24 +161,34 @@ def hash_key_collision_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact keys missing from their dimension in the final warehouse."""
-    history = _history(spark, base_dir)
+    """Fact keys missing from their dimension in the warehouse as stored after all runs."""
+    store = _store(spark, "foreign-keys")
+    etl.backfill(_history(spark, base_dir), store, specs=schemas.WAREHOUSE_TABLES)
+    return stored_orphans(store)
+
+
+def stored_orphans(store: TableStore) -> DataFrame:
+    """Stored fact rows whose key is in no stored dimension row, once per row."""
     out = None
     for fact, column, dim in schemas.FOREIGN_KEYS:
-        part = quality.check_foreign_keys(history.warehouse(fact), fact.qualified, column, history.warehouse(dim))
+        part = quality.check_foreign_keys(store.state(fact), fact.qualified, column, store.rows(dim))
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def check_primary_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Declared keys of every written table, checked on the tables as stored
+    """Declared keys of every written table, checked on the rows as stored
     after loading all runs."""
-    history = _history(spark, base_dir)
     store = _store(spark, "keys")
-    etl.backfill(history, store)
+    etl.backfill(_history(spark, base_dir), store)
+    return stored_key_violations(store)
+
+
+def stored_key_violations(store: TableStore) -> DataFrame:
+    """Keys that stand twice in a stored batch or have a NULL part, of every keyed table."""
     out = None
     for spec in schemas.DATA_TABLES + (schemas.LAKE_STATISTICS, schemas.DWH_STATISTICS):
-        part = quality.check_primary_key(store.state(spec), spec.qualified, spec.key)
+        part = quality.check_stored_key(store.rows(spec), spec.qualified, spec.key)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -241,12 +219,6 @@ def _warehouse_table(spark: SparkSession, base_dir: str, spec: schemas.TableSpec
     if spec in (schemas.ADS_FACT, schemas.MALWARE_FACT):
         specs = specs + (schemas.IP_MAPPING, schemas.URL_MAPPING)
     etl.backfill(history, store, specs=specs)
-    if spec in (schemas.ADS_FACT, schemas.MALWARE_FACT):
-        for fact, column, dim in schemas.FOREIGN_KEYS:
-            if fact is spec:
-                missing = quality.missing_foreign_keys(store.state(fact), column, store.rows(dim))
-                if not missing.isEmpty():
-                    raise etl.KeyCheckError(f"{fact.qualified}.{column} has keys missing from {dim.qualified}")
     return store.state(spec)
 
 
@@ -652,16 +624,34 @@ def statistics_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reconcile_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recorded lake statistics against the real table sizes after each run."""
-    history = _history(spark, base_dir)
-    stats = history.datalake_statistics().groupBy("run_no", "table_name").agg(
-        F.max("res_row_count").alias("stats_count")
-    )
-    sizes = history.sizes(schemas.LAKE_TABLES).select(
-        "run_no", "run_ts", F.substring_index("table_name", ".", -1).alias("table_name"), F.col("res_row_count").alias("actual_count")
-    )
-    out = sizes.join(stats, ["run_no", "table_name"], "left").fillna(0, ["stats_count"])
-    return out.select(
+    """Stored lake statistics against the sizes of the stored lakes after each run."""
+    store = _store(spark, "reconcile")
+    etl.backfill(_history(spark, base_dir), store, specs=schemas.LAKE_TABLES + (schemas.LAKE_STATISTICS,))
+    return stored_sizes(store, FeedInputs(spark, base_dir).etl_runs.select("run_ts").distinct())
+
+
+def stored_sizes(store: TableStore, runs: DataFrame) -> DataFrame:
+    """run_ts, table_name, stats_count, actual_count, agrees for each of ``runs`` (run_ts).
+
+    A lake never loses a key, so its size after a run is the number of keys
+    whose first stored row is of that run or an earlier one.
+    """
+    out = None
+    for spec in schemas.LAKE_TABLES:
+        first = store.rows(spec).groupBy(*spec.key).agg(F.min("etl_timestamp").alias("run_ts"))
+        new = first.groupBy("run_ts").agg(F.count(F.lit(1)).alias("new"))
+        sizes = runs.join(new, "run_ts", "left").select(
+            "run_ts", F.lit(spec.name).alias("table_name"), F.coalesce("new", F.lit(0)).alias("new")
+        )
+        out = sizes if out is None else out.unionByName(sizes)
+    upto = Window.partitionBy("table_name").orderBy("run_ts")
+    stats = (
+        store.rows(schemas.LAKE_STATISTICS)
+        .groupBy(F.col("etl_timestamp").alias("run_ts"), "table_name")
+        .agg(F.max("res_row_count").alias("stats_count"))
+    )
+    counted = out.withColumn("actual_count", F.sum("new").over(upto)).join(stats, ["run_ts", "table_name"], "left")
+    return counted.fillna(0, ["stats_count"]).select(
         "run_ts", "table_name", "stats_count", "actual_count", (F.col("stats_count") == F.col("actual_count")).alias("agrees")
     )
 
@@ -786,7 +776,7 @@ def source_overlap_components(spark: SparkSession, base_dir: str, min_shared: in
     sets = _host_sets(_history(spark, base_dir))
     edges = overlap.exact_overlap(sets).where(F.col("shared") >= F.lit(min_shared))
     nodes = sets.select(F.col("source_id").alias("node")).distinct()
-    comps = overlap.connected_components(
+    comps = components.connected_components(
         nodes, edges.select(F.col("source_a").alias("src"), F.col("source_b").alias("dst"))
     )
     return comps.select(F.col("node").alias("source_id"), "component")

@@ -430,6 +430,7 @@ def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -
     if schemas.DWH_STATISTICS in specs:
         dwh_stats = history.dwh_statistics(dwh_sizes).where(F.col("run_no") <= F.lit(upto))
         store.write_batches(schemas.DWH_STATISTICS, dwh_stats.withColumn("batch", batch_of(F.col("run_no"))))
+    _check_references(store, specs, list(batches.values()))
     written = store.batch_counts(list(specs), list(batches.values()))
     commits = []
     for i, us in enumerate(history.run_micros[:upto]):
@@ -437,3 +438,15 @@ def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -
         commits.append(Commit(us, batches[us], None, written.get(batches[us], {}), run_sizes))
     store.commit_many(commits)
     return batches
+
+
+def _check_references(store: TableStore, specs, batches: list[str]) -> None:
+    """Raise, before the batches are committed, when a fact key written in them
+    is in no dimension row, new or committed."""
+    for fact, column, dimension in schemas.FOREIGN_KEYS:
+        if fact in specs and dimension in specs:
+            known = store.batches(dimension, batches).select("hash_key").unionByName(store.rows(dimension).select("hash_key"))
+            missing = quality.missing_foreign_keys(store.batches(fact, batches), column, known).limit(5).collect()
+            if missing:
+                keys = ", ".join(str(r[column]) for r in missing)
+                raise KeyCheckError(f"{fact.qualified}.{column} has keys missing from {dimension.qualified}: {keys}")

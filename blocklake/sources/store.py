@@ -250,16 +250,14 @@ class TableStore:
         )
         return int(obs.get["rows"])
 
-    def write_batches(self, spec: schemas.TableSpec, df: DataFrame, files_per_batch: int = 4) -> None:
+    def write_batches(self, spec: schemas.TableSpec, df: DataFrame) -> None:
         """Write rows that already carry a ``batch`` column (several runs at once).
 
-        Rows are clustered by batch and a hash of the row into at most
-        ``files_per_batch`` groups first, so a backfill of many runs writes a
-        bounded number of files per run instead of one per task and run.
+        Spark first gathers each batch's rows and then sizes the tasks by what
+        there is: small batches share a task, a large one is cut over several.
+        So a backfill writes few files for a small run and enough for any other.
         """
-        cols = spec.schema.fieldNames()
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_batch))
-        out = df.select(*cols, "batch").repartition(F.col("batch"), salt)
+        out = df.select(*spec.schema.fieldNames(), "batch").hint("rebalance", "batch")
         out.write.mode("append").partitionBy("batch").parquet(self.path(spec))
 
 

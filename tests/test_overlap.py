@@ -46,10 +46,3 @@ def test_minhash_estimates_within_tolerance(spark):
         for b in ids[i + 1 :]:
             exact = len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
             assert abs(est.get((a, b), 0.0) - exact) <= 0.05
-
-
-def test_connected_components(spark):
-    nodes = spark.createDataFrame([(n,) for n in range(1, 8)], "node long")
-    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "src long, dst long")
-    got = {r.node: r.component for r in overlap.connected_components(nodes, edges).collect()}
-    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5, 7: 7}
