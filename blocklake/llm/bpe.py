@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 250_000  # encoded parts of texts kept at most; beyond it the memory starts afresh
-TEXTS_AT_ONCE = 500
+REMEMBERED = 100_000  # encoded parts of texts kept at most; beyond it the memory starts afresh
+TEXTS_AT_ONCE = 50
 # Cuts before each space that something other than white space follows: the
 # split pattern joins such a space to what follows, so no word crosses a cut.
 # These parts of texts repeat far more often than whole texts do.
