@@ -44,13 +44,17 @@ SPELLINGS = {
     r"\bversion (?=[0-9])": "",
 }
 
+#: In every text that SPELLINGS changes; others skip those eleven replacements.
+RESPELLED = r"licence|sub license|non commercial|authorise|organisation|favour|fulfil|copyright owner|https|(?:ed|available) under |version [0-9]"
+
 
 def canonical(text: Column) -> Column:
     """The text in its one spelling; '' for NULL and for texts without a word."""
     out = F.lower(F.coalesce(text, F.lit("")))
     out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?! (?:notice|holder|owner))|©|\(c\)|all rights reserved)[^\n]*+$", " ")
     out = F.regexp_replace(F.replace(out, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]++", " ")
-    return F.trim(reduce(lambda c, s: F.regexp_replace(c, s[0], s[1]), SPELLINGS.items(), out))
+    respell = lambda t: reduce(lambda c, s: F.regexp_replace(c, s[0], s[1]), SPELLINGS.items(), t)
+    return F.trim(F.transform(F.array(out), lambda t: F.when(F.regexp_like(t, F.lit(RESPELLED)), respell(t)).otherwise(t))[0])
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
