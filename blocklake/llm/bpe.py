@@ -16,17 +16,18 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 100_000  # encoded parts of texts kept at most; beyond it the memory starts afresh
+REMEMBERED = 200_000  # encoded parts of texts in each of the codec's two memories, give or take a batch
 TEXTS_AT_ONCE = 50
 # Cuts before each space that something other than white space follows: the
 # split pattern joins such a space to what follows, so no word crosses a cut.
@@ -43,11 +44,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 @dataclass
 class Codec:
-    """Encodes and decodes with one vocabulary; holds the words met so far."""
+    """Encodes with one vocabulary and remembers parts of texts met lately.
+
+    When ``known`` is full it becomes ``earlier``, whose parts return to
+    ``known`` when met again: frequent parts stay, those met once go.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
-    known: dict[str, np.ndarray] = field(default_factory=dict)
+    known: dict[str, bytes] = field(default_factory=dict)
+    earlier: dict[str, bytes] = field(default_factory=dict)
 
     def __post_init__(self):
         self.byte_ids = [self.ranks[bytes([b])] for b in range(256)]
@@ -66,14 +72,16 @@ class Codec:
         split = regex.compile(self.pattern).findall
         parts = [PARTS.findall(t) for t in texts]
         met = set().union(*parts)
-        new = met - self.known.keys()
+        new = met.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, met
-        words = {part: split(part) for part in new}
-        ids = self.replay(set().union(*words.values()))
-        for part, found in words.items():
-            self.known[part] = b"".join([ids[w] for w in found])
+            self.earlier, self.known, new = self.known, {}, met
+        earlier = self.earlier
+        self.known.update({part: earlier[part] for part in new if part in earlier})
+        words = {part: split(part) for part in new if part not in earlier}
+        # A word is a part of its own, so its ids serve both.
+        self.known.update(self.replay(set().union(*words.values()).difference(self.known)))
         known = self.known.__getitem__
+        self.known.update({part: b"".join(map(known, found)) for part, found in words.items() if len(found) != 1})
         return [np.frombuffer(b"".join(map(known, part)), dtype="<u4") for part in parts]
 
     def replay(self, words: Iterable[str]) -> dict[str, bytes]:
@@ -177,20 +185,36 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id
 
     Bytes, since a cut sequence of ids need not be valid UTF-8.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = pa.array(map({rank: token for token, rank in ranks.items()}.get, range(max(ranks.values()) + 1)), pa.binary())
+    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(token, ids or ())) for ids in batch.column(1).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["id", "token_ids", "text_bytes"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                ids, ends = flat_lists(batch.column(1))
+                found = shared.value.take(ids)
+                if found.null_count:
+                    raise ValueError("ids that the vocabulary does not have")
+                sizes = np.concatenate([[0], pc.binary_length(found).to_numpy(zero_copy_only=False)])
+                places = pa.array(np.cumsum(sizes)[ends].astype(np.int32))
+                texts = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, places.buffers()[1], found.buffers()[2]])
+                yield pa.record_batch([*batch.columns, texts], ["id", "token_ids", "text_bytes"])
 
     chosen = encoded.select(F.col(id_column).alias("id"), F.col(ids_column).alias("token_ids"))
     kind = chosen.schema["id"].dataType.simpleString()
     return chosen.mapInArrow(run, f"id {kind}, token_ids array<int>, text_bytes binary").withColumnRenamed("id", id_column)
 
 
-@F.pandas_udf(StringType())
-def ids_sha256(ids: pd.Series) -> pd.Series:
+def flat_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """All values in a row, and where each list ends, led by 0; a NULL list is empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return lists.flatten(), np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+@F.arrow_udf(StringType())
+def ids_sha256(ids: pa.Array) -> pa.Array:
     """SHA-256 (lower-case hex) of ids as little-endian unsigned 32-bit integers."""
-    return ids.map(lambda x: hashlib.sha256(np.asarray(x, dtype="<u4").tobytes()).hexdigest())
+    flat, ends = flat_lists(ids)
+    numbers = flat.to_numpy(zero_copy_only=False).astype("<u4")
+    return pa.array([hashlib.sha256(numbers[a:b]).hexdigest() for a, b in pairwise(ends.tolist())], pa.string())
