@@ -1,14 +1,14 @@
 """Score texts with a byte-level context-tree weighting model.
 
-A text is a row of lower-cased words and an end mark. Each word is coded byte
-by byte with a closing space, each byte as eight binary decisions. A decision's
-chance mixes Krichevsky-Trofimov estimates of all context depths, from none to
-the last ``DEPTH`` bytes; contexts end at the start of the word. How much each
-depth counts follows from how well it codes the training words.
-
-Since no context leaves its word, a word has one code length wherever it
-stands, and the tree grows with the corpus instead of being cut to fit a
-machine: its contexts are dealt over tasks by their last two bytes.
+A text runs as its lower-cased words, a space after each, and an end mark. Each
+byte is coded as eight binary decisions. A decision's chance mixes
+Krichevsky-Trofimov estimates of all context depths, from none to the last
+``DEPTH`` bytes of the running text, whatever words they belong to. How much
+each depth counts follows from how well it codes the training texts.
+
+The tree grows with the corpus instead of being cut to fit a machine: its
+contexts are dealt over tasks by their last two bytes. A byte after the same
+``DEPTH`` bytes has the same chance everywhere, so it is computed once.
 """
 
 from __future__ import annotations
@@ -19,50 +19,154 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocklake.session import new_workspace
 
 DEPTH = 5
-END = "\n"  # the end mark; words hold no white space
+END = b"\n"  # the end mark; words hold no white space
 FREQUENT_WORDS = 1 << 17
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+FREQUENT_CODES = 1 << 20
+PIECE = 1 << 21  # bytes of running text that are coded at once
+HELD_COUNTS = 1 << 18  # distinct words that a task counts before it passes them on; of codes four times as many
 LN2 = np.log(2.0)
 
 
-def words(text: Column) -> Column:
-    """Array of the text's words, A-Z lower-cased, and the end mark."""
-    found = F.filter(F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return F.concat(found, F.array(F.lit(END)))
+def words(text: bytes | None) -> list[bytes]:
+    """The text's words, A-Z lower-cased, and the end mark."""
+    return [*(text or b"").lower().split(), END]
 
 
-def word_codes(counts: DataFrame) -> DataFrame:
-    """(word, n, code): a row for each byte of each word of ``counts`` (word, n)
-    and for its closing space.
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about PIECE bytes of text, their last column: a
+    text's words take many times its memory."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // PIECE, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
 
-    A code is one integer, the DEPTH bytes before and the byte itself. Before
-    the word stand spaces; the end mark is a byte of its own without a space.
+
+def codes_in_pieces(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(codes, text numbers) of all bytes of the running ``texts``, some at a time.
+
+    A code is one integer, the DEPTH bytes before and the byte itself. Before a
+    text stand end marks.
     """
+    piece, numbers, held = [], [], 0
+    for number, found in enumerate(texts):
+        running = END * DEPTH + b" ".join(found)
+        for start in range(0, len(running) - DEPTH, PIECE):
+            piece.append(running[start : start + DEPTH + PIECE])
+            numbers.append(number)
+            held += len(piece[-1])
+            if held >= PIECE:
+                yield _codes(piece, numbers)
+                piece, numbers, held = [], [], 0
+    if piece:
+        yield _codes(piece, numbers)
+
+
+def _codes(piece: list[bytes], numbers: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    row = np.frombuffer(b"".join(piece), dtype=np.uint8)
+    codes = np.zeros(len(row) - DEPTH, dtype=np.int64)
+    for k in range(DEPTH + 1):
+        codes <<= 8
+        codes |= row[k : k + len(codes)]
+    sizes = np.array([len(p) for p in piece]) - DEPTH
+    own = np.ones(len(codes), dtype=bool)  # false where a code spans two parts
+    gaps = np.cumsum(sizes + DEPTH)[:-1] - DEPTH
+    own[(gaps[:, None] + np.arange(DEPTH)).ravel()] = False
+    return codes[own], np.repeat(numbers, sizes)
+
+
+# ------------------------------------------------------------------ counting
+
+
+def summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of each one's counts."""
+    every, where = np.unique(np.concatenate(codes), return_inverse=True)
+    return every, np.bincount(where, np.concatenate(counts), len(every)).astype(np.int64)
+
+
+def count_parts(texts: DataFrame) -> DataFrame:
+    """(word, code, n, met) from (held_out, text): each row counts a word or a
+    code within a task, ``n`` in training texts and ``met`` in all."""
+
+    def rows(held_out: bool, counts, word=None, code=None) -> pa.RecordBatch:
+        met = pa.array(counts, pa.int64())
+        word = pa.nulls(len(met), pa.binary()) if word is None else pa.array(word, pa.binary())
+        code = pa.nulls(len(met), pa.int64()) if code is None else pa.array(code, pa.int64())
+        n = pa.array(np.zeros(len(met), dtype=np.int64)) if held_out else met
+        return pa.record_batch([word, code, n, met], ["word", "code", "n", "met"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = b" " * DEPTH
-        for batch in batches:
-            closed = [w if w == b"\n" else w + b" " for w in batch.column(2).to_pylist()]
-            row = np.frombuffer(b"".join([before + w for w in closed]), dtype=np.uint8).astype(np.int64)
-            codes = np.zeros(max(len(row) - DEPTH, 0), dtype=np.int64)
-            for k in range(DEPTH + 1):
-                codes = codes << 8 | row[k : k + len(codes)]
-            sizes = np.array([len(w) for w in closed], dtype=np.int64)
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            # The first byte of word i comes after i + 1 runs of spaces, one more than the codes skip.
-            own = codes[np.arange(ends[-1]) + np.repeat(np.arange(len(sizes)) * DEPTH, sizes)]
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(own))
-            yield pa.record_batch([batch.column(0), batch.column(1), lists], ["word", "n", "codes"])
-
-    listed = counts.select("word", "n", F.col("word").cast("binary").alias("raw")).mapInArrow(run, "word string, n long, codes array<long>")
-    return listed.select("word", "n", F.explode("codes").alias("code"))
+        tokens = {False: Counter(), True: Counter()}
+        codes = {False: ([], []), True: ([], [])}
+        for batch in small_batches(batches):
+            held = batch.column(0).to_pylist()
+            found = [words(t) for t in batch.column(1).to_pylist()]
+            for held_out in (False, True):
+                part = [f for f, h in zip(found, held) if h == held_out]
+                for one in part:
+                    tokens[held_out].update(one)
+                    if len(tokens[held_out]) >= HELD_COUNTS:
+                        yield rows(held_out, list(tokens[held_out].values()), word=list(tokens[held_out]))
+                        tokens[held_out].clear()
+                values, counts = codes[held_out]
+                for piece, _ in codes_in_pieces(part):
+                    for kept, new in zip((values, counts), np.unique(piece, return_counts=True)):
+                        kept.append(new)
+                    if sum(map(len, values)) >= 8 * HELD_COUNTS:
+                        values[:], counts[:] = ([x] for x in summed(values, counts))
+                        if len(values[0]) >= 4 * HELD_COUNTS:
+                            yield rows(held_out, counts.pop(), code=values.pop())
+        for held_out in (False, True):
+            yield rows(held_out, list(tokens[held_out].values()), word=list(tokens[held_out]))
+            if codes[held_out][0]:
+                every, counts = summed(*codes[held_out])
+                yield rows(held_out, counts, code=every)
+
+    return texts.select("held_out", F.col("text").cast("binary")).mapInArrow(run, "word binary, code long, n long, met long")
+
+
+def most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """Rows of ``counted`` with the largest ``met``, at most ``most``; rows met
+    about equally often are all in or all out."""
+    level = F.floor(F.log2("met") * 8)
+    least, total = None, 0
+    for r in sorted(counted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > most:
+            break
+        least = r.level
+    return counted.where(F.lit(False) if least is None else level >= least)
+
+
+class CodeTable:
+    """Scores of frequent codes by hashing; of codes that share a slot the first stays."""
+
+    BITS = 22
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray):
+        self.codes = np.full(1 << self.BITS, -1, dtype=np.int64)
+        self.scores = np.zeros(1 << self.BITS)
+        slots = self.slots(codes)[::-1]
+        self.codes[slots] = codes[::-1]
+        self.scores[slots] = scores[::-1]
+        self.scores[self.codes < 0] = 0.0
+
+    def slots(self, codes: np.ndarray) -> np.ndarray:
+        return ((codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.BITS)).view(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes' scores, 0 for those not held, and which are held."""
+        slots = self.slots(codes)
+        held = self.codes[slots] == codes
+        return self.scores[slots] * held, held
 
 
 # ------------------------------------------------------------------ estimates
@@ -147,7 +251,7 @@ def log10_of_bytes(codes: np.ndarray, chance: np.ndarray) -> np.ndarray:
 
 
 def byte_scores(codes: DataFrame) -> DataFrame:
-    """(code, log10p) from training counts (code, n); n may be 0.
+    """(code, met, log10p) from training counts (code, n, met); n may be 0.
 
     Contexts of two and more bytes are weighted where they are grouped. The
     driver weights the two depths above them, at most 256 contexts, from one
@@ -163,7 +267,7 @@ def byte_scores(codes: DataFrame) -> DataFrame:
         totals = pd.DataFrame({"code": distinct, "n": np.bincount(where, rows["n"]), "key": -1, "weighted": 0.0})
         return pd.concat([totals, pd.DataFrame({"code": -1, "n": 0.0, "key": keys, "weighted": weighted})])
 
-    summary = codes.groupBy(group).applyInPandas(summarise, "code long, n double, key long, weighted double").toPandas()
+    summary = codes.groupBy(group).applyInPandas(summarise, "code long, n double, key long, weighted double").toArrow().to_pandas()
     totals, deeper = summary[summary["key"] < 0], summary[summary["key"] >= 0]
     top = None
     if len(summary):
@@ -174,9 +278,9 @@ def byte_scores(codes: DataFrame) -> DataFrame:
         found = rows["code"].to_numpy()
         tree = Subtree(found, rows["n"].to_numpy(), top=2)
         chance = shared.value.log_odds_of_bytes(found, tree.log_odds_of_bytes(found), bottom=1)
-        return pd.DataFrame({"code": found, "log10p": log10_of_bytes(found, chance)})
+        return pd.DataFrame({"code": found, "met": rows["met"], "log10p": log10_of_bytes(found, chance)})
 
-    return codes.groupBy(group).applyInPandas(score, "code long, log10p double")
+    return codes.groupBy(group).applyInPandas(score, "code long, met long, log10p double")
 
 
 def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -187,60 +291,78 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     counts), score (log10 probability by the context tree) and bits_per_byte.
     A NULL or empty text is its end mark alone.
 
-    Words are counted and scored once each. The ``FREQUENT_WORDS`` most frequent
-    are then looked up where the texts are read, and all others are joined.
+    Words are counted, and bytes with their contexts scored, once each. The most
+    frequent are then looked up where the texts are read, all others are joined.
     """
     spark = docs.sparkSession
     folder = new_workspace(spark, "context-tree")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     out = F.coalesce(F.expr(held_out), F.lit(False))
     texts = docs.select(F.col(id_column).alias("id"), out.alias("held_out"), F.col(text_column).alias("text"))
-
-    tokens = texts.select((~F.col("held_out")).cast("long").alias("seen"), F.explode(words(F.col("text"))).alias("word"))
-    tokens.groupBy("word").agg(F.sum("seen").alias("n"), F.count(F.lit(1)).alias("met")).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    places = word_codes(counts)
-    byte_scores(places.groupBy("code").agg(F.sum("n").alias("n"))).write.parquet(f"{folder}/bytes")
-    scored = places.select("word", "code").join(spark.read.parquet(f"{folder}/bytes"), "code").groupBy("word").agg(F.sum("log10p").alias("log10p"))
-    counts.join(scored, "word").write.parquet(f"{folder}/words")
-    known = spark.read.parquet(f"{folder}/words")
-
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    frequent = known.orderBy(F.desc("met"), "word").limit(FREQUENT_WORDS).select("word", "n", "log10p").toPandas()
-    table = {w: (np.log10(n + 1), p, int(n > 0)) for w, n, p in zip(frequent["word"], frequent["n"], frequent["log10p"])}
-    shared = spark.sparkContext.broadcast({w.encode(): v for w, v in table.items()})
-    schema = "row long, id long, held_out boolean, bytes long, n_tokens long, n_known long, log_counts double, log10p double, word string, times long"
+    parts = stored(count_parts(texts), "parts")
+    counted = lambda key: parts.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
+    known = stored(counted("word"), "words")
+    scored = stored(byte_scores(stored(counted("code"), "codes")), "scores")
+
+    totals = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
+    words_held = most_frequent(known, FREQUENT_WORDS).select("word", "n").toArrow()
+    codes_held = most_frequent(scored, FREQUENT_CODES).toArrow()
+    order = np.argsort(-codes_held["met"].to_numpy(), kind="stable")
+    shared = spark.sparkContext.broadcast((
+        dict(zip(words_held["word"].to_pylist(), np.log10(words_held["n"].to_numpy() + 1.0).tolist())),
+        codes_held["code"].to_numpy()[order], codes_held["log10p"].to_numpy()[order],
+    ))
+    schema = (
+        "row long, id long, held_out boolean, bytes long, n_tokens long, n_known long, log_counts double, log10p double, "
+        "words array<binary>, codes array<long>"
+    )
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row of sums for each text, and one for each rarer word in it."""
-        find = shared.value.get
-        names = [f.split()[0] for f in schema.split(", ")]
-        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.string(), pa.int64()]
+        """Sums for each text, with the words and codes that are still to be joined."""
+        log_count, codes, scores = shared.value
+        table = CodeTable(codes, scores)
         row = TaskContext.get().partitionId() << 40  # unique, and the same in a repeated attempt
-        for batch in batches:
-            rows = []
-            for key, held, text in zip(*(c.to_pylist() for c in batch.columns)):
-                row += 1
-                found = (text or b"").lower().split()
-                found.append(b"\n")
-                scores = list(map(find, found))
-                rare = Counter([w for w, s in zip(found, scores) if s is None]) if None in scores else {}
-                log_counts, log10p, seen = map(sum, zip(*filter(None, scores))) if len(rare) < len(found) and any(scores) else (0.0, 0.0, 0)
-                size = sum(map(len, found)) + len(found) - 1
-                rows.append((row, key, held, size, len(found), seen, log_counts, log10p, None, None))
-                rows += [(row, key, held, 0, 0, 0, 0.0, 0.0, w.decode("utf-8", "replace"), n) for w, n in rare.items()]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds], names)
-
-    looked_up = texts.select("id", "held_out", F.col("text").cast("binary")).mapInArrow(look_up, schema)
-    looked_up.write.parquet(f"{folder}/texts")
-    parts = spark.read.parquet(f"{folder}/texts")
-    rare = parts.where("word IS NOT NULL").join(known.select("word", "n", F.col("log10p").alias("p")), "word")
-    rare = rare.select(
-        "row", "id", "held_out", "bytes", "n_tokens", F.when(F.col("n") > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.log10(F.col("n") + 1) * F.col("times")).alias("log_counts"), (F.col("p") * F.col("times")).alias("log10p"),
+        for batch in small_batches(batches):
+            found = [words(t) for t in batch.column(2).to_pylist()]
+            n_known, log_counts, rare_words = [], [], []
+            for one in found:
+                logs = list(map(log_count.get, one))
+                seen = list(filter(None, logs))  # neither missing nor 0, the logarithm for a word without training count
+                n_known.append(len(seen))
+                log_counts.append(sum(seen))
+                rare_words.append([w for w, x in zip(one, logs) if x is None] if None in logs else [])
+            log10p, size, n_rare, rare_codes = np.zeros(len(found)), np.zeros(len(found)), np.zeros(len(found)), [np.zeros(0, dtype=np.int64)]
+            for piece, numbers in codes_in_pieces(found):
+                values, held = table.find(piece)
+                log10p += np.bincount(numbers, values, len(found))
+                size += np.bincount(numbers, minlength=len(found))
+                n_rare += np.bincount(numbers[~held], minlength=len(found))
+                rare_codes.append(piece[~held])
+            ends = pa.array(np.concatenate([[0], np.cumsum(n_rare)]).astype(np.int32))
+            columns = [
+                pa.array(np.arange(row, row + len(found))), batch.column(0), batch.column(1), pa.array(size.astype(np.int64)),
+                pa.array([len(f) for f in found], pa.int64()), pa.array(n_known, pa.int64()), pa.array(log_counts, pa.float64()), pa.array(log10p),
+                pa.array(rare_words, pa.list_(pa.binary())), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rare_codes))),
+            ]
+            row += len(found)
+            yield pa.record_batch(columns, [f.split()[0] for f in schema.split(", ")])
+
+    looked_up = stored(texts.select("id", "held_out", F.col("text").cast("binary")).mapInArrow(look_up, schema), "texts")
+    sums = ["n_known", "log_counts", "log10p"]
+    rare_words = looked_up.select("row", F.explode("words").alias("word")).join(known, "word").select(
+        "row", (F.col("n") > 0).cast("long").alias("n_known"), F.log10(F.col("n") + 1).alias("log_counts"), F.lit(0.0).alias("log10p")
+    )
+    rare_codes = looked_up.select("row", F.explode("codes").alias("code")).join(scored, "code").select(
+        "row", F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("log_counts"), "log10p"
     )
-    sums = ["bytes", "n_tokens", "n_known", "log_counts", "log10p"]
-    whole = parts.where("word IS NULL").select("row", "id", "held_out", *sums)
-    total = whole.unionByName(rare).groupBy("row", "id", "held_out").agg(*(F.sum(c).alias(c) for c in sums))
+    whole = ["id", "held_out", "bytes", "n_tokens"]
+    rare = rare_words.unionByName(rare_codes).groupBy("row").agg(*(F.sum(c).alias(c) for c in sums))
+    total = looked_up.select("row", *whole, *sums).unionByName(rare, allowMissingColumns=True)
+    total = total.groupBy("row").agg(*(F.max(c).alias(c) for c in whole), *(F.sum(c).alias(c) for c in sums))
     smoothing = float(np.log10(totals.tokens + totals.distinct + 1))
     return total.select(
         F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(totals.tokens).cast("long").alias("train_tokens"),

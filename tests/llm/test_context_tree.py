@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import zlib
@@ -21,20 +22,20 @@ def plain_tokens(text: str | None) -> list[str]:
 class PlainTree:
     """Context-tree weighting as defined: one node at a time."""
 
-    def __init__(self, words: Counter):
+    def __init__(self, texts: list[list[str]]):
         self.nodes: dict[tuple, list[float]] = {}
-        for word, n in words.items():
-            for path, bit in self.decisions(word):
+        for tokens in texts:
+            for path, bit in self.decisions(tokens):
                 for node in path:
-                    self.nodes.setdefault(node, [0, 0])[bit] += n
+                    self.nodes.setdefault(node, [0, 0])[bit] += 1
         self.children: dict[tuple, set] = {}
         for context, bits in self.nodes:
             if context:
                 self.children.setdefault((context[1:], bits), set()).add((context, bits))
 
-    def decisions(self, word: str):
-        raw = b"\n" if word == "\n" else word.encode() + b" "
-        padded = b" " * context_tree.DEPTH + raw
+    def decisions(self, tokens: list[str]):
+        raw = " ".join(tokens).encode()
+        padded = b"\n" * context_tree.DEPTH + raw
         for i, byte in enumerate(raw):
             context = padded[i : i + context_tree.DEPTH]
             for k in range(8):
@@ -51,9 +52,9 @@ class PlainTree:
         below = sum(self.weighted(c) for c in self.children.get(node, ()))
         return math.log(0.5 * math.exp(self.own(node)) + 0.5 * math.exp(below))
 
-    def score(self, word: str) -> float:
+    def score(self, tokens: list[str]) -> float:
         total = 0.0
-        for path, bit in self.decisions(word):
+        for path, bit in self.decisions(tokens):
             chance = None
             for node in reversed(path):
                 a, b = self.nodes.get(node, (0, 0))
@@ -64,9 +65,12 @@ class PlainTree:
         return total
 
 
-@pytest.mark.parametrize("frequent", [3, 1 << 17])
-def test_scores_match_the_definition(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("frequent, piece", [(3, 7), (40, 1 << 21), (1 << 17, 1 << 21)])
+def test_scores_match_the_definition(spark, monkeypatch, frequent, piece):
     monkeypatch.setattr(context_tree, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(context_tree, "FREQUENT_CODES", frequent)
+    monkeypatch.setattr(context_tree, "PIECE", piece)
+    monkeypatch.setattr(context_tree, "HELD_COUNTS", frequent)
     rnd = random.Random(4)
     vocabulary = ["a", "ab", "Abc", "b", "é", "ba", "xyz", "ax", "a\x85b"]
     texts = [None, "", " \n", "a"] + [" ".join(rnd.choice(vocabulary) for _ in range(rnd.randint(1, 3))) for _ in range(12)] + ["new wörd"]
@@ -75,15 +79,29 @@ def test_scores_match_the_definition(spark, monkeypatch, frequent):
     docs = spark.createDataFrame(rows, "doc_id long, text string, word string")
     got = context_tree.score_texts(docs, f"crc32(cast(doc_id as string)) % 7 = 2 or doc_id = {len(texts) - 1}").collect()
     counts = Counter(w for i, t, _ in rows if not held(i) for w in plain_tokens(t))
-    every = Counter({w: counts[w] for _, t, _ in rows for w in plain_tokens(t)})
-    tree, n, v = PlainTree(every), sum(counts.values()), len(counts)
+    tree, n, v = PlainTree([plain_tokens(t) for i, t, _ in rows if not held(i)]), sum(counts.values()), len(counts)
     assert len(got) == len(rows)
     for r in got:
         tokens = plain_tokens(next(t for i, t, _ in rows if i == r.doc_id))
         assert (r.held_out, r.train_tokens) == (held(r.doc_id), n)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(counts[w] > 0 for w in tokens))
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in tokens), abs=1e-9)
-        assert r.score == pytest.approx(sum(map(tree.score, tokens)), abs=1e-6)
+        assert r.score == pytest.approx(tree.score(tokens), abs=1e-6)
+        assert r.bits_per_byte == pytest.approx(-r.score / math.log10(2) / len(" ".join(tokens).encode()))
+
+
+def test_order_of_words_counts(spark):
+    rows = [(i, "one two three four five six") for i in range(20)] + [(20, "one two three four five six"), (21, "four one six three two five")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in context_tree.score_texts(docs, "doc_id >= 20").collect()}
+    assert scores[20] > scores[21] + 5
+
+
+def test_held_out_texts_score_above_word_counts(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).where("doc_id % 4 = 0")
+    scores = context_tree.score_texts(docs, "crc32(cast(doc_id as string)) % 7 = 2").where("held_out")
+    total = scores.selectExpr("sum(score) AS score", "sum(base_score) AS base_score").first()
+    assert total.score > total.base_score
 
 
 def test_no_rows(spark):
