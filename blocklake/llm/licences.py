@@ -39,28 +39,49 @@ SPELLINGS = {
     r"\bfavour": "favor",
     r"\bfulfil\b": "fulfill",
     r"\bcopyright owner": "copyright holder",
+    r"\bcopyright holders\b": "copyright holder",
+    r"\bregents (?=(?:and|or) contributors\b)": "copyright holder ",
+    r"\b(?:[0-9] )?neither the names? of (?:[^ ]+ ){1,12}?nor the names? of (?:its|their|the|any) contributors\b": "neither the holder nor contributors",
+    r"\b[0-9] (?=redistributions )": "",
+    r"\b(?:675 mass ave cambridge ma 02139|59 temple place (?:suite 330 )?boston ma 02111 1307|51 franklin st(?:reet)? (?:fifth floor )?boston ma 02110 1301)(?: usa)?(?: |$)": "",
     r"\bhttps\b": "http",
     r"\b(?:this (?:work|software|file|text|document) is )?(?:released|distributed|available|licensed) under (?:the )?": "licensed under ",
     r"\bversion (?=[0-9])": "",
 }
 
-#: In every text that SPELLINGS changes; others skip those eleven replacements.
-RESPELLED = r"licence|sub license|non commercial|authorise|organisation|favour|fulfil|copyright owner|https|(?:ed|available) under |version [0-9]"
+#: In every text that SPELLINGS changes; others skip the replacements.
+RESPELLED = (
+    r"licence|sub license|non commercial|authorise|organisation|favour|fulfil|copyright owner|copyright holders|https|(?:ed|available) under |version [0-9]"
+    r"|regents |neither the name|[0-9] redistributions |ma 02(?:139|11)"
+)
+
+#: A line that names who holds the copyright; sentences of licences can also have these words at the start of a line.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©]*(?:"
+    r"copyright\b(?![\"”']| (?:notice|holder|owner|licen[cs]e|laws?\b|line\b|also\b|on\b|and\b|or\b|of\b|in\b|are\b|if\b"
+    r"|interest|statement|permission|disclaimer|treaty|doctrines|resulting|the (?:software|library)\b))"
+    r"|©|\(c\)(?= *copyright|[^\n]*\b(?:19|20)[0-9]{2}\b)|all rights reserved)[^\n]*+$"
+)
+LAST_TERM = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
     """The text in its one spelling; '' for NULL and for texts without a word."""
     out = F.lower(F.coalesce(text, F.lit("")))
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b(?! (?:notice|holder|owner))|©|\(c\)|all rights reserved)[^\n]*+$", " ")
+    out = F.regexp_replace(out, COPYRIGHT_LINE, " ")
     out = F.regexp_replace(F.replace(out, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{N}]++", " ")
     respell = lambda t: reduce(lambda c, s: F.regexp_replace(c, s[0], s[1]), SPELLINGS.items(), t)
     return F.trim(F.transform(F.array(out), lambda t: F.when(F.regexp_like(t, F.lit(RESPELLED)), respell(t)).otherwise(t))[0])
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """(licence, text) of the licences and notices that this package holds."""
-    full = [(p.stem, p.read_text()) for p in sorted(TEXTS.glob("*.txt"))]
-    return spark.createDataFrame([*full, *((k, t) for k, texts in NOTICES.items() for t in texts)], "licence string, text string")
+    """(licence, text) of the licences and notices that this package holds.
+
+    Licences with advice on their use after the last term are held with and without it.
+    """
+    full = [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(TEXTS.glob("*.txt"))]
+    terms = [(k, t[: t.index(LAST_TERM) + len(LAST_TERM)]) for k, t in full if LAST_TERM in t]
+    return spark.createDataFrame([*full, *terms, *((k, t) for k, texts in NOTICES.items() for t in texts)], "licence string, text string")
 
 
 def find(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import textwrap
+
 from blocklake.llm import licences
 
 
@@ -25,3 +28,26 @@ def test_finds_respelled_texts(spark):
         [(2, 0, "MIT"), (3, 0, "BSD-2-Clause"), (4, 2, "Apache-2.0")] + 2 * [(5, 0, "CC-BY-NC-4.0"), (5, 1, "CC-BY-NC-4.0")]
     )
     assert licences.find(docs.limit(0), licences.known_licences(spark)).count() == 0
+
+
+def test_finds_each_common_licence_however_wrapped(spark):
+    names = [
+        "Apache-2.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause",
+        "CC0-1.0", "Artistic-1.0-Perl", "GFDL-1.2", "GFDL-1.3", "ISC", "MIT", "Unlicense", "Zlib",
+    ]
+
+    def wrapped(text: str) -> str:
+        """Other line ends in every paragraph; copyright lines stay whole."""
+        parts = re.split(r"(?im)\n\s*\n|\n?(^\W*(?:copyright (?:\(c\)|\[)|all rights reserved).*$)\n?", text)
+        return "\n\n".join(p if n % 2 else textwrap.fill(" ".join(p.split()), 61, initial_indent="  ") for n, p in enumerate(parts) if p)
+
+    texts = {n: (licences.TEXTS / f"{n}.txt").read_text() for n in names}
+    docs = [(i, f(texts[n])) for i, n in enumerate(names) for f in (str, wrapped)]
+    apache = texts["Apache-2.0"]
+    docs.append((100, apache[: apache.index("APPENDIX")]))
+    # A made-up holder, and bullets for numbers.
+    bsd = texts["BSD-3-Clause"].replace("the University", "Some Body, Inc.").replace("REGENTS AND", "COPYRIGHT HOLDERS AND")
+    docs.append((101, re.sub(r"(?m)^[123]\.", "*", bsd.replace("REGENTS OR", "COPYRIGHT OWNER OR"))))
+    found = licences.find(spark.createDataFrame(docs, "doc_id long, text string"), licences.known_licences(spark)).where("line = 0")
+    want = [(i, n) for i, n in enumerate(names) for _ in range(2)] + [(100, "Apache-2.0"), (101, "BSD-3-Clause")]
+    assert sorted((r.doc_id, r.licence) for r in found.collect()) == want
