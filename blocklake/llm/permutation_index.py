@@ -2,8 +2,10 @@
 
 A vector is described by its nearest pivots in order. Inverted files hold, for
 each pivot, the vectors that list it and at which place. A query opens the
-files of its own nearest pivots and ranks vectors by footrule distance, the sum
-of differences in place; the best share is then ranked by true inner product.
+files of its own nearest pivots and compares vectors by footrule distance, the
+sum of differences in place. That tells directions apart, not lengths, so the
+ranking multiplies closeness by length. The best share is then ranked by true
+inner product.
 
 Every vector is indexed, in blocks that fit one task, and every query meets
 every block.
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 PIVOTS = 512
 LISTED = 128  # pivots that describe a vector
 OPENED = 32  # inverted files that a query opens
+MARGIN = 2.0  # standard deviations by which a vector may be closer than its places say
 RERANKED_SHARE = 0.2
 LEAST_RERANKED = 200
 BLOCK_ROWS = 4096
@@ -32,6 +35,7 @@ class Block:
 
     def __init__(self, vectors: np.ndarray, pivots: np.ndarray):
         self.vectors = vectors
+        self.lengths = np.linalg.norm(vectors, axis=1)
         self.listed = min(LISTED, len(pivots))
         nearest = nearest_pivots(vectors, pivots)[:, : self.listed]
         order = np.argsort(nearest.ravel(), kind="stable")
@@ -43,14 +47,16 @@ class Block:
         """Rows and inner products of the ``k`` best, ties to the smaller row.
 
         A vector that does not list a pivot counts as ``listed`` places away,
-        so each shared pivot brings it closer by what it is short of that.
+        so each shared pivot brings it closer by what it is short of that. An
+        average vector is taken to stand at a right angle to the query.
         """
         closer = np.zeros(len(self.vectors), dtype=np.int32)
         for place, pivot in enumerate(query_pivots[:OPENED]):
             posted = slice(self.starts[pivot], self.starts[pivot + 1])
             closer[self.rows[posted]] += self.listed - np.abs(self.places[posted] - place)
+        likely = (closer - closer.mean() + MARGIN * max(closer.std(), 1.0)) * self.lengths
         wanted = max(math.ceil(RERANKED_SHARE * len(closer)), LEAST_RERANKED, k)
-        rows = np.arange(len(closer)) if wanted >= len(closer) else np.argpartition(-closer, wanted)[:wanted]
+        rows = np.arange(len(closer)) if wanted >= len(closer) else np.argpartition(-likely, wanted)[:wanted]
         rows.sort()
         scores = (self.vectors[rows] * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k]
@@ -58,7 +64,7 @@ class Block:
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Pivot numbers by falling inner product, for each vector."""
+    """Pivot numbers by growing angle, for each vector; ``pivots`` have length one."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
 
 
@@ -87,7 +93,8 @@ def search(
     sample = distinct.orderBy(F.xxhash64("vector"), "first_id").limit(PIVOTS).select("vector").collect()
     sizes = [len(r.vector) for r in sample]
     size = max(set(sizes), key=lambda n: (sizes.count(n), n)) if sizes else 0
-    pivots = spark.sparkContext.broadcast(np.array([r.vector for r in sample if len(r.vector) == size]))
+    chosen = [np.array(r.vector) for r in sample if len(r.vector) == size]
+    pivots = spark.sparkContext.broadcast(np.array([v / np.linalg.norm(v) for v in chosen]))
     distinct = distinct.where(F.size("vector") == size)
 
     counts = distinct.agg(F.count(F.lit(1)), F.count_if("asks")).first()

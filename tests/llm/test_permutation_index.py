@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from blocklake.llm import permutation_index
 
@@ -41,6 +42,16 @@ def test_recall_on_given_vectors(spark):
     assert recall(got, want) >= 0.9
 
 
+@pytest.mark.parametrize("spread", [0.5, 1.0, 2.0])
+def test_recall_on_unequal_lengths(spark, spread):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "embeddings.parquet")).orderBy("vec_id").collect()
+    lengths = np.random.default_rng(3).lognormal(0, spread, len(table))
+    vectors = {r.vec_id: np.array(r.embedding, dtype=float) * n for r, n in zip(table, lengths)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = found(permutation_index.search(frame, "vec_id % 20 = 0"))
+    assert recall(got, plain_search(vectors, lambda i: i % 20 == 0, 20)) >= 0.9
+
+
 def test_equal_vectors_odd_rows_and_ties(spark):
     rng = np.random.default_rng(2)
     base = rng.integers(-3, 4, (30, 4)).astype(float)
