@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of a folder.
 
 Every function takes ``(spark, base_dir)``; ``base_dir`` holds ``documents``,
-``pages``, ``labels`` and ``embeddings`` as ``<name>.parquet``. Functions that
+``pages``, ``labels``, ``embeddings`` and ``conversations`` as ``<name>.parquet``. Functions that
 only add digests or counts to an operator's output say so.
 """
 
@@ -17,10 +17,13 @@ from blocklake.llm import (
     context_tree,
     licences,
     mixture,
+    parity_join,
     permutation_index,
     personal_data,
+    prefix_trie,
     quality,
     simhash,
+    term_divergence,
     url_rules,
     warc,
 )
@@ -131,3 +134,19 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest rows found for every twentieth row of ``embeddings``."""
     return permutation_index.search(_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group of every document among those sharing four fifths of their five-word shingles."""
+    return parity_join.similar_text_groups(_table(spark, base_dir, "documents"), shingle_words=5, percent=80)
+
+
+def conversation_prefixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct beginning of the conversations, once families of 20 share their first turns."""
+    turns = prefix_trie.numbered_turns(_table(spark, base_dir, "conversations"))
+    return prefix_trie.prefix_nodes(prefix_trie.with_borrowed_heads(turns, family=20, most=4))
+
+
+def source_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each source's use of terms differs from other sources and from its language."""
+    return term_divergence.source_divergence(_table(spark, base_dir, "documents"), least_documents=30, top=50)
