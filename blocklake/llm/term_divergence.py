@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blocklake.session import new_workspace
 
 TEXT_BYTES = 1 << 22  # texts counted at once, unless a single text is longer
-BLOCK_ROWS = 500_000  # counts that a task holds when it compares sources
+BLOCK_ROWS = 50_000  # counts that a task holds when it compares sources
 SCALE = 1_000_000_000
 PRIOR = 5
 
