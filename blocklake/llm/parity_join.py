@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocklake.operators.components import component_labels
-from blocklake.session import new_workspace
+from blocklake.session import broadcast_if_small, new_workspace
 
 SKETCH_BITS = 1024
 SLICE = 2048  # sets of one block that a task compares with another such slice at once
@@ -260,26 +260,24 @@ def close_partners(
 
 
 def candidate_pairs(members: DataFrame, partners: int, percent: int) -> DataFrame:
-    """(a, b, more): pairs of sets to check, from ``members`` (grp, first,
+    """(grp, a, b, more): pairs of sets to check, from ``members`` (grp, first,
     second, side, set, size, label, sketch); see :func:`close_partners`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows, _ in _runs(batches, 3, 4 * SLICE):
+        for key, rows, _ in _runs(batches, 3, 4 * SLICE):
             side, names, sizes, labels = (rows.column(i).to_numpy() for i in range(3, 7))
             if (labels == labels[0]).all():
                 continue
             sketches = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(names), -1)
-            first, second = rows.column(1)[0].as_py(), rows.column(2)[0].as_py()
-            split = 0 if first == second else int((side == 0).sum())
+            split = 0 if key[1] == key[2] else int((side == 0).sum())
             for i, j, more in close_partners(sizes, labels, sketches, split, partners, percent):
-                yield pa.record_batch(
-                    [pa.array(names[i]), pa.array(names[j]), pa.array(np.full(len(i), more))], ["a", "b", "more"]
-                )
+                a, b = np.minimum(names[i], names[j]), np.maximum(names[i], names[j])
+                same = [pa.array(np.full(len(i), key[0])), pa.array(np.full(len(i), more))]
+                yield pa.record_batch([same[0], pa.array(a), pa.array(b), same[1]], ["grp", "a", "b", "more"])
 
     columns = ["grp", "first", "second", "side", "set", "size", "label", "sketch"]
     dealt = members.select(*columns).repartition("grp", "first", "second")
-    found = dealt.sortWithinPartitions("grp", "first", "second", "side").mapInArrow(run, "a long, b long, more boolean")
-    return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("more").alias("more"))
+    return dealt.sortWithinPartitions("grp", "first", "second", "side").mapInArrow(run, "grp long, a long, b long, more boolean")
 
 
 def _deal(groups: DataFrame) -> DataFrame:
@@ -307,6 +305,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sets: DataFrame, shingle_w
             lists = [shingle_set(text.as_py() or b"", shingle_words).view(np.int64) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], ["set", "shingles"])
 
+    chosen = broadcast_if_small(chosen.checkpoint())  # else all texts would be shuffled to find a few
     same = texts["text_hash"].eqNullSafe(chosen["text_hash"]) & texts["id"].eqNullSafe(chosen["id"])
     held = texts.join(chosen, same).select("set", "text").mapInArrow(run, "set long, shingles array<long>")
     held = held.dropDuplicates(["set"])
@@ -338,21 +337,22 @@ def similar_text_groups(
         F.min("id").alias("first_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
     )
     candidate_groups(block_rows(texts, shingle_words, percent)).write.parquet(f"{folder}/groups")
-    dealt = _deal(spark.read.parquet(f"{folder}/groups"))
-    members = dealt.join(sets.select("set", "size", "sketch"), "set")
+    groups = spark.read.parquet(f"{folder}/groups")
     links, labels, partners = None, None, FIRST_PARTNERS
     while True:
+        members = _deal(groups).join(sets.select("set", "size", "sketch"), "set")
         if labels is None:
-            labelled = members.withColumn("label", F.col("set"))
+            members = members.withColumn("label", F.col("set"))
         else:
-            labelled = members.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
-        pairs = candidate_pairs(labelled, partners, percent).checkpoint()
-        more = pairs.where("more").limit(1).count() > 0
-        similar = similar_pairs(pairs.select("a", "b"), texts, per_text, shingle_words, percent).checkpoint()
+            members = members.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
+        found = candidate_pairs(members, partners, percent).checkpoint()
+        similar = similar_pairs(found.select("a", "b").distinct(), texts, per_text, shingle_words, percent).checkpoint()
         links = similar if links is None else links.unionByName(similar)
         labels = component_labels(links.toDF("src", "dst")).toDF("set", "label")
-        if not more:
+        unfinished = found.where("more").select("grp").distinct()
+        if unfinished.isEmpty():
             break
+        groups = groups.join(unfinished, "grp", "left_semi")
         partners *= 8
     joined = sets.select("set", "first_id").join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     named = joined.groupBy("label").agg(F.min("first_id").alias("component_id"))
