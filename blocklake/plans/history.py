@@ -12,15 +12,15 @@ instead of one job per run:
   in run r - 1 or r.
 * A table's size after run r is the number of keys first seen at or before r.
 
-Runs are numbered 1..N in ``run_ts`` order. The run log is metadata (a few rows
-per collector), so the list of run stamps is read once to the driver and used
-as literals; everything that grows with the feeds stays distributed.
+Runs are numbered 1..N in ``run_ts`` order, in a table of their own. Every
+record carries its run's number and stamp and the stamp of the run after it, so
+the stamps above are plain maxima; the driver knows one run at a time, never
+the list.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -42,65 +42,44 @@ class History:
     def __init__(self, inputs: FeedInputs):
         self.inputs = inputs
         self.spark = inputs.spark
-        self._run_micros: list[int] | None = None
+        self._runs: DataFrame | None = None
+        self._n_runs: int | None = None
         self._parsed_fetches: DataFrame | None = None
         self._kept: DataFrame | None = None
 
     # ------------------------------------------------------------------ runs
 
-    @property
-    def run_micros(self) -> list[int]:
-        """Run stamps (microseconds since the epoch) in run order."""
-        if self._run_micros is None:
-            rows = (
-                self.inputs.etl_runs.where(F.col("run_ts").isNotNull())
-                .select(F.unix_micros("run_ts").alias("us"))
-                .distinct()
-                .collect()
-            )
-            self._run_micros = sorted(r.us for r in rows)
-        return self._run_micros
+    def runs(self) -> DataFrame:
+        """run_no, run_ts and next_run_ts (NULL for the latest) of every run."""
+        if self._runs is None:
+            numbered = landing.numbered_runs(self.inputs.etl_runs)
+            after = numbered.select((F.col("run_no") - 1).alias("run_no"), F.col("run_ts").alias("next_run_ts"))
+            self._runs = broadcast_if_small(numbered.join(after, "run_no", "left").checkpoint())
+        return self._runs
 
     @property
     def n_runs(self) -> int:
-        return len(self.run_micros)
-
-    def run_no(self, run_ts: dt.datetime | int) -> int:
-        """1-based number of a run given its stamp (datetime or microseconds)."""
-        us = run_ts if isinstance(run_ts, int) else _micros(run_ts)
-        return self.run_micros.index(us) + 1
-
-    def stamp_of(self, run_no: Column) -> Column:
-        """The run_ts of run number ``run_no`` (a column), as a timestamp."""
-        arr = F.array(*[F.lit(us).cast("long") for us in self.run_micros]) if self.run_micros else None
-        if arr is None:
-            return F.lit(None).cast("timestamp")
-        return F.timestamp_micros(F.element_at(arr, run_no.cast("int")))
+        if self._n_runs is None:
+            self._n_runs = self.runs().agg(F.coalesce(F.max("run_no"), F.lit(0))).first()[0]
+        return self._n_runs
 
-    def stamp_literal(self, run_no: int) -> Column:
-        return F.timestamp_micros(F.lit(self.run_micros[run_no - 1]).cast("long"))
+    def run_us(self, run_no: int) -> int:
+        """Stamp of one run in microseconds since the epoch."""
+        return self.runs().where(F.col("run_no") == run_no).select(F.unix_micros("run_ts")).first()[0]
 
-    def runs_frame(self) -> DataFrame:
-        """run_no, run_ts for every run (a tiny frame built from the run list)."""
-        rows = [(i + 1, us) for i, us in enumerate(self.run_micros)]
-        df = self.spark.createDataFrame(rows, "run_no int, us long")
-        return df.select("run_no", F.timestamp_micros("us").alias("run_ts"))
+    def run_no(self, run_us: int) -> int:
+        """1-based number of the run with this stamp."""
+        return self.runs().where(F.unix_micros("run_ts") == run_us).first().run_no
 
     def grid(self, tables: Sequence[str]) -> DataFrame:
-        """run_no, run_ts, table_name for every run and table (built from literals)."""
-        rows = [(i + 1, us, t) for i, us in enumerate(self.run_micros) for t in tables]
-        df = self.spark.createDataFrame(rows, "run_no int, us long, table_name string")
-        return df.select("run_no", F.timestamp_micros("us").alias("run_ts"), "table_name")
-
-    def _upto(self, upto: int | None) -> int:
-        return self.n_runs if upto is None else upto
+        """run_no, run_ts, table_name for every run and table."""
+        return self.runs().select("run_no", "run_ts", F.explode(F.array(*map(F.lit, tables))).alias("table_name"))
 
     # --------------------------------------------------------------- records
 
     def fetches(self) -> DataFrame:
-        """Downloads of each run's highest attempt, with run_no."""
-        fetches = landing.current_fetches(self.inputs)
-        return fetches.withColumn("run_no", self.run_no_column(F.col("run_ts")))
+        """Downloads of each run's highest attempt, with run_no and next_run_ts."""
+        return landing.current_fetches(self.inputs).join(self.runs(), "run_ts", "left")
 
     def parsed_fetches(self) -> DataFrame:
         """Parsed downloads with run_no, size-checked for broadcast once."""
@@ -109,11 +88,6 @@ class History:
             self._parsed_fetches = broadcast_if_small(parsed)
         return self._parsed_fetches
 
-    def run_no_column(self, run_ts: Column) -> Column:
-        """1-based run number of a stamp column (NULL for a stamp that is no run)."""
-        arr = F.array(*[F.lit(us).cast("long") for us in self.run_micros])
-        return F.nullif(F.array_position(arr, F.unix_micros(run_ts)).cast("int"), F.lit(0)).alias("run_no")
-
     def keep_records(self) -> DataFrame:
         """Persist every parsed record of all runs (valid or not, each landed
         line once) for jobs that read them several times; released with
@@ -138,7 +112,7 @@ class History:
         if upto is not None:
             fetches = fetches.where(F.col("run_no") <= F.lit(upto))
         records = parse.parse_feed_lines(
-            self.inputs, dedup=dedup, fetches=fetches, keep=("run_no", "ordinal", "collector"), checked=True
+            self.inputs, dedup=dedup, fetches=fetches, keep=("run_no", "next_run_ts", "ordinal", "collector"), checked=True
         )
         return records.withColumn("reason", quality.rejection_reason(F.col("table_name"), F.col("ip"), F.col("url")))
 
@@ -157,25 +131,34 @@ class History:
         """One row per lake key as of run ``upto``.
 
         Columns: the key, first_run, first_ordinal, first_source (the lowest
-        manifest position holding the key in its first run) and last_run.
+        manifest position holding the key in its first run), last_run, last_ts
+        (its stamp) and refreshed_ts (that of the last warehouse refresh up to
+        ``upto`` that reads the key: the run after ``last_run``, if there is one).
         Partial aggregation collapses the many repeats of popular entries
         before the shuffle, so hot keys do not skew it.
         """
         keys = LAKE_KEY_COLUMNS[table]
         first = F.min(F.struct(F.col("run_no"), F.col("ordinal"), F.col("source_id"))).alias("first")
-        agg = self.table_records(table, upto).groupBy(*keys).agg(first, F.max("run_no").alias("last_run"))
+        after = F.coalesce("next_run_ts", "run_ts")
+        if upto is not None:
+            after = F.when(F.col("run_no") < upto, after).otherwise(F.col("run_ts"))
+        agg = self.table_records(table, upto).groupBy(*keys).agg(
+            first, F.max("run_no").alias("last_run"), F.max("run_ts").alias("last_ts"), F.max(after).alias("refreshed_ts")
+        )
         return agg.select(
             *keys,
             F.col("first.run_no").alias("first_run"),
             F.col("first.ordinal").alias("first_ordinal"),
             F.col("first.source_id").alias("first_source"),
             "last_run",
+            "last_ts",
+            "refreshed_ts",
         )
 
     def lake(self, table: str, upto: int | None = None) -> DataFrame:
         """The lake table after run ``upto`` (default: all runs)."""
         keys = LAKE_KEY_COLUMNS[table]
-        return self.seen(table, upto).select(*keys, self.stamp_of(F.col("last_run")).alias("etl_timestamp"))
+        return self.seen(table, upto).select(*keys, F.col("last_ts").alias("etl_timestamp"))
 
     def lakes(self, upto: int | None = None) -> DataFrame:
         """Both lakes after run ``upto``: table_name, ip (NULL for malware), url, etl_timestamp."""
@@ -189,51 +172,33 @@ class History:
 
     def warehouse_seen(self, spec: schemas.TableSpec, upto: int | None = None) -> DataFrame:
         """One row per warehouse key as of run ``upto``: key columns, the stored
-        value (dimensions), first_run and last_run (latest run holding any lake
-        row that hashes to the key)."""
-        ads = self.seen(schemas.ADS, upto)
+        value (dimensions), first_run, last_run (latest run holding any lake row
+        that hashes to the key) and etl_timestamp."""
+        seen_columns = ["first_run", "last_run", "refreshed_ts"]
+        sightings = [F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run"), F.max("refreshed_ts").alias("etl_timestamp")]
         if spec is schemas.IP_MAPPING:
-            rows = ads.select(
-                hash_key(F.col("ip")).alias("hash_key"), empty_to_null(F.col("ip")).alias("ip"), "first_run", "last_run"
+            rows = self.seen(schemas.ADS, upto).select(
+                hash_key(F.col("ip")).alias("hash_key"), empty_to_null(F.col("ip")).alias("ip"), *seen_columns
             )
-            return rows.groupBy("hash_key").agg(
-                F.max("ip").alias("ip"), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
-            )
-        mal = self.seen(schemas.MALWARE, upto)
+            return rows.groupBy("hash_key").agg(F.max("ip").alias("ip"), *sightings)
         if spec is schemas.URL_MAPPING:
-            urls = ads.select("url", "first_run", "last_run").unionByName(mal.select("url", "first_run", "last_run"))
-            rows = urls.select(
-                hash_key(F.col("url")).alias("hash_key"), empty_to_null(F.col("url")).alias("url"), "first_run", "last_run"
-            )
-            return rows.groupBy("hash_key").agg(
-                F.max("url").alias("url"), F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
-            )
+            urls = self.seen(schemas.ADS, upto).select("url", *seen_columns)
+            urls = urls.unionByName(self.seen(schemas.MALWARE, upto).select("url", *seen_columns))
+            rows = urls.select(hash_key(F.col("url")).alias("hash_key"), empty_to_null(F.col("url")).alias("url"), *seen_columns)
+            return rows.groupBy("hash_key").agg(F.max("url").alias("url"), *sightings)
         if spec is schemas.ADS_FACT:
-            rows = ads.select(
-                hash_key(F.col("ip")).alias("hash_key_ip"),
-                hash_key(F.col("url")).alias("hash_key_url"),
-                "first_run",
-                "last_run",
-            )
-            return rows.groupBy("hash_key_ip", "hash_key_url").agg(
-                F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
+            rows = self.seen(schemas.ADS, upto).select(
+                hash_key(F.col("ip")).alias("hash_key_ip"), hash_key(F.col("url")).alias("hash_key_url"), *seen_columns
             )
+            return rows.groupBy("hash_key_ip", "hash_key_url").agg(*sightings)
         if spec is schemas.MALWARE_FACT:
-            rows = mal.select(hash_key(F.col("url")).alias("hash_key_url"), "first_run", "last_run")
-            return rows.groupBy("hash_key_url").agg(
-                F.min("first_run").alias("first_run"), F.max("last_run").alias("last_run")
-            )
+            rows = self.seen(schemas.MALWARE, upto).select(hash_key(F.col("url")).alias("hash_key_url"), *seen_columns)
+            return rows.groupBy("hash_key_url").agg(*sightings)
         raise ValueError(f"not a warehouse table: {spec.qualified}")
 
-    def stamped_run(self, last_run: Column, upto: int | None = None) -> Column:
-        """Run number of a warehouse key's stamp: min(L + 1, upto)."""
-        return F.least(last_run + F.lit(1), F.lit(self._upto(upto)))
-
     def warehouse(self, spec: schemas.TableSpec, upto: int | None = None) -> DataFrame:
         """A warehouse table after run ``upto`` with the declared columns."""
-        seen = self.warehouse_seen(spec, upto)
-        stamped = seen.withColumn("etl_timestamp", self.stamp_of(self.stamped_run(F.col("last_run"), upto)))
-        return stamped.select(*spec.schema.fieldNames())
+        return self.warehouse_seen(spec, upto).select(*spec.schema.fieldNames())
 
     def table(self, spec: schemas.TableSpec, upto: int | None = None) -> DataFrame:
         """Any of the six data tables after run ``upto``."""
@@ -243,20 +208,6 @@ class History:
             return self.lake(schemas.MALWARE, upto)
         return self.warehouse(spec, upto)
 
-    def stamp_counts(self, spec: schemas.TableSpec, upto: int | None = None) -> DataFrame:
-        """One row: rows of a data table after run ``upto`` and how many carry
-        that run's stamp."""
-        r = self._upto(upto)
-        if spec in schemas.LAKE_TABLES:
-            seen = self.seen(spec.name, upto)
-            stamped = F.col("last_run") == F.lit(r)
-        else:
-            seen = self.warehouse_seen(spec, upto)
-            stamped = self.stamped_run(F.col("last_run"), upto) == F.lit(r)
-        return seen.agg(
-            F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum(stamped.cast("long")), F.lit(0)).alias("stamped_rows")
-        )
-
     # ------------------------------------------------------- sizes per run
 
     def first_runs(self, spec: schemas.TableSpec) -> DataFrame:
@@ -269,7 +220,7 @@ class History:
         """Size of each table after every run: run_no, run_ts, table_name, res_row_count.
 
         A table's size after run r counts the keys first seen at or before r:
-        new keys per run, then a running sum over the (tiny) run axis.
+        new keys per run, then a running sum over the runs.
         """
         parts = [
             self.first_runs(spec).groupBy("first_run").count().select(
@@ -282,10 +233,8 @@ class History:
             new_keys = new_keys.unionByName(p)
         grid = self.grid([s.qualified for s in specs])
         per_run = grid.join(new_keys, ["table_name", "run_no"], "left").fillna(0, ["count"])
-        running = Window.partitionBy("table_name").orderBy("run_no").rowsBetween(Window.unboundedPreceding, 0)
-        return per_run.select(
-            "run_no", "run_ts", "table_name", F.sum("count").over(running).cast("long").alias("res_row_count")
-        )
+        sized = over_earlier_runs(per_run, "table_name", "count", F.sum, include_own=True)
+        return sized.select("run_no", "run_ts", "table_name", F.coalesce("over_runs", F.lit(0)).cast("long").alias("res_row_count"))
 
     # ------------------------------------------------------------ statistics
 
@@ -312,19 +261,12 @@ class History:
             F.coalesce(F.col("inserting_row_count"), F.lit(0)).cast("long").alias("inserting_row_count"),
         )
 
-    def sizes_frame(self, rows) -> DataFrame:
-        """A sizes frame (run_no, run_ts, table_name, res_row_count) rebuilt
-        from collected rows, so sizes computed once can be reused."""
-        data = [(r.run_no, r.table_name, int(r.res_row_count)) for r in rows]
-        df = self.spark.createDataFrame(data, "run_no int, table_name string, res_row_count long")
-        return df.select("run_no", self.stamp_of(F.col("run_no")).alias("run_ts"), "table_name", "res_row_count")
-
     def datalake_statistics(self, sizes: DataFrame | None = None) -> DataFrame:
         """One statistics row per run and download.
 
         Feeds of a table apply in manifest order: a feed's res_row_count is the
         table size before the run plus the keys new to the table in feeds up to
-        its position (a key counts at its lowest position), and 0 for a feed
+        its position (feeds at one position count together), and 0 for a feed
         that gave no valid record. Durations and load times are clock readings
         of a real load; here they are NULL.
         """
@@ -352,8 +294,8 @@ class History:
         feeds = counts.join(new_keys, ["table_name", "run_no", "ordinal", "source_id"], "left").fillna(0, ["new_keys"])
         order = (
             Window.partitionBy("table_name", "run_no")
-            .orderBy("ordinal", "source_id", "fetch_id")
-            .rowsBetween(Window.unboundedPreceding, 0)
+            .orderBy("ordinal")
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow)
         )
         feeds = feeds.withColumn("running_new", F.sum("new_keys").over(order))
         feeds = feeds.join(sizes, ["table_name", "run_no"], "left").fillna(0, ["size_before"])
@@ -394,20 +336,13 @@ class History:
 
         A key seen in run s is in the refresh of runs s and s + 1 (the
         inclusive watermark test), stamped with its latest sighting <= r.
-        Columns: run_no, run_ts, the lake key, etl_timestamp.
+        Columns: run_ts, the lake key, etl_timestamp.
         """
         keys = LAKE_KEY_COLUMNS[table]
-        seen_runs = self.table_records(table).select(*keys, "run_no").distinct()
-        shifted = seen_runs.select(*keys, F.col("run_no").alias("seen_run"), F.explode(
-            F.array(F.col("run_no"), F.col("run_no") + F.lit(1))
-        ).alias("run_no")).where(F.col("run_no") <= F.lit(self.n_runs))
-        delta = shifted.groupBy("run_no", *keys).agg(F.max("seen_run").alias("last_run"))
-        return delta.select(
-            "run_no",
-            self.stamp_of(F.col("run_no")).alias("run_ts"),
-            *keys,
-            self.stamp_of(F.col("last_run")).alias("etl_timestamp"),
-        )
+        seen = F.col("run_ts").alias("etl_timestamp")
+        refreshes = F.explode(F.array("run_ts", "next_run_ts")).alias("run_ts")
+        read = self.table_records(table).select(*keys, "run_ts", "next_run_ts").distinct().select(*keys, seen, refreshes)
+        return read.where("run_ts IS NOT NULL").groupBy("run_ts", *keys).agg(F.max("etl_timestamp").alias("etl_timestamp"))
 
     def watermarks(self) -> DataFrame:
         """Each warehouse table's latest stamp before every run (NULL before its first load).
@@ -436,23 +371,31 @@ class History:
             .select("target", F.explode(F.array(F.col("run_no"), F.col("run_no") + F.lit(1))).alias("write_run"))
             .distinct()
         )
-        grid = self.grid(schemas.DEFAULT_WAREHOUSE_ORDER).withColumnRenamed("table_name", "target")
-        joined = grid.join(
-            writes, (grid.target == writes.target) & (writes.write_run < grid.run_no), "left"
-        ).drop(writes.target)
-        wm = joined.groupBy("run_no", "run_ts", "target").agg(F.max("write_run").alias("wm_run"))
-        return wm.select(
-            "run_no",
-            "run_ts",
-            F.col("target").alias("table_name"),
-            F.when(F.col("wm_run").isNotNull(), self.stamp_of(F.col("wm_run"))).alias("watermark"),
-        )
-
-
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        raise ValueError("run stamps must be timezone-aware")
-    return (ts - _EPOCH) // dt.timedelta(microseconds=1)
+        wrote = writes.select(F.col("target").alias("table_name"), F.col("write_run").alias("run_no"), F.lit(True).alias("wrote"))
+        grid = self.grid(schemas.DEFAULT_WAREHOUSE_ORDER).join(wrote, ["table_name", "run_no"], "left")
+        written = grid.withColumn("written_ts", F.when(F.col("wrote"), F.col("run_ts")))
+        marks = over_earlier_runs(written, "table_name", "written_ts", F.max, include_own=False)
+        return marks.select("run_no", "run_ts", "table_name", F.col("over_runs").alias("watermark"))
+
+
+RUNS_A_BLOCK = 1000
+
+
+def over_earlier_runs(runs: DataFrame, key: str, value: str, combine: Callable[..., Column], include_own: bool) -> DataFrame:
+    """Add ``over_runs``: ``value`` of all earlier runs of the row's ``key``
+    (and its own, with ``include_own``) combined by F.sum or F.max.
+
+    Runs are cut into blocks: one pass combines whole blocks, the other the
+    runs of a block, so no task holds all runs of a key.
+    """
+    blocked = runs.withColumn("block", F.floor(F.col("run_no") / RUNS_A_BLOCK))
+    earlier = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocked.groupBy(key, "block").agg(combine(value).alias("whole"))
+    blocks = blocks.select(key, "block", combine("whole").over(earlier).alias("blocks_before"))
+    inside = Window.partitionBy(key, "block").orderBy("run_no").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    parts = F.array_compact(F.array("blocks_before", combine(value).over(inside)))
+    if combine is F.max:
+        total = F.array_max(parts)
+    else:
+        total = F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a + b)
+    return blocked.join(blocks, [key, "block"]).withColumn("over_runs", total).drop("block", "blocks_before")

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from blocklake import schemas
 from blocklake.functions import text
 from blocklake.functions.keys import elapsed_minutes, empty_to_null, hash_key
-from blocklake.operators import analytics, components, incremental, overlap, parse, quality
+from blocklake.operators import analytics, components, incremental, listings, overlap, parse, quality
 from blocklake.plans import run as etl
 from blocklake.plans.history import History
 from blocklake.session import new_workspace
-from blocklake.sources import landing, manifest
+from blocklake.sources import fetch, landing, manifest
 from blocklake.sources.inputs import FeedInputs
 from blocklake.sources.store import TableStore
 
@@ -278,19 +278,18 @@ def delete_matching(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each run after the first: the ads lake of the previous run without
     the rows the run's batch replaces."""
     history = _history(spark, base_dir)
-    n = history.n_runs
+    run = F.struct("run_no", "run_ts")
     seen = (
         history.table_records(schemas.ADS)
         .groupBy("ip", "url")
-        .agg(F.array_sort(F.collect_set("run_no")).alias("runs"), F.min("run_no").alias("first_run"))
-    )
-    per_run = seen.select(
-        "ip", "url", "runs", F.explode(F.sequence(F.col("first_run") + F.lit(1), F.greatest(F.lit(n), F.col("first_run") + 1))).alias("run_no")
-    ).where((F.col("run_no") <= F.lit(n)) & ~F.array_contains(F.col("runs"), F.col("run_no")))
-    last_before = F.array_max(F.filter(F.col("runs"), lambda r: r < F.col("run_no")))
-    return per_run.select(
-        history.stamp_of(F.col("run_no")).alias("run_ts"), "ip", "url", history.stamp_of(last_before).alias("etl_timestamp")
+        .agg(F.array_sort(F.collect_set(run)).alias("runs"), F.min("run_no").alias("first_run"))
     )
+    later = F.sequence(F.col("first_run") + 1, F.lit(history.n_runs))
+    per_run = seen.where(F.col("first_run") < history.n_runs).select("ip", "url", "runs", F.explode(later).alias("run_no"))
+    last_before = F.array_max(F.filter("runs", lambda r: r["run_no"] < F.col("run_no")))["run_ts"]
+    kept = per_run.where(~F.exists("runs", lambda r: r["run_no"] == F.col("run_no")))
+    kept = kept.select("run_no", "ip", "url", last_before.alias("etl_timestamp"))
+    return kept.join(history.runs(), "run_no").select("run_ts", "ip", "url", "etl_timestamp")
 
 
 def upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,9 +299,8 @@ def upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     target = legacy.where(F.col("table_name") == F.lit(schemas.ADS)).select("ip", "url", "etl_timestamp")
     batch = (
         history.table_records(schemas.ADS, upto=1)
-        .select("ip", "url")
+        .select("ip", "url", F.col("run_ts").alias("etl_timestamp"))
         .distinct()
-        .withColumn("etl_timestamp", history.stamp_literal(1))
     )
     return incremental.upsert(target, batch, ["ip", "url"])
 
@@ -321,26 +319,22 @@ def changed_since(spark: SparkSession, base_dir: str) -> DataFrame:
 def evict_changed(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each run after the first, the ads fact rows its refresh replaces."""
     history = _history(spark, base_dir)
-    n = history.n_runs
     pairs = history.table_records(schemas.ADS).select(
-        hash_key(F.col("ip")).alias("hash_key_ip"), hash_key(F.col("url")).alias("hash_key_url"), "run_no"
-    ).distinct()
-    seen = pairs.groupBy("hash_key_ip", "hash_key_url").agg(F.array_sort(F.collect_set("run_no")).alias("runs"))
-    candidates = seen.select(
-        "hash_key_ip",
-        "hash_key_url",
-        "runs",
-        F.explode(F.array_distinct(F.flatten(F.transform(F.col("runs"), lambda s: F.array(s, s + 1))))).alias("run_no"),
-    ).where((F.col("run_no") >= 2) & (F.col("run_no") <= F.lit(n)))
-    last_before = F.array_max(F.filter(F.col("runs"), lambda r: r < F.col("run_no")))
-    evicted = candidates.withColumn("last_before", last_before).where(F.col("last_before").isNotNull())
-    old = F.least(F.col("last_before") + F.lit(1), F.col("run_no") - F.lit(1))
-    return evicted.select(
-        history.stamp_of(F.col("run_no")).alias("run_ts"),
-        "hash_key_ip",
-        "hash_key_url",
-        history.stamp_of(old).alias("old_timestamp"),
+        hash_key(F.col("ip")).alias("hash_key_ip"),
+        hash_key(F.col("url")).alias("hash_key_url"),
+        F.struct("run_no", "run_ts", "next_run_ts").alias("run"),
+    )
+    seen = pairs.groupBy("hash_key_ip", "hash_key_url").agg(F.array_sort(F.collect_set("run")).alias("runs"))
+    refresh = lambda no, ts: F.struct(no.alias("run_no"), ts.alias("run_ts"))
+    refreshes = F.flatten(
+        F.transform("runs", lambda r: F.array(refresh(r["run_no"], r["run_ts"]), refresh(r["run_no"] + 1, r["next_run_ts"])))
     )
+    replaced = seen.select("hash_key_ip", "hash_key_url", "runs", F.explode(F.array_distinct(refreshes)).alias("by"))
+    last = F.array_max(F.filter("runs", lambda r: r["run_no"] < F.col("by.run_no")))
+    replaced = replaced.where("by.run_ts IS NOT NULL").withColumn("last", last).where("last IS NOT NULL")
+    # The run after the last sighting stamped the row again, unless this is that run.
+    old = F.when(F.col("last.run_no") == F.col("by.run_no") - 1, F.col("last.run_ts")).otherwise(F.col("last.next_run_ts"))
+    return replaced.select(F.col("by.run_ts").alias("run_ts"), "hash_key_ip", "hash_key_url", old.alias("old_timestamp"))
 
 
 def union_urls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,14 +353,14 @@ def warehouse_stamps(spark: SparkSession, base_dir: str) -> DataFrame:
     for r in range(1, history.n_runs + 1):
         etl.apply_run(history, store, r)
     n = history.n_runs
-    run_no = history.run_no_column(F.col("etl_timestamp"))
+    stamped = history.runs().select(F.col("run_ts").alias("etl_timestamp"), F.col("run_no").alias("stamped_run"))
     out = None
     for spec in schemas.WAREHOUSE_TABLES:
-        seen = history.warehouse_seen(spec)
+        seen = history.warehouse_seen(spec).drop("etl_timestamp")
         k1 = spec.key[0]
         k2 = spec.key[1] if len(spec.key) > 1 else None
         keys = [k1] + ([k2] if k2 else [])
-        stored = store.state(spec).select(*keys, run_no.alias("stamped_run"))
+        stored = store.state(spec).join(stamped, "etl_timestamp", "left").select(*keys, "stamped_run")
         joined = seen.join(stored, keys, "full")
         part = joined.select(
             F.lit(spec.name).alias("table_name"),
@@ -432,7 +426,7 @@ def full_etl_run(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _prepared_store(history, "full-run", r - 1)
     order = manifest.warehouse_order(history.inputs.manifests)
     etl.apply_run(history, store, r, warehouse_order=order)
-    return _table_counts(store, history.run_micros[r - 1])
+    return _table_counts(store, history.run_us(r))
 
 
 def build_datalake_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -451,7 +445,7 @@ def build_dwh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     store = _prepared_store(history, "dwh-run", r - 1)
     order = manifest.warehouse_order(history.inputs.manifests)
     etl.apply_run(history, store, r, warehouse_order=order)
-    counts = _table_counts(store, history.run_micros[r - 1], schemas.WAREHOUSE_TABLES)
+    counts = _table_counts(store, history.run_us(r), schemas.WAREHOUSE_TABLES)
     return counts.select(
         F.substring_index("table_name", ".", -1).alias("table_name"),
         F.col("row_count").alias("res_row_count"),
@@ -459,6 +453,33 @@ def build_dwh_run(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def run_from_urls(spark: SparkSession, base_dir: str, feeds: DataFrame) -> DataFrame:
+    """Download ``feeds`` (source_id, table_name, url) and load them as the newest run.
+
+    The tables first stand as all recorded runs left them. Returns the distinct
+    valid records of the new run: table_name, ip (NULL for malware), url and
+    is_new (the lake did not hold the key before). Feeds that fail or are empty
+    load nothing but get a statistics row.
+    """
+    landed = fetch.land(fetch.fetch_feeds(feeds), f"{new_workspace(spark, 'download')}/landed")
+    history = History(landing.with_download(FeedInputs(spark, base_dir), landed))
+    r = history.n_runs
+    store = _prepared_store(history, "run-from-urls", r - 1)
+    report = etl.apply_run(history, store, r, warehouse_order=manifest.warehouse_order(history.inputs.manifests))
+    out = None
+    for spec in schemas.LAKE_TABLES:
+        before = store.state(spec, before_us=report.run_us).select(*spec.key, F.lit(True).alias("known"))
+        own = store.batches(spec, [report.batch]).join(before, list(spec.key), "left")
+        part = own.select(
+            F.lit(spec.name).alias("table_name"),
+            (F.col("ip") if "ip" in own.columns else F.lit(None).cast("string")).alias("ip"),
+            "url",
+            F.col("known").isNull().alias("is_new"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def replay_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ads fact after applying every run in order, one incremental run at a time."""
     history = _history(spark, base_dir)
@@ -747,6 +768,20 @@ def entry_presence_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.entry_presence_history(_history(spark, base_dir).records())
 
 
+def listing_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Since when and until when each feed listed each entry."""
+    inputs = FeedInputs(spark, base_dir)
+    fetches = listings.with_good_runs(landing.parsed_fetches(inputs))
+    return listings.listing_periods(parse.valid_records(inputs, fetches=fetches, keep=("good_no", "next_good_ts")))
+
+
+def enforced_blocklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts that the still-listed feeds block by their latest good download and none allows."""
+    inputs = FeedInputs(spark, base_dir)
+    current = listings.current_downloads(landing.parsed_fetches(inputs), inputs.feed_sources)
+    return listings.enforced_hosts(parse.valid_records(inputs, fetches=current, keep=("format", "line")))
+
+
 def host_feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of feeds listing each blocked host, per lake."""
     return analytics.host_feed_coverage(_history(spark, base_dir).records())

@@ -23,6 +23,7 @@ cut by the written batches: every run reads Parquet, not the previous plan.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -36,7 +37,7 @@ from blocklake.functions.keys import empty_to_null, hash_key
 from blocklake.operators import parse, quality
 from blocklake.operators import warehouse as wh
 from blocklake.plans.history import LAKE_KEY_COLUMNS, History
-from blocklake.sources.store import Commit, TableStore, batch_name, latest_per_key
+from blocklake.sources.store import TableStore, batch_column, batch_name, latest_per_key
 
 
 class KeyCheckError(RuntimeError):
@@ -129,8 +130,8 @@ def apply_run(
     """
     spark = history.spark
     store.create_tables()
-    run_us = history.run_micros[run_no - 1]
-    run_ts = history.stamp_literal(run_no)
+    run_us = history.run_us(run_no)
+    run_ts = F.timestamp_micros(F.lit(run_us).cast("long"))
     batch = batch_name(run_us, tag)
     ctx = RunContext(store, run_us, batch)
     report = RunReport(run_us, batch, committed=False)
@@ -203,12 +204,14 @@ def _load_lakes(spark, ctx: RunContext, records, fetches, run_ts, rows: dict, re
         size = ctx.sizes_before.get(spec.qualified, 0)
         mine = sorted(
             (f for f in feeds if f.table_name == spec.name),
-            key=lambda f: (f.ordinal if f.ordinal is not None else -1, f.source_id, f.fetch_id),
+            key=lambda f: -1 if f.ordinal is None else f.ordinal,
         )
-        for f in mine:
-            size += f.new_keys
-            res = size if f.inserting_row_count > 0 else 0
-            stat_rows.append((spec.name, f.url, int(f.inserting_row_count), int(res), elapsed, now))
+        for _, feeds_there in itertools.groupby(mine, key=lambda f: f.ordinal):
+            together = list(feeds_there)
+            size += sum(f.new_keys for f in together)
+            for f in together:
+                res = size if f.inserting_row_count > 0 else 0
+                stat_rows.append((spec.name, f.url, int(f.inserting_row_count), int(res), elapsed, now))
         report.sizes[spec.qualified] = size
     stats = spark.createDataFrame(
         stat_rows,
@@ -345,108 +348,90 @@ def backfill(
     upto: int | None = None,
     tag: str = "backfill",
     specs: Sequence[schemas.TableSpec] = schemas.ALL_TABLES,
-) -> dict[int, str]:
+) -> None:
     """Write and commit runs 1..upto in one set-based pass per table.
 
     Produces the same batches ``apply_run`` writes run after run: each lake
     batch holds the run's distinct records, each warehouse batch the keys seen
     in that run or the one before (stamped with the run), plus statistics and
-    quarantine rows. ``specs`` limits which tables are written. Returns
-    run_us -> batch.
+    quarantine rows. ``specs`` limits which tables are written.
     """
     store.create_tables()
     upto = history.n_runs if upto is None else upto
     if upto < 1:
-        return {}
+        return
     history.keep_records()
     try:
-        return _backfill(history, store, upto, tag, specs)
+        _backfill(history, store, upto, tag, specs)
     finally:
         history.release_records()
 
 
-def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -> dict[int, str]:
-    batches = {history.run_micros[i]: batch_name(history.run_micros[i], tag) for i in range(upto)}
-    names = F.array(*[F.lit(batches[us]) for us in history.run_micros[:upto]])
-
-    def batch_of(run_no):
-        return F.element_at(names, run_no.cast("int"))
+def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -> None:
+    def batched(rows: DataFrame, run_ts: str = "etl_timestamp") -> DataFrame:
+        return rows.withColumn("batch", batch_column(F.col(run_ts), tag))
 
     records = history.records(upto=upto)
     for spec in [s for s in schemas.LAKE_TABLES if s in specs]:
-        keys = LAKE_KEY_COLUMNS[spec.name]
-        rows = records.where(F.col("table_name") == F.lit(spec.name)).select("run_no", *keys).distinct()
-        store.write_batches(
-            spec, rows.select(*keys, history.stamp_of(F.col("run_no")).alias("etl_timestamp"), batch_of(F.col("run_no")).alias("batch"))
-        )
-
-    # Warehouse batches: a key seen in run s is written in runs s and s + 1.
-    write_runs = {}
-    for table in (schemas.ADS, schemas.MALWARE):
-        keys = LAKE_KEY_COLUMNS[table]
-        seen_runs = records.where(F.col("table_name") == F.lit(table)).select(*keys, "run_no").distinct()
-        write_runs[table] = seen_runs.select(
-            *keys, F.explode(F.array(F.col("run_no"), F.col("run_no") + F.lit(1))).alias("write_run")
-        ).where(F.col("write_run") <= F.lit(upto))
-    ads_w, mal_w = write_runs[schemas.ADS], write_runs[schemas.MALWARE]
+        rows = records.where(F.col("table_name") == F.lit(spec.name))
+        rows = rows.select(*LAKE_KEY_COLUMNS[spec.name], F.col("run_ts").alias("etl_timestamp")).distinct()
+        store.write_batches(spec, batched(rows))
+
+    # Warehouse batches: a key seen in a run is written in that run and the next.
+    following = F.when(F.col("run_no") < F.lit(upto), F.col("next_run_ts"))
+    written = records.select("table_name", "ip", "url", F.explode(F.array(F.col("run_ts"), following)).alias("etl_timestamp"))
+    written = written.where("etl_timestamp IS NOT NULL")
+    ads, malware = (written.where(F.col("table_name") == F.lit(t)) for t in (schemas.ADS, schemas.MALWARE))
     for spec in [s for s in schemas.WAREHOUSE_TABLES if s in specs]:
-        if spec is schemas.IP_MAPPING:
-            keyed = ads_w.select("write_run", hash_key(F.col("ip")).alias("hash_key"), empty_to_null(F.col("ip")).alias("ip"))
-            out = keyed.groupBy("write_run", "hash_key").agg(F.max("ip").alias("ip"))
-        elif spec is schemas.URL_MAPPING:
-            urls = ads_w.select("write_run", "url").unionByName(mal_w.select("write_run", "url"))
-            keyed = urls.select("write_run", hash_key(F.col("url")).alias("hash_key"), empty_to_null(F.col("url")).alias("url"))
-            out = keyed.groupBy("write_run", "hash_key").agg(F.max("url").alias("url"))
+        if spec in (schemas.IP_MAPPING, schemas.URL_MAPPING):
+            value = "ip" if spec is schemas.IP_MAPPING else "url"
+            keyed = (ads if value == "ip" else written).select(
+                "etl_timestamp", hash_key(F.col(value)).alias("hash_key"), empty_to_null(F.col(value)).alias(value)
+            )
+            out = keyed.groupBy("etl_timestamp", "hash_key").agg(F.max(value).alias(value))
         elif spec is schemas.ADS_FACT:
-            out = ads_w.select(
-                "write_run", hash_key(F.col("ip")).alias("hash_key_ip"), hash_key(F.col("url")).alias("hash_key_url")
-            ).distinct()
+            keys = [hash_key(F.col(c)).alias(f"hash_key_{c}") for c in ("ip", "url")]
+            out = ads.select("etl_timestamp", *keys).distinct()
         else:
-            out = mal_w.select("write_run", hash_key(F.col("url")).alias("hash_key_url")).distinct()
-        store.write_batches(
-            spec,
-            out.withColumn("etl_timestamp", history.stamp_of(F.col("write_run"))).withColumn(
-                "batch", batch_of(F.col("write_run"))
-            ),
-        )
+            out = malware.select("etl_timestamp", hash_key(F.col("url")).alias("hash_key_url")).distinct()
+        store.write_batches(spec, batched(out))
 
     if schemas.QUARANTINE in specs:
         rejects = quality.quarantine(history.all_records(upto).drop("reason"))
-        store.write_batches(
-            schemas.QUARANTINE, rejects.withColumn("batch", batch_of(history.run_no_column(F.col("run_ts"))))
-        )
+        store.write_batches(schemas.QUARANTINE, batched(rejects, "run_ts"))
     # Table sizes after every run, computed once for the statistics and the commit log.
     sized = [s for s in schemas.DATA_TABLES if s in specs]
     if schemas.LAKE_STATISTICS in specs:
         sized += [s for s in schemas.LAKE_TABLES if s not in sized]
     if schemas.DWH_STATISTICS in specs:
         sized += [s for s in schemas.WAREHOUSE_TABLES if s not in sized]
-    sizes = history.sizes(sized).collect() if sized else []
-    lake_sizes = history.sizes_frame([r for r in sizes if r.table_name.startswith("datalake.")])
-    dwh_sizes = history.sizes_frame([r for r in sizes if r.table_name.startswith("dwh.")])
+    done = F.col("run_no") <= F.lit(upto)
+    sizes = history.sizes(sized).where(done).checkpoint() if sized else None
     if schemas.LAKE_STATISTICS in specs:
-        lake_stats = history.datalake_statistics(lake_sizes).where(F.col("run_no") <= F.lit(upto))
-        store.write_batches(schemas.LAKE_STATISTICS, lake_stats.withColumn("batch", batch_of(F.col("run_no"))))
+        stats = history.datalake_statistics(sizes.where(F.col("table_name").startswith("datalake."))).where(done)
+        store.write_batches(schemas.LAKE_STATISTICS, batched(stats))
     if schemas.DWH_STATISTICS in specs:
-        dwh_stats = history.dwh_statistics(dwh_sizes).where(F.col("run_no") <= F.lit(upto))
-        store.write_batches(schemas.DWH_STATISTICS, dwh_stats.withColumn("batch", batch_of(F.col("run_no"))))
-    _check_references(store, specs, list(batches.values()))
-    written = store.batch_counts(list(specs), list(batches.values()))
-    commits = []
-    for i, us in enumerate(history.run_micros[:upto]):
-        run_sizes = {r.table_name: int(r.res_row_count) for r in sizes if r.run_no == i + 1}
-        commits.append(Commit(us, batches[us], None, written.get(batches[us], {}), run_sizes))
-    store.commit_many(commits)
-    return batches
-
-
-def _check_references(store: TableStore, specs, batches: list[str]) -> None:
-    """Raise, before the batches are committed, when a fact key written in them
-    is in no dimension row, new or committed."""
+        stats = history.dwh_statistics(sizes.where(F.col("table_name").startswith("dwh.")))
+        store.write_batches(schemas.DWH_STATISTICS, batched(stats))
+    _check_references(store, specs, tag)
+    commits = batched(history.runs().where(done).select("run_ts"), "run_ts").join(store.tagged_counts(specs, tag), "batch", "left")
+    if sized:
+        entry = F.struct("table_name", "res_row_count")
+        commits = commits.join(
+            sizes.groupBy("run_ts").agg(F.map_from_entries(F.collect_list(entry)).alias("sizes")), "run_ts", "left"
+        )
+    else:
+        commits = commits.withColumn("sizes", F.lit(None))
+    store.commit_frame(commits.withColumn("run_us", F.unix_micros("run_ts")))
+
+
+def _check_references(store: TableStore, specs, tag: str) -> None:
+    """Raise, before the tagged batches are committed, when a fact key written
+    in them is in no dimension row, new or committed."""
     for fact, column, dimension in schemas.FOREIGN_KEYS:
         if fact in specs and dimension in specs:
-            known = store.batches(dimension, batches).select("hash_key").unionByName(store.rows(dimension).select("hash_key"))
-            missing = quality.missing_foreign_keys(store.batches(fact, batches), column, known).limit(5).collect()
+            known = store.tagged(dimension, tag).select("hash_key").unionByName(store.rows(dimension).select("hash_key"))
+            missing = quality.missing_foreign_keys(store.tagged(fact, tag), column, known).limit(5).collect()
             if missing:
                 keys = ", ".join(str(r[column]) for r in missing)
                 raise KeyCheckError(f"{fact.qualified}.{column} has keys missing from {dimension.qualified}: {keys}")

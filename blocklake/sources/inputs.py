@@ -38,6 +38,11 @@ class FeedInputs:
             self._cache[name] = read_input(self.spark, self.base_dir, name)
         return self._cache[name]
 
+    def with_rows(self, **rows: DataFrame) -> FeedInputs:
+        """The same tables with ``rows`` added to those named."""
+        more = {name: self.table(name).unionByName(df) for name, df in rows.items()}
+        return FeedInputs(self.spark, self.base_dir, more)
+
     @property
     def feed_sources(self) -> DataFrame:
         return self.table("feed_sources")

@@ -12,11 +12,14 @@ lines de-duplicates on that pair.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocklake.functions.text import feed_format
 from blocklake.session import broadcast_if_small
+from blocklake.sources import fetch
 from blocklake.sources.inputs import FeedInputs
 
 
@@ -26,14 +29,21 @@ def run_attempts(etl_runs: DataFrame) -> DataFrame:
     return etl_runs.withColumn("current", F.col("attempt") == F.max("attempt").over(latest))
 
 
-def run_index(etl_runs: DataFrame) -> DataFrame:
+def numbered_runs(etl_runs: DataFrame) -> DataFrame:
     """One row per run: ``run_ts`` and its 1-based position ``run_no``.
 
-    The run log holds a handful of rows per collector, so numbering it in one
-    window partition is cheap at any data size.
+    Stamps are sorted in ranges; a run's number is its place in its range plus
+    the sizes of the ranges before it. Only those sizes meet in one task.
     """
-    runs = etl_runs.select("run_ts").where(F.col("run_ts").isNotNull()).distinct()
-    return runs.withColumn("run_no", F.row_number().over(Window.orderBy("run_ts")).cast("int"))
+    stamps = etl_runs.select("run_ts").where("run_ts IS NOT NULL").distinct()
+    in_order = stamps.repartitionByRange("run_ts").sortWithinPartitions("run_ts")
+    place = F.monotonically_increasing_id()  # the range in the upper bits, the place in the lower 33
+    placed = in_order.select("run_ts", place.alias("place")).withColumn("part", F.shiftright("place", 33)).checkpoint()
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    number = F.col("offset") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
+    return placed.join(offsets, "part").select("run_ts", number.cast("int").alias("run_no"))
 
 
 def feed_catalog(feed_sources: DataFrame) -> DataFrame:
@@ -135,3 +145,26 @@ def landed_lines(inputs: FeedInputs) -> DataFrame:
         .select("fetch_id", "line_no", "run_ts", "source_id", "table_name", "url", "line")
         .dropDuplicates(["fetch_id", "line_no"])
     )
+
+
+def with_download(inputs: FeedInputs, landed: DataFrame) -> FeedInputs:
+    """The collector tables with one more run, later than all others: the
+    responses that ``fetch.land`` returned."""
+    now = F.lit(dt.datetime.now(dt.timezone.utc))
+    last = inputs.etl_runs.agg(F.max("run_ts"), F.coalesce(F.max("run_id"), F.lit(0))).first()
+    run_ts = F.greatest(now, F.lit(last[0]).cast("timestamp") + F.expr("INTERVAL 1 SECOND"))
+    run_id = F.lit(last[1] + 1).cast("long")
+    run = inputs.spark.range(1).select(
+        run_id.alias("run_id"), run_ts.alias("run_ts"), F.lit(1).alias("attempt"), now.alias("started_at"), now.alias("ended_at"),
+        F.lit("succeeded").alias("state"), F.lit("download").alias("collector"),
+    )
+    responses = fetch.statuses(landed)
+    first = responses.agg(F.min("source_id")).first()[0] or 0
+    free = inputs.feed_fetches.agg(F.coalesce(F.max("fetch_id"), F.lit(0))).first()[0] + 1
+    fetch_id = (F.col("source_id") - F.lit(first) + F.lit(free)).alias("fetch_id")
+    fetches = responses.select(
+        fetch_id, run_id.alias("run_id"), "source_id", F.col("fetched_at").alias("requested_at"), "status", "content_type",
+        F.lit(None).cast("long").alias("content_length"),
+    )
+    lines = fetch.body_lines(landed).select(fetch_id, "line_no", "line", "source_id", now.alias("landed_at"))
+    return inputs.with_rows(etl_runs=run, feed_fetches=fetches, feed_lines=lines)

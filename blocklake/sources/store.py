@@ -28,7 +28,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +63,9 @@ def batch_name(run_us: int, tag: str | None = None) -> str:
     return f"{run_us:020d}-{tag or uuid.uuid4().hex[:12]}"
 
 
-def batch_run_us(batch: str) -> int:
-    return int(batch.split("-", 1)[0])
+def batch_column(run_ts: Column, tag: str) -> Column:
+    """:func:`batch_name` of a column of run stamps."""
+    return F.concat(F.lpad(F.unix_micros(run_ts).cast("string"), 20, "0"), F.lit(f"-{tag}"))
 
 
 @dataclass
@@ -153,30 +154,31 @@ class TableStore:
 
     def commit(self, run_us: int, batch: str, rows: dict[str, int], sizes: dict[str, int]) -> None:
         """Publish a run's batch: one appended row in the commit log."""
-        self.commit_many([Commit(run_us, batch, None, rows, sizes)])
-
-    def commit_many(self, commits: Sequence[Commit]) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = [(c.run_us, c.batch, now, c.rows, c.sizes) for c in commits]
-        if rows:
-            self.spark.createDataFrame(rows, COMMIT_SCHEMA).write.mode("append").parquet(self.commits_path)
+        self.commit_frame(self.spark.createDataFrame([(run_us, batch, rows, sizes)], "run_us long, batch string, rows map<string,long>, sizes map<string,long>"))
+
+    def commit_frame(self, commits: DataFrame) -> None:
+        """Publish the batches in ``commits`` (run_us, batch, rows, sizes) at once."""
+        now = F.lit(dt.datetime.now(dt.timezone.utc))
+        row = commits.withColumn("committed_at", now)
+        typed = row.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in COMMIT_SCHEMA))
+        typed.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._commit_rows = None
 
     # ------------------------------------------------------------- reads
 
-    def batch_counts(self, specs: Sequence[schemas.TableSpec], batches: Sequence[str]) -> dict[str, dict[str, int]]:
-        """batch -> table -> rows, for the given batches, in one job."""
-        parts = [
-            self.batches(spec, batches).groupBy("batch").count().withColumn("table", F.lit(spec.qualified))
-            for spec in specs
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        out: dict[str, dict[str, int]] = {b: {} for b in batches}
-        for r in union.collect():
-            out.setdefault(r.batch, {})[r.table] = int(r["count"])
-        return out
+    def tagged(self, spec: schemas.TableSpec, tag: str) -> DataFrame:
+        """Rows of a table in the batches with this tag, committed or not."""
+        table = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
+        return table.where(F.col("batch").endswith(f"-{tag}"))
+
+    def tagged_counts(self, specs: Sequence[schemas.TableSpec], tag: str) -> DataFrame:
+        """(batch, rows) of the batches with this tag: rows written to each table."""
+        counts = None
+        for spec in specs:
+            part = self.tagged(spec, tag).groupBy("batch").agg(F.count(F.lit(1)).alias("n"))
+            part = part.select("batch", F.struct(F.lit(spec.qualified), "n").alias("entry"))
+            counts = part if counts is None else counts.unionByName(part)
+        return counts.groupBy("batch").agg(F.map_from_entries(F.collect_list("entry")).alias("rows"))
 
     def batches(self, spec: schemas.TableSpec, batches: Sequence[str]) -> DataFrame:
         """Rows of the given batches of a table (partition-pruned), with ``batch``."""

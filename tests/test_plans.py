@@ -43,7 +43,8 @@ def test_store_prunes_batches(spark, tmp_path):
 
     history = History(FeedInputs(spark, data_dir("sf0.001")))
     store = TableStore(spark, str(tmp_path / "s"))
-    batches = etl.backfill(history, store, specs=(schemas.LAKE_ADS,))
+    etl.backfill(history, store, specs=(schemas.LAKE_ADS,))
+    batches = store.committed_batches()
     first = list(batches.values())[0]
     plan = _plan(store.batches(schemas.LAKE_ADS, [first]))
     assert "PartitionFilters" in plan and first in plan
@@ -56,10 +57,11 @@ def test_warehouse_delta_reads_only_batches_since_watermark(spark, tmp_path):
 
     history = History(FeedInputs(spark, data_dir("sf0.001")))
     store = TableStore(spark, str(tmp_path / "s"))
-    batches = etl.backfill(history, store, upto=history.n_runs - 1)
-    ctx = etl.RunContext(store, history.run_micros[-1], "00000000000000000000-probe")
+    etl.backfill(history, store, upto=history.n_runs - 1)
+    batches = store.committed_batches()
+    ctx = etl.RunContext(store, history.run_us(history.n_runs), "00000000000000000000-probe")
     wm = ctx.watermark_us(schemas.ADS_FACT)
-    assert wm == history.run_micros[-2]
+    assert wm == history.run_us(history.n_runs - 1)
     plan = _plan(ctx.rows(schemas.LAKE_ADS, since_us=wm))
     assert batches[wm] in plan
     assert not any(b in plan for us, b in batches.items() if us < wm)
@@ -73,7 +75,8 @@ def test_backfill_writes_bounded_files_per_batch(spark, tmp_path):
 
     history = History(FeedInputs(spark, data_dir("sf0.001")))
     store = TableStore(spark, str(tmp_path / "files"))
-    batches = etl.backfill(history, store, specs=(schemas.LAKE_ADS, schemas.ADS_FACT))
+    etl.backfill(history, store, specs=(schemas.LAKE_ADS, schemas.ADS_FACT))
+    batches = store.committed_batches()
     for spec in (schemas.LAKE_ADS, schemas.ADS_FACT):
         for batch in batches.values():
             files = glob.glob(os.path.join(store.path(spec), f"batch={batch}", "*.parquet"))

@@ -35,7 +35,8 @@ def test_orphan_stops_the_load_before_the_commit(spark, tmp_path):
 def test_planted_faults_are_reported(spark, tmp_path):
     inputs = FeedInputs(spark, data_dir("sf0.001"))
     store = TableStore(spark, str(tmp_path / "store"))
-    batches = etl.backfill(History(inputs), store)
+    etl.backfill(History(inputs), store)
+    batches = store.committed_batches()
     runs = inputs.etl_runs.select("run_ts").distinct()
     assert queries.stored_key_violations(store).count() == 0
     assert queries.stored_orphans(store).count() == 0
