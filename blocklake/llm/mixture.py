@@ -68,7 +68,7 @@ def replicate(
     """``docs``, each row as often as drawn, in random order over all partitions.
 
     Adds ``copy``, from 1 (replaced if ``docs`` has it). Rows with equal ids are
-    drawn alike, NULL ids too. Sources missing in ``rates`` have rate 0.
+    drawn alike, and so are equal rows without an id. Sources missing in ``rates`` have rate 0.
     """
     docs = docs.drop("copy")
     rate, order = spare_name(docs, "rate"), spare_name(docs, "place")
@@ -79,13 +79,16 @@ def replicate(
     def draw(rates: pd.Series, points: pd.Series) -> pd.Series:
         return pd.Series(poisson_counts(rates.to_numpy(), points.to_numpy()))
 
-    def mixed(*cols: Column) -> Column:
-        return F.xxhash64(F.lit(seed), *cols)
+    whole_row = F.to_json(F.struct(*docs.columns))
 
-    point = F.shiftrightunsigned(mixed(F.col(id_column)), 11) * F.lit(2.0**-53)
+    def mixed(before: list[Column], after: list[Column]) -> Column:
+        by_id, by_row = (F.xxhash64(F.lit(seed), *before, c, *after) for c in (F.col(id_column), whole_row))
+        return F.when(F.col(id_column).isNull(), by_row).otherwise(by_id)
+
+    point = F.shiftrightunsigned(mixed([], []), 11) * F.lit(2.0**-53)
     drawn = rated.select(*docs.columns, draw(F.col(rate), point).alias(rate)).where(F.col(rate) > 0)
     copies = drawn.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(rate))).alias("copy"))
-    copies = copies.withColumn(order, mixed(F.lit("place"), F.col(id_column), F.col("copy")))
+    copies = copies.withColumn(order, mixed([F.lit("place")], [F.col("copy")]))
     return copies.repartition(F.col(order)).sortWithinPartitions(order).drop(order)
 
 

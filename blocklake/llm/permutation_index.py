@@ -43,8 +43,9 @@ class Block:
         self.places = (order % self.listed).astype(np.int32)
         self.starts = np.searchsorted(nearest.ravel()[order], np.arange(len(pivots) + 1))
 
-    def nearest(self, query: np.ndarray, query_pivots: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the ``k`` best, ties to the smaller row.
+    def nearest(self, query: np.ndarray, query_pivots: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and inner products of the ``k`` best, ties to the smaller row,
+        among the likeliest ``share`` of all rows.
 
         A vector that does not list a pivot counts as ``listed`` places away,
         so each shared pivot brings it closer by what it is short of that. An
@@ -55,7 +56,7 @@ class Block:
             posted = slice(self.starts[pivot], self.starts[pivot + 1])
             closer[self.rows[posted]] += self.listed - np.abs(self.places[posted] - place)
         likely = (closer - closer.mean() + MARGIN * max(closer.std(), 1.0)) * self.lengths
-        wanted = max(math.ceil(RERANKED_SHARE * len(closer)), LEAST_RERANKED, k)
+        wanted = max(math.ceil(share * len(closer)), LEAST_RERANKED, k)
         rows = np.arange(len(closer)) if wanted >= len(closer) else np.argpartition(-likely, wanted)[:wanted]
         rows.sort()
         scores = (self.vectors[rows] * query).sum(axis=1)
@@ -69,7 +70,12 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def search(
-    vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding"
+    vectors: DataFrame,
+    is_query: str,
+    k: int = 20,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    reranked_share: float = RERANKED_SHARE,
 ) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` nearest rows found for each query row.
 
@@ -80,6 +86,9 @@ def search(
     length is not the most common one among the pivots. A row repeated with its
     id counts once.
 
+    Of each block the ``reranked_share`` that shares most pivots with a query is
+    compared with it; with 1.0 every row is, and the result is exact.
+
     Equal vectors are searched once. Of their ids only the ``k + 1`` smallest
     can be among anyone's ``k`` nearest, so no more are carried along.
     """
@@ -112,7 +121,7 @@ def search(
             matrix = np.stack(group["vector"].to_numpy())
             block, block_ids = Block(matrix[~asks], pivots.value), ids[~asks]
             for query, order, query_id in zip(matrix[asks], nearest_pivots(matrix[asks], pivots.value), ids[asks]):
-                near, scores = block.nearest(query, order, k + 1)
+                near, scores = block.nearest(query, order, k + 1, reranked_share)
                 found.append(pd.DataFrame({"asked": query_id, "first_id": block_ids[near], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"asked": [], "first_id": [], "score": []})
 

@@ -22,6 +22,7 @@ from urllib.parse import quote
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,17 +162,19 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     each range merges the stretches it receives.
     """
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
         if not received:
             return
-        entries = pd.concat(received, ignore_index=True)
-        keys = list(zip(entries["url_key"], entries["captured_at"], entries["capture_id"].fillna(-(2**63)), range(len(entries))))
+        entries = pa.Table.from_batches(received)
+        ids = pc.fill_null(entries["capture_id"], -(2**63))  # kept whole: floats would round large ids
+        columns = [c.to_pylist() for c in (entries["url_key"], entries["captured_at"], ids)]
+        keys = list(zip(*columns, range(entries.num_rows)))
         starts = [0, *(i for i in range(1, len(keys)) if keys[i] < keys[i - 1]), len(keys)]
         merged = merge_sorted([keys[a:b] for a, b in zip(starts, starts[1:])])
-        yield entries.iloc[np.fromiter((k[3] for k in merged), dtype=np.int64, count=len(keys))]
+        yield from entries.take(np.fromiter((k[3] for k in merged), dtype=np.int64, count=len(keys))).to_batches()
 
-    return runs.repartitionByRange(*ORDER).mapInPandas(merge, ENTRY)
+    return runs.repartitionByRange(*ORDER).mapInArrow(merge, ENTRY)
 
 
 def merge_sorted(runs: list[list]) -> Iterator:

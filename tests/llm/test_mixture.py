@@ -46,3 +46,10 @@ def test_odd_rows(spark):
     n = Counter(r.copy for r in mixed.where("doc_id = 1").collect())
     assert all(v == 2 for v in n.values())
     assert mixture.mix(spark.createDataFrame([], schema), power=0.5, seed=1).count() == 0
+
+
+def test_rows_without_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "a", f"text {i}") for i in range(400)], "doc_id long, source string, text string")
+    rates = spark.createDataFrame([("a", 1.5)], "source string, rate double")
+    copies = [r.text for r in mixture.replicate(docs, rates, 7).collect()]
+    assert 480 < len(copies) < 720 and 250 < len(set(copies)) < 370

@@ -71,3 +71,12 @@ def test_few_or_no_rows(spark):
     assert found(permutation_index.search(frame, "vec_id % 20 = 0")) == {0: [(1, 11.0)]}
     assert found(permutation_index.search(frame.where("vec_id = 0"), "true")) == {}
     assert found(permutation_index.search(frame.limit(0), "true")) == {}
+
+
+def test_comparing_all_rows_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "BLOCK_ROWS", 700)
+    rng = np.random.default_rng(6)
+    vectors = {i: v for i, v in enumerate(rng.normal(size=(2000, 8)) * rng.lognormal(size=(2000, 1)))}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    got = found(permutation_index.search(frame, "vec_id % 100 = 0", reranked_share=1.0))
+    assert got == plain_search(vectors, lambda i: i % 100 == 0, 20)

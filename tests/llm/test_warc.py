@@ -64,3 +64,10 @@ def test_small_payloads_are_not_revisited_and_no_rows(spark, tmp_path):
     index = warc.write_archives(frame, str(tmp_path / "a"), least_bytes=5)
     assert {r.record_type for r in warc.read_archives(index, str(tmp_path / "a")).collect()} == {"response"}
     assert warc.read_archives(warc.write_archives(frame.limit(0), str(tmp_path / "b")), str(tmp_path / "b")).count() == 0
+
+
+def test_index_keeps_large_ids_beside_null_ones(spark, tmp_path):
+    rows = [(9007199254740993, "http://a.example/", "20240101000000", b"x"), (None, "http://a.example/", "20240101000000", b"y")]
+    captures = spark.createDataFrame(rows, "capture_id long, url string, captured_at string, payload binary")
+    index = warc.write_archives(captures, str(tmp_path / "large-ids"))
+    assert {r.capture_id for r in index.collect()} == {None, 9007199254740993}
