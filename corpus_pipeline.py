@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocklake.llm import bpe, mixture, personal_data, quality, simhash
+from blocklake.llm.columns import spare_name
 from blocklake.llm.queries import MIXTURE_POWER, MIXTURE_SEED
 from blocklake.session import new_workspace
 
@@ -24,14 +25,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, that with the smallest id.
 
-    Repeated rows of it go too, and so do documents without an id, which no
-    group can name.
+    Documents are told apart by id and text together. So a document without an
+    id stays if no other in its group has one, different texts under one id are
+    judged apart, and of repeated rows one stays.
     """
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"), shingle_words=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = spare_name(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicate_groups(keyed.select(key, "text"), 3, 3, id_column=key).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key].alias(key)
+    kept = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first)
+    return keyed.join(kept.select(key), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
