@@ -19,6 +19,7 @@ from blocklake import schemas
 from blocklake.functions import text
 from blocklake.functions.keys import elapsed_minutes, empty_to_null, hash_key
 from blocklake.operators import analytics, components, incremental, listings, overlap, parse, quality
+from blocklake.plans import rebuild
 from blocklake.plans import run as etl
 from blocklake.plans.history import History
 from blocklake.session import new_workspace
@@ -569,6 +570,60 @@ def migrate_legacy_lake(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lake_rows(ads, schemas.ADS).unionByName(_lake_rows(mal, schemas.MALWARE))
 
 
+def cutover_from_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The two facts after taking over from the previous system: its lakes as
+    the start, every run on top of them, and the warehouse over both."""
+    history = _history(spark, base_dir)
+    entries = rebuild.taken_over(history, _migrated(history.inputs)).checkpoint()
+    store = _store(spark, "cutover")
+    last = history.run_us(history.n_runs) if history.n_runs else 0
+    etl.publish_state(store, rebuild.lakes_of(entries) | rebuild.warehouse_of(entries), last, "cutover")
+    ads = store.state(schemas.ADS_FACT).withColumn("table_name", F.lit(schemas.ADS))
+    malware = store.state(schemas.MALWARE_FACT).withColumn("table_name", F.lit(schemas.MALWARE))
+    return ads.unionByName(malware, allowMissingColumns=True).select("table_name", "hash_key_ip", "hash_key_url", "etl_timestamp")
+
+
+def retract_feed(spark: SparkSession, base_dir: str, source_id: int | None = None) -> DataFrame:
+    """Withdraw a feed (default: the one with the smallest id) from all tables.
+
+    Lakes and warehouse become what they would be if no run had ever fetched it.
+    Returns the rows that go or fall back to an earlier stamp.
+    """
+    history = _history(spark, base_dir)
+    if source_id is None:
+        source_id = history.inputs.feed_sources.agg(F.min("source_id")).first()[0]
+    store = _store(spark, "retract")
+    store.create_tables()
+    if not history.n_runs:
+        empty = {spec: store.state(spec) for spec in schemas.DATA_TABLES}
+        return rebuild.changed_rows(empty, empty)
+    by_source = rebuild.lake_entries(history.records(), "source_id").checkpoint()
+    rest = by_source.where(~F.col("source_id").eqNullSafe(F.lit(source_id)))
+    states = []
+    for sightings, tag in ((by_source, "all-feeds"), (rest, "retracted")):
+        entries = rebuild.lake_entries(sightings)
+        tables = rebuild.lakes_of(entries) | rebuild.warehouse_of(entries)
+        batch = etl.publish_state(store, tables, history.run_us(history.n_runs), tag)
+        states.append({spec: store.batches(spec, [batch]).drop("batch") for spec in tables})
+    return rebuild.changed_rows(*states)
+
+
+def guarded_lake_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both lakes after all runs without the downloads whose size is out of
+    line; their records are set aside in the quarantine table."""
+    history = _history(spark, base_dir)
+    history.keep_records()
+    try:
+        records = rebuild.with_held_back(history)
+        tables = rebuild.lakes_of(rebuild.lake_entries(records.where("reason IS NULL")))
+        tables[schemas.QUARANTINE] = records.where("reason IS NOT NULL")
+        store = _store(spark, "guarded")
+        etl.publish_state(store, tables, history.run_us(history.n_runs) if history.n_runs else 0, "guarded")
+    finally:
+        history.release_records()
+    return _store_lakes(store)
+
+
 def legacy_lake_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys of the migrated legacy lake against the lake rebuilt from feeds."""
     inputs = FeedInputs(spark, base_dir)

@@ -83,17 +83,19 @@ class RunContext:
     def rows(self, spec: schemas.TableSpec, since_us: int | None = None, own: bool = True) -> DataFrame:
         """Rows of earlier committed runs (from ``since_us`` on) plus, with
         ``own``, this run's batch. A snapshot stands in for the batches it
-        covers; only its rows stamped at or after ``since_us`` are read."""
+        covers. A batch may hold earlier stamps than its run's (a snapshot, or
+        a state published as a whole); rows before ``since_us`` are left out."""
         snap = self._snapshot(spec)
-        prior = [
+        read = [
             b for us, b in self.prior.items() if (snap is None or us > snap[0]) and (since_us is None or us >= since_us)
         ]
-        keep = F.col("batch").isin(*(prior + ([self.batch] if own else []))) if prior or own else F.lit(False)
         if snap is not None and (since_us is None or snap[0] >= since_us):
-            from_snap = F.col("batch") == F.lit(snap[1])
-            if since_us is not None:
-                from_snap = from_snap & (F.unix_micros("etl_timestamp") >= F.lit(since_us))
-            keep = keep | from_snap
+            read.append(snap[1])
+        if own:
+            read.append(self.batch)
+        keep = F.col("batch").isin(*read) if read else F.lit(False)
+        if since_us is not None:
+            keep = keep & (F.unix_micros("etl_timestamp") >= F.lit(since_us))
         table = self.store.spark.read.schema(self.store.stored_schema(spec)).parquet(self.store.path(spec))
         return table.where(keep)
 
@@ -425,6 +427,20 @@ def _backfill(history: History, store: TableStore, upto: int, tag: str, specs) -
     store.commit_frame(commits.withColumn("run_us", F.unix_micros("run_ts")))
 
 
+def publish_state(store: TableStore, tables: dict[schemas.TableSpec, DataFrame], run_us: int, tag: str) -> str:
+    """Write whole tables as the state after run ``run_us`` and commit them
+    together once their fact keys are in the dimensions; returns the batch.
+
+    What the run had committed before is replaced, so rows can also disappear.
+    """
+    store.create_tables()
+    batch = batch_name(run_us, tag)
+    rows = {spec.qualified: store.write_batch(spec, table, batch) for spec, table in tables.items()}
+    _check_references(store, tables, tag)
+    store.commit(run_us, batch, rows, rows)
+    return batch
+
+
 def _check_references(store: TableStore, specs, tag: str) -> None:
     """Raise, before the tagged batches are committed, when a fact key written
     in them is in no dimension row, new or committed."""
