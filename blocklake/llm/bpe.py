@@ -28,6 +28,7 @@ from pyspark.sql.types import StringType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 200_000  # encoded parts of texts in each of the codec's two memories, give or take a batch
+LONGEST = 64  # characters; longer parts (texts without spaces, coded data) hardly repeat and are not remembered
 TEXTS_AT_ONCE = 50
 # Cuts before each space that something other than white space follows: the
 # split pattern joins such a space to what follows, so no word crosses a cut.
@@ -47,7 +48,8 @@ class Codec:
     """Encodes with one vocabulary and remembers parts of texts met lately.
 
     When ``known`` is full it becomes ``earlier``, whose parts return to
-    ``known`` when met again: frequent parts stay, those met once go.
+    ``known`` when met again: frequent parts stay, those met once go. Both hold
+    a limited number of parts of limited length, whatever the texts are like.
     """
 
     ranks: dict[bytes, int]
@@ -79,10 +81,15 @@ class Codec:
         self.known.update({part: earlier[part] for part in new if part in earlier})
         words = {part: split(part) for part in new if part not in earlier}
         # A word is a part of its own, so its ids serve both.
-        self.known.update(self.replay(set().union(*words.values()).difference(self.known)))
+        encoded = self.replay(set().union(*words.values()).difference(self.known))
+        self.known.update(encoded)
         known = self.known.__getitem__
         self.known.update({part: b"".join(map(known, found)) for part, found in words.items() if len(found) != 1})
-        return [np.frombuffer(b"".join(map(known, part)), dtype="<u4") for part in parts]
+        ids = [np.frombuffer(b"".join(map(known, part)), dtype="<u4") for part in parts]
+        for part in encoded.keys() | words.keys():
+            if len(part) > LONGEST:
+                del self.known[part]
+        return ids
 
     def replay(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of each distinct word, as little-endian 32-bit integers.

@@ -3,12 +3,12 @@
 A text runs as its lower-cased words, a space after each, and an end mark. Each
 byte is coded as eight binary decisions. A decision's chance mixes
 Krichevsky-Trofimov estimates of all context depths, from none to the last
-``DEPTH`` bytes of the running text, whatever words they belong to. How much
+``depth`` bytes of the running text, whatever words they belong to. How much
 each depth counts follows from how well it codes the training texts.
 
 The tree grows with the corpus instead of being cut to fit a machine: its
 contexts are dealt over tasks by their last two bytes. A byte after the same
-``DEPTH`` bytes has the same chance everywhere, so it is computed once.
+``depth`` bytes has the same chance everywhere, so it is computed once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from blocklake.session import new_workspace
 
-DEPTH = 5
+DEPTH = 5  # bytes of context unless asked otherwise; 2 to DEEPEST
+DEEPEST = 6  # a context, its next byte and the bits so far are packed in 64 bits
 END = b"\n"  # the end mark; words hold no white space
 FREQUENT_WORDS = 1 << 17
 FREQUENT_CODES = 1 << 20
@@ -50,36 +51,36 @@ def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch.slice(start, end - start)
 
 
-def codes_in_pieces(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def codes_in_pieces(texts: list[list[bytes]], depth: int = DEPTH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(codes, text numbers) of all bytes of the running ``texts``, some at a time.
 
-    A code is one integer, the DEPTH bytes before and the byte itself. Before a
+    A code is one integer, the ``depth`` bytes before and the byte itself. Before a
     text stand end marks.
     """
     piece, numbers, held = [], [], 0
     for number, found in enumerate(texts):
-        running = END * DEPTH + b" ".join(found)
-        for start in range(0, len(running) - DEPTH, PIECE):
-            piece.append(running[start : start + DEPTH + PIECE])
+        running = END * depth + b" ".join(found)
+        for start in range(0, len(running) - depth, PIECE):
+            piece.append(running[start : start + depth + PIECE])
             numbers.append(number)
             held += len(piece[-1])
             if held >= PIECE:
-                yield _codes(piece, numbers)
+                yield _codes(piece, numbers, depth)
                 piece, numbers, held = [], [], 0
     if piece:
-        yield _codes(piece, numbers)
+        yield _codes(piece, numbers, depth)
 
 
-def _codes(piece: list[bytes], numbers: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _codes(piece: list[bytes], numbers: list[int], depth: int) -> tuple[np.ndarray, np.ndarray]:
     row = np.frombuffer(b"".join(piece), dtype=np.uint8)
-    codes = np.zeros(len(row) - DEPTH, dtype=np.int64)
-    for k in range(DEPTH + 1):
+    codes = np.zeros(len(row) - depth, dtype=np.int64)
+    for k in range(depth + 1):
         codes <<= 8
         codes |= row[k : k + len(codes)]
-    sizes = np.array([len(p) for p in piece]) - DEPTH
+    sizes = np.array([len(p) for p in piece]) - depth
     own = np.ones(len(codes), dtype=bool)  # false where a code spans two parts
-    gaps = np.cumsum(sizes + DEPTH)[:-1] - DEPTH
-    own[(gaps[:, None] + np.arange(DEPTH)).ravel()] = False
+    gaps = np.cumsum(sizes + depth)[:-1] - depth
+    own[(gaps[:, None] + np.arange(depth)).ravel()] = False
     return codes[own], np.repeat(numbers, sizes)
 
 
@@ -92,7 +93,7 @@ def summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return every, np.bincount(where, np.concatenate(counts), len(every)).astype(np.int64)
 
 
-def count_parts(texts: DataFrame) -> DataFrame:
+def count_parts(texts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(word, code, n, met) from (held_out, text): each row counts a word or a
     code within a task, ``n`` in training texts and ``met`` in all."""
 
@@ -117,7 +118,7 @@ def count_parts(texts: DataFrame) -> DataFrame:
                         yield rows(held_out, list(tokens[held_out].values()), word=list(tokens[held_out]))
                         tokens[held_out].clear()
                 values, counts = codes[held_out]
-                for piece, _ in codes_in_pieces(part):
+                for piece, _ in codes_in_pieces(part, depth):
                     for kept, new in zip((values, counts), np.unique(piece, return_counts=True)):
                         kept.append(new)
                     if sum(map(len, values)) >= 8 * HELD_COUNTS:
@@ -250,7 +251,7 @@ def log10_of_bytes(codes: np.ndarray, chance: np.ndarray) -> np.ndarray:
 # ------------------------------------------------------------------ the model
 
 
-def byte_scores(codes: DataFrame) -> DataFrame:
+def byte_scores(codes: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(code, met, log10p) from training counts (code, n, met); n may be 0.
 
     Contexts of two and more bytes are weighted where they are grouped. The
@@ -260,7 +261,7 @@ def byte_scores(codes: DataFrame) -> DataFrame:
     group = F.shiftright("code", 8).bitwiseAND(F.lit(0xFFFF)).alias("last_two")
 
     def summarise(rows: pd.DataFrame) -> pd.DataFrame:
-        tree = Subtree(rows["code"].to_numpy(), rows["n"].to_numpy(), top=2)
+        tree = Subtree(rows["code"].to_numpy(), rows["n"].to_numpy(), top=2, bottom=depth)
         keys, _, _, _, weighted = tree.levels[2]
         short = (rows["code"] & 0xFFFFFF).to_numpy()
         distinct, where = np.unique(short, return_inverse=True)
@@ -276,14 +277,16 @@ def byte_scores(codes: DataFrame) -> DataFrame:
 
     def score(rows: pd.DataFrame) -> pd.DataFrame:
         found = rows["code"].to_numpy()
-        tree = Subtree(found, rows["n"].to_numpy(), top=2)
-        chance = shared.value.log_odds_of_bytes(found, tree.log_odds_of_bytes(found), bottom=1)
+        tree = Subtree(found, rows["n"].to_numpy(), top=2, bottom=depth)
+        chance = shared.value.log_odds_of_bytes(found, tree.log_odds_of_bytes(found, bottom=depth), bottom=1)
         return pd.DataFrame({"code": found, "met": rows["met"], "log10p": log10_of_bytes(found, chance)})
 
     return codes.groupBy(group).applyInPandas(score, "code long, met long, log10p double")
 
 
-def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text", depth: int = DEPTH
+) -> DataFrame:
     """Score every text by a model of those where the SQL condition ``held_out`` is not true.
 
     Returns id, held_out, n_tokens (words and the end), n_known (seen in
@@ -293,7 +296,11 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
 
     Words are counted, and bytes with their contexts scored, once each. The most
     frequent are then looked up where the texts are read, all others are joined.
+    With more bytes of context (``depth``, 2 to 6) held-out texts score better and
+    the contexts take more space: about 2.6 times as much for 6 as for 5.
     """
+    if not 2 <= depth <= DEEPEST:
+        raise ValueError(f"depth must be 2 to {DEEPEST}, not {depth}")
     spark = docs.sparkSession
     folder = new_workspace(spark, "context-tree")
 
@@ -303,10 +310,10 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
 
     out = F.coalesce(F.expr(held_out), F.lit(False))
     texts = docs.select(F.col(id_column).alias("id"), out.alias("held_out"), F.col(text_column).alias("text"))
-    parts = stored(count_parts(texts), "parts")
+    parts = stored(count_parts(texts, depth), "parts")
     counted = lambda key: parts.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("n").alias("n"), F.sum("met").alias("met"))
     known = stored(counted("word"), "words")
-    scored = stored(byte_scores(stored(counted("code"), "codes")), "scores")
+    scored = stored(byte_scores(stored(counted("code"), "codes"), depth), "scores")
 
     totals = known.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
     words_held = most_frequent(known, FREQUENT_WORDS).select("word", "n").toArrow()
@@ -336,7 +343,7 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
                 log_counts.append(sum(seen))
                 rare_words.append([w for w, x in zip(one, logs) if x is None] if None in logs else [])
             log10p, size, n_rare, rare_codes = np.zeros(len(found)), np.zeros(len(found)), np.zeros(len(found)), [np.zeros(0, dtype=np.int64)]
-            for piece, numbers in codes_in_pieces(found):
+            for piece, numbers in codes_in_pieces(found, depth):
                 values, held = table.find(piece)
                 log10p += np.bincount(numbers, values, len(found))
                 size += np.bincount(numbers, minlength=len(found))

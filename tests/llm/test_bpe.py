@@ -51,6 +51,17 @@ def test_memory_of_words_starts_afresh(ranks, library, monkeypatch):
         assert codec.encode([t])[0].tolist() == library.encode_ordinary(t)
 
 
+def test_memory_is_bounded_for_texts_without_spaces(ranks, library):
+    """Made-up texts of one part each, as in Chinese or minified code."""
+    rnd = random.Random(3)
+    texts = ["".join(rnd.choice("中文字符，。a(){};=0x") for _ in range(2000)) for _ in range(60)]
+    codec = bpe.Codec(ranks)
+    for at in range(0, len(texts), 20):
+        part = texts[at : at + 20]
+        assert [ids.tolist() for ids in codec.encode(part * 2)] == [library.encode_ordinary(t) for t in part * 2]
+    assert max(map(len, codec.known)) <= bpe.LONGEST
+
+
 def test_round_trip_through_spark(spark, ranks, library):
     texts = [None, *made_up_texts(300)]
     rows = [(i, t, "other") for i, t in enumerate(texts)] + [(5, texts[5], None)]

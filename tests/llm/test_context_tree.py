@@ -22,7 +22,8 @@ def plain_tokens(text: str | None) -> list[str]:
 class PlainTree:
     """Context-tree weighting as defined: one node at a time."""
 
-    def __init__(self, texts: list[list[str]]):
+    def __init__(self, texts: list[list[str]], depth: int):
+        self.depth = depth
         self.nodes: dict[tuple, list[float]] = {}
         for tokens in texts:
             for path, bit in self.decisions(tokens):
@@ -35,19 +36,19 @@ class PlainTree:
 
     def decisions(self, tokens: list[str]):
         raw = " ".join(tokens).encode()
-        padded = b"\n" * context_tree.DEPTH + raw
+        padded = b"\n" * self.depth + raw
         for i, byte in enumerate(raw):
-            context = padded[i : i + context_tree.DEPTH]
+            context = padded[i : i + self.depth]
             for k in range(8):
                 bits = (byte | 256) >> (8 - k)
-                yield [(context[context_tree.DEPTH - d :], bits) for d in range(context_tree.DEPTH + 1)], (byte >> (7 - k)) & 1
+                yield [(context[self.depth - d :], bits) for d in range(self.depth + 1)], (byte >> (7 - k)) & 1
 
     def own(self, node) -> float:
         a, b = self.nodes.get(node, (0, 0))
         return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
 
     def weighted(self, node) -> float:
-        if len(node[0]) == context_tree.DEPTH:
+        if len(node[0]) == self.depth:
             return self.own(node)
         below = sum(self.weighted(c) for c in self.children.get(node, ()))
         return math.log(0.5 * math.exp(self.own(node)) + 0.5 * math.exp(below))
@@ -65,8 +66,8 @@ class PlainTree:
         return total
 
 
-@pytest.mark.parametrize("frequent, piece", [(3, 7), (40, 1 << 21), (1 << 17, 1 << 21)])
-def test_scores_match_the_definition(spark, monkeypatch, frequent, piece):
+@pytest.mark.parametrize("frequent, piece, depth", [(3, 7, 6), (40, 1 << 21, 2), (1 << 17, 1 << 21, 5)])
+def test_scores_match_the_definition(spark, monkeypatch, frequent, piece, depth):
     monkeypatch.setattr(context_tree, "FREQUENT_WORDS", frequent)
     monkeypatch.setattr(context_tree, "FREQUENT_CODES", frequent)
     monkeypatch.setattr(context_tree, "PIECE", piece)
@@ -77,9 +78,9 @@ def test_scores_match_the_definition(spark, monkeypatch, frequent, piece):
     rows = [(i, t, "x") for i, t in enumerate(texts)] + [(None, "a b", "x"), (3, "a", "x")]
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 7 == 2 or i == len(texts) - 1
     docs = spark.createDataFrame(rows, "doc_id long, text string, word string")
-    got = context_tree.score_texts(docs, f"crc32(cast(doc_id as string)) % 7 = 2 or doc_id = {len(texts) - 1}").collect()
+    got = context_tree.score_texts(docs, f"crc32(cast(doc_id as string)) % 7 = 2 or doc_id = {len(texts) - 1}", depth=depth).collect()
     counts = Counter(w for i, t, _ in rows if not held(i) for w in plain_tokens(t))
-    tree, n, v = PlainTree([plain_tokens(t) for i, t, _ in rows if not held(i)]), sum(counts.values()), len(counts)
+    tree, n, v = PlainTree([plain_tokens(t) for i, t, _ in rows if not held(i)], depth), sum(counts.values()), len(counts)
     assert len(got) == len(rows)
     for r in got:
         tokens = plain_tokens(next(t for i, t, _ in rows if i == r.doc_id))
