@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from blocklake import schemas
 from blocklake.functions import text
 from blocklake.functions.keys import elapsed_minutes, empty_to_null, hash_key
-from blocklake.operators import analytics, components, incremental, listings, overlap, parse, quality
+from blocklake.operators import analytics, components, incremental, listings, overlap, parse, quality, remarks, selection
 from blocklake.plans import rebuild
 from blocklake.plans import run as etl
 from blocklake.plans.history import History
@@ -481,6 +481,25 @@ def run_from_urls(spark: SparkSession, base_dir: str, feeds: DataFrame) -> DataF
     return out
 
 
+def compact_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fold the batches of all runs into one snapshot per lake and warehouse
+    table; returns the batches and rows that readers merge before and after."""
+    store = _store(spark, "compact")
+    etl.backfill(_history(spark, base_dir), store, specs=schemas.DATA_TABLES)
+
+    def read(spec: schemas.TableSpec, when: str) -> DataFrame:
+        counts = store.rows(spec).agg(F.count_distinct("batch").alias(f"batches_{when}"), F.count(F.lit(1)).alias(f"rows_{when}"))
+        return counts.withColumn("table_name", F.lit(spec.qualified))
+
+    out = None
+    for spec in schemas.DATA_TABLES:
+        before = read(spec, "before")
+        store.compact(spec)
+        part = before.join(read(spec, "after"), "table_name")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def replay_all_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ads fact after applying every run in order, one incremental run at a time."""
     history = _history(spark, base_dir)
@@ -837,6 +856,40 @@ def enforced_blocklist(spark: SparkSession, base_dir: str) -> DataFrame:
     return listings.enforced_hosts(parse.valid_records(inputs, fetches=current, keep=("format", "line")))
 
 
+def choose_feeds(spark: SparkSession, base_dir: str, most: int = 20) -> DataFrame:
+    """The few feeds that together cover the most hosts, best first."""
+    history = _history(spark, base_dir)
+    picks = selection.choose_feeds(history.records(), most)
+    urls = history.inputs.feed_sources.select("source_id", "url")
+    return picks.join(urls, "source_id", "left").select("pick", "source_id", "url", "new_hosts", "covered")
+
+
+def load_host_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The notes table: what hosts feeds ever remarked about their hosts."""
+    history = _history(spark, base_dir)
+    store = _store(spark, "host-notes")
+    notes = remarks.host_notes(landing.raw_landed_lines(history.inputs))
+    etl.publish_state(store, {schemas.HOST_NOTES: notes}, history.run_us(history.n_runs) if history.n_runs else 0, "notes")
+    return store.state(schemas.HOST_NOTES)
+
+
+def reparse_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hosts that the lakes miss ('missing') or hold though no line blocks them
+    ('wrong'), when all landed lines are read by their format's own rules."""
+    history = _history(spark, base_dir)
+    # Here letter case and a query string don't hide what a feed's url says.
+    file_name = F.lower(F.substring_index("url", "?", 1))
+    formats = history.inputs.feed_sources.select("source_id", text.feed_format(F.col("declared_format"), file_name).alias("format"))
+    fetches = landing.parsed_fetches(history.inputs).drop("format").join(formats, "source_id", "left")
+    blocked = remarks.blocked_hosts(landing.raw_landed_lines(history.inputs, fetches)).withColumn("in_lake", F.lit(False))
+    lakes = history.records().select("table_name", "url", F.lit(True).alias("in_lake"))
+    found = blocked.unionByName(lakes).groupBy("table_name", "url").agg(
+        F.bool_or("in_lake").alias("held"), F.bool_or(~F.col("in_lake")).alias("blocked")
+    )
+    change = F.when(F.col("blocked"), F.lit("missing")).otherwise(F.lit("wrong"))
+    return found.where(F.col("held") != F.col("blocked")).select("table_name", "url", change.alias("change"))
+
+
 def host_feed_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of feeds listing each blocked host, per lake."""
     return analytics.host_feed_coverage(_history(spark, base_dir).records())

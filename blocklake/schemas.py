@@ -187,6 +187,12 @@ QUARANTINE = TableSpec(
     ),
     ("fetch_id", "line_no"),
 )
+HOST_NOTES = TableSpec(
+    "datalake",
+    "host_notes",
+    _struct(("table_name", _S), ("host", _S), ("note", _S), ("etl_timestamp", _TS), ("sources", _L)),
+    ("table_name", "host", "note"),
+)
 IP_MAPPING = TableSpec(
     "dwh", "hash_key_ip_mapping", _struct(("hash_key", _S), ("ip", _S), ("etl_timestamp", _TS)), ("hash_key",)
 )
