@@ -24,9 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocklake.operators.numbering import numbered
+from blocklake.session import broadcast_if_small
+
 # The partition function below is the only Python that runs inside tasks.
 # Shipping this module by value lets executors run it without the package
 # installed; numpy and pandas are all it needs there.
@@ -37,9 +40,10 @@ PAIR_SCHEMA = "a long, b long, shared long"
 
 
 def feed_index(pairs: DataFrame, member: str = "source_id") -> DataFrame:
-    """Dense 0-based index of each distinct member (feeds are few: one row each)."""
-    members = pairs.select(member).distinct()
-    return members.select(member, (F.dense_rank().over(Window.orderBy(member)) - F.lit(1)).cast("int").alias("idx"))
+    """Dense 0-based index ``idx`` of each distinct member, marked for broadcast
+    if there are few enough."""
+    index = numbered(pairs, member, "place").select(member, (F.col("place") - F.lit(1)).alias("idx"))
+    return broadcast_if_small(index)
 
 
 def _pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,15 +103,16 @@ def exact_overlap(host_sets: DataFrame) -> DataFrame:
     ``host_sets`` holds distinct (source_id, url). Returns one row per pair of
     feeds sharing at least one url: source_a < source_b, shared, jaccard.
     """
+    host_sets = host_sets.checkpoint()  # read three times below
     index = feed_index(host_sets)
     sizes = host_sets.groupBy("source_id").agg(F.count(F.lit(1)).alias("size"))
-    memberships = host_sets.join(F.broadcast(index), "source_id").select(F.col("url").alias("item"), "idx")
+    memberships = host_sets.join(index, "source_id").select(F.col("url").alias("item"), "idx")
     pairs = cooccurrence(memberships)
     ia = index.select(F.col("idx").alias("a"), F.col("source_id").alias("source_a"))
     ib = index.select(F.col("idx").alias("b"), F.col("source_id").alias("source_b"))
     sa = sizes.select(F.col("source_id").alias("source_a"), F.col("size").alias("size_a"))
     sb = sizes.select(F.col("source_id").alias("source_b"), F.col("size").alias("size_b"))
-    out = pairs.join(F.broadcast(ia), "a").join(F.broadcast(ib), "b").join(sa, "source_a").join(sb, "source_b")
+    out = pairs.join(ia, "a").join(ib, "b").join(sa, "source_a").join(sb, "source_b")
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     return out.select("source_a", "source_b", "shared", (F.col("shared") / union).alias("jaccard"))
 
@@ -138,9 +143,9 @@ def minhash_similarity(host_sets: DataFrame, min_estimate: float = 0.0, bins: in
     Returns source_a < source_b, est_jaccard for pairs with any match and an
     estimate of at least ``min_estimate``.
     """
-    sig = minhash_signatures(host_sets, bins)
+    sig = minhash_signatures(host_sets, bins).checkpoint()
     index = feed_index(sig)
-    sig = sig.join(F.broadcast(index), "source_id")
+    sig = sig.join(index, "source_id")
     matches = cooccurrence(sig.select(F.struct("bin", "minval").alias("item"), "idx")).withColumnRenamed(
         "shared", "matches"
     )
@@ -160,5 +165,5 @@ def minhash_similarity(host_sets: DataFrame, min_estimate: float = 0.0, bins: in
     )
     ia = index.select(F.col("idx").alias("a"), F.col("source_id").alias("source_a"))
     ib = index.select(F.col("idx").alias("b"), F.col("source_id").alias("source_b"))
-    out = est.where(F.col("est_jaccard") >= F.lit(min_estimate)).join(F.broadcast(ia), "a").join(F.broadcast(ib), "b")
+    out = est.where(F.col("est_jaccard") >= F.lit(min_estimate)).join(ia, "a").join(ib, "b")
     return out.select("source_a", "source_b", "est_jaccard")

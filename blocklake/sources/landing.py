@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocklake.functions.text import feed_format
+from blocklake.operators.numbering import numbered
 from blocklake.session import broadcast_if_small
 from blocklake.sources import fetch
 from blocklake.sources.inputs import FeedInputs
@@ -30,20 +31,8 @@ def run_attempts(etl_runs: DataFrame) -> DataFrame:
 
 
 def numbered_runs(etl_runs: DataFrame) -> DataFrame:
-    """One row per run: ``run_ts`` and its 1-based position ``run_no``.
-
-    Stamps are sorted in ranges; a run's number is its place in its range plus
-    the sizes of the ranges before it. Only those sizes meet in one task.
-    """
-    stamps = etl_runs.select("run_ts").where("run_ts IS NOT NULL").distinct()
-    in_order = stamps.repartitionByRange("run_ts").sortWithinPartitions("run_ts")
-    place = F.monotonically_increasing_id()  # the range in the upper bits, the place in the lower 33
-    placed = in_order.select("run_ts", place.alias("place")).withColumn("part", F.shiftright("place", 33)).checkpoint()
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    number = F.col("offset") + F.col("place").bitwiseAND((1 << 33) - 1) + 1
-    return placed.join(offsets, "part").select("run_ts", number.cast("int").alias("run_no"))
+    """One row per run: ``run_ts`` and its 1-based position ``run_no``."""
+    return numbered(etl_runs, "run_ts", "run_no")
 
 
 def feed_catalog(feed_sources: DataFrame) -> DataFrame:
