@@ -34,26 +34,63 @@ SLICE = 2048  # sets of one block that a task compares with another such slice a
 SPARE_BLOCKS = 0.4  # blocks beyond k + 1, as a share of them, so that blocks with few shingles can be left out
 REMEMBERED_SETS = 1 << 20  # sets whose blocks a task will not send twice
 FIRST_PARTNERS = 4
+BASE = 0x9E3779B97F4A7C15  # any large odd number
+
+
+def _scramble(values: np.ndarray) -> np.ndarray:
+    """Spread every bit of 64-bit values over all others; different values stay different."""
+    for shift, factor in ((33, 0xFF51AFD7ED558CCD), (33, 0xC4CEB9FE1A85EC53)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(33))
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+UP, DOWN = _powers(BASE, 1 << 16), _powers(pow(BASE, -1, 1 << 64), 1 << 16)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word of a UTF-8 text, in order.
+
+    A-Z count as lower case and words are split at ASCII white space. A word's
+    letters are the coefficients of a polynomial in BASE, so all words of a text
+    are hashed at once: powers of BASE run over the whole text, and each word's
+    sum is divided by the power at its start.
+    """
+    letters = np.frombuffer(text.lower(), np.uint8)
+    space = (letters - np.uint8(9) < 5) | (letters == 32)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    if len(letters) and not space[0]:
+        edges = np.concatenate([[0], edges])
+    starts, ends = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    if len(ends) < len(starts):
+        ends = np.append(ends, len(letters))
+    count = len(letters)
+    up, down = (UP, DOWN) if count <= len(UP) else (_powers(BASE, count), _powers(int(DOWN[0]), count))
+    # White space after a word counts as zeros; the word's length tells them from zero letters.
+    sums = np.add.reduceat(up[:count] * (letters * ~space), starts)
+    return _scramble(sums * down[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a UTF-8 text.
 
-    A-Z count as lower case and words are split at ASCII white space. A text
-    with fewer words than a shingle is one shingle; one without words has none.
+    A text with fewer words than a shingle is one shingle; one without words has none.
     """
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    line = b" ".join(words)
-    if len(words) <= shingle_words:
-        return np.array([xxhash.xxh64_intdigest(line)], np.uint64)
-    ends = np.cumsum([len(w) + 1 for w in words])
-    starts = [0, *ends[:-shingle_words].tolist()]
-    digest = xxhash.xxh64_intdigest
-    return np.unique(
-        np.array([digest(line[a:b]) for a, b in zip(starts, (ends[shingle_words - 1 :] - 1).tolist())], np.uint64)
-    )
+    words = word_hashes(text)
+    if not len(words):
+        return words
+    width = min(shingle_words, len(words))
+    count = len(words) - width + 1
+    shingles = words[:count]
+    for place in range(1, width):
+        shingles = _scramble(shingles * np.uint64(BASE) + words[place : place + count])
+    shingles = np.sort(shingles)
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def set_id(shingles: np.ndarray) -> int:

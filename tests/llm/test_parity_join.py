@@ -51,6 +51,17 @@ def made_up_texts(seed: int) -> list[str | None]:
     return texts
 
 
+def test_equal_words_have_equal_hashes():
+    long = "x" * 70_000  # longer than the table of powers
+    words = ["a", "a\0", "\0a", "\0", "\0\0", "ab", "ba", "é", "\u00a0", "A", long, long + "x", "a", "ba"]
+    for start, gap, end in [("", " ", ""), (" ", "\t\n", "\r"), ("\x0b", "  ", "")]:
+        hashes = parity_join.word_hashes((start + gap.join(words) + end).encode()).tolist()
+        assert len(hashes) == len(words)
+        assert {(a == b) for a, b in zip(hashes, parity_join.word_hashes(" ".join(words).encode()).tolist())} == {True}
+        for i, a in enumerate(words):
+            assert [h == hashes[i] for h in hashes] == [w.lower() == a.lower() for w in words]
+
+
 def test_groups_match_all_pairs(spark):
     seed = 2
     rows = [(i * 3 + 1, t) for i, t in enumerate(made_up_texts(seed))]
