@@ -16,7 +16,7 @@ A run (``apply_run``):
    commits the run. A run that fails or is stopped before its commit leaves
    nothing visible; redoing it with the same stamp replaces its batches.
 
-Nothing is collected except watermarks, counts and the run list. Lineage is
+Nothing is collected except one watermark and size per table, and counts. Lineage is
 cut by the written batches: every run reads Parquet, not the previous plan.
 """
 
@@ -37,6 +37,7 @@ from blocklake.functions.keys import empty_to_null, hash_key
 from blocklake.operators import parse, quality
 from blocklake.operators import warehouse as wh
 from blocklake.plans.history import LAKE_KEY_COLUMNS, History
+from blocklake.session import BROADCAST_MAX_ROWS
 from blocklake.sources.store import TableStore, batch_column, batch_name, latest_per_key
 
 
@@ -68,48 +69,34 @@ class RunContext:
         self.store = store
         self.run_us = run_us
         self.batch = batch
-        self.log = store.commit_log(before_us=run_us)
-        self.prior = {us: c.batch for us, c in self.log.items()}
-        last = list(self.log.values())[-1] if self.log else None
-        self.sizes_before = dict(last.sizes) if last else {}
-
-        self._snapshots: dict[str, tuple[int, str] | None] = {}
-
-    def _snapshot(self, spec: schemas.TableSpec) -> tuple[int, str] | None:
-        if spec.qualified not in self._snapshots:
-            self._snapshots[spec.qualified] = self.store.snapshot(spec, before_us=self.run_us)
-        return self._snapshots[spec.qualified]
+        self.last_written, self.sizes_before = store.progress(before_us=run_us)
 
     def rows(self, spec: schemas.TableSpec, since_us: int | None = None, own: bool = True) -> DataFrame:
-        """Rows of earlier committed runs (from ``since_us`` on) plus, with
-        ``own``, this run's batch. A snapshot stands in for the batches it
-        covers. A batch may hold earlier stamps than its run's (a snapshot, or
-        a state published as a whole); rows before ``since_us`` are left out."""
-        snap = self._snapshot(spec)
-        read = [
-            b for us, b in self.prior.items() if (snap is None or us > snap[0]) and (since_us is None or us >= since_us)
-        ]
-        if snap is not None and (since_us is None or snap[0] >= since_us):
-            read.append(snap[1])
-        if own:
-            read.append(self.batch)
-        keep = F.col("batch").isin(*read) if read else F.lit(False)
-        if since_us is not None:
-            keep = keep & (F.unix_micros("etl_timestamp") >= F.lit(since_us))
-        table = self.store.spark.read.schema(self.store.stored_schema(spec)).parquet(self.store.path(spec))
-        return table.where(keep)
+        """Rows of earlier committed runs (stamped from ``since_us`` on) plus,
+        with ``own``, this run's batch."""
+        return self.store.rows(spec, before_us=self.run_us, since_us=since_us, own=self.batch if own else None)
+
+    def own_rows(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.store.batches(spec, [self.batch])
 
     def state(self, spec: schemas.TableSpec, since_us: int | None = None) -> DataFrame:
         return latest_per_key(self.rows(spec, since_us), spec)
 
-    def prior_state(self, spec: schemas.TableSpec) -> DataFrame:
-        return latest_per_key(self.rows(spec, own=False), spec)
+    def seen_before(self, spec: schemas.TableSpec, written: int) -> DataFrame:
+        """Those keys of this run's batch, of ``written`` rows, that earlier runs stored too.
+
+        The history is filtered where it is read: unless the run itself is too
+        large to broadcast, none of the history's other keys is shuffled.
+        """
+        own, prior = self.own_rows(spec).select(*spec.key), self.rows(spec, own=False).select(*spec.key)
+        if written <= BROADCAST_MAX_ROWS:
+            own = F.broadcast(own)
+        return prior.join(own, [prior[k].eqNullSafe(own[k]) for k in spec.key], "left_semi").distinct()
 
     def watermark_us(self, spec: schemas.TableSpec) -> int | None:
         """The table's latest stamp before the run: the last committed run that
         wrote rows to it (read from the commit log, no scan)."""
-        written = [us for us, c in self.log.items() if c.rows.get(spec.qualified, 0) > 0]
-        return max(written) if written else None
+        return self.last_written.get(spec.qualified)
 
 
 def apply_run(
@@ -183,7 +170,7 @@ def _load_lakes(spark, ctx: RunContext, records, fetches, run_ts, rows: dict, re
 
         # Keys new to the table count at the lowest manifest position of the
         # run that holds them.
-        prior_keys = ctx.prior_state(spec).select(*keys)
+        prior_keys = ctx.seen_before(spec, rows[spec.qualified])
         first_pos = table_records.groupBy(*keys).agg(F.min(F.struct(F.col("ordinal"), F.col("source_id"))).alias("pos"))
         new_keys = first_pos.join(prior_keys, [first_pos[k].eqNullSafe(prior_keys[k]) for k in keys], "left_anti")
         new_per_feed = new_keys.groupBy(
@@ -259,13 +246,15 @@ def _refresh_warehouse(spark, ctx: RunContext, run_ts, order: Sequence[str], row
         rows[spec.qualified] = ctx.store.write_batch(spec, delta.withColumn("etl_timestamp", run_ts), ctx.batch)
         report.stamped[spec.qualified] = rows[spec.qualified]
         timings[spec.name] = time.monotonic() - start
-    # Sizes after the refresh, all four tables in one job.
+    # Sizes after the refresh, all four tables in one job: keys seen before add nothing.
     start = time.monotonic()
     counts = None
     for spec in specs:
-        part = ctx.state(spec).agg(F.count(F.lit(1)).alias("n")).select(F.lit(spec.name).alias("table_name"), "n")
+        part = ctx.seen_before(spec, rows[spec.qualified]).agg(F.count(F.lit(1)).alias("n"))
+        part = part.select(F.lit(spec.name).alias("table_name"), "n")
         counts = part if counts is None else counts.unionByName(part)
-    sizes = {r.table_name: int(r.n) for r in counts.collect()} if counts is not None else {}
+    seen = {r.table_name: int(r.n) for r in counts.collect()} if counts is not None else {}
+    sizes = {s.name: ctx.sizes_before.get(s.qualified, 0) + rows[s.qualified] - seen[s.name] for s in specs}
     share = (time.monotonic() - start) / max(len(specs), 1)
     now = dt.datetime.now(dt.timezone.utc)
     stat_rows = []
@@ -290,22 +279,23 @@ def _refresh_warehouse(spark, ctx: RunContext, run_ts, order: Sequence[str], row
     )
 
 
-def key_violations(ctx: RunContext, warehouse: bool) -> DataFrame:
-    """Primary-key violations of the run's batches and foreign-key orphans of
-    the resulting warehouse, as one DataFrame (empty when the run may be published)."""
+def key_violations(ctx: RunContext, warehouse: bool, earlier: bool = True) -> DataFrame:
+    """Primary-key violations of the run's batches and fact keys they hold that
+    are in no dimension row, as one DataFrame (empty when the run may be published).
+
+    Dimension keys are never removed, so fact rows that passed before still pass
+    and only the run's own are checked. Without ``earlier``, dimension rows of
+    earlier runs don't count.
+    """
     specs = schemas.DATA_TABLES if warehouse else schemas.LAKE_TABLES
     parts = []
     for spec in specs:
-        own = ctx.store.batches(spec, [ctx.batch])
-        pk = quality.check_primary_key(own, spec.qualified, spec.key)
+        pk = quality.check_primary_key(ctx.own_rows(spec), spec.qualified, spec.key)
         parts.append(pk.select(F.col("table_name").alias("problem"), F.col("key_text").alias("detail")))
     if warehouse:
-        # Dimension keys are never removed, so fact rows that passed before
-        # still pass: only the rows this run writes need checking, against
-        # every key the dimension holds after the run.
         for fact, column, dim in schemas.FOREIGN_KEYS:
-            own = ctx.store.batches(fact, [ctx.batch])
-            missing = quality.missing_foreign_keys(own, column, ctx.rows(dim))
+            known = ctx.rows(dim) if earlier else ctx.own_rows(dim)
+            missing = quality.missing_foreign_keys(ctx.own_rows(fact), column, known)
             parts.append(
                 missing.select(F.lit(f"{fact.qualified}.{column}").alias("problem"), F.col(column).alias("detail"))
             )
@@ -316,7 +306,13 @@ def key_violations(ctx: RunContext, warehouse: bool) -> DataFrame:
 
 
 def _check_keys(ctx: RunContext, warehouse: bool) -> None:
-    """Raise before anything is committed when a key is broken (one job)."""
+    """Raise before anything is committed when a key is broken.
+
+    A refresh writes the dimension rows of its facts with them, so the keys of
+    earlier runs are read only if that is not enough.
+    """
+    if key_violations(ctx, warehouse, earlier=False).isEmpty():
+        return
     bad = key_violations(ctx, warehouse).limit(5).collect()
     if bad:
         raise KeyCheckError("key violations: " + ", ".join(f"{r.problem} {r.detail}" for r in bad))

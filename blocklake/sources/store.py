@@ -18,7 +18,7 @@ stamp per key" is exactly the upsert (matching rows replaced, new keys added,
 others kept). Warehouse batches hold the refreshed keys of that run.
 Reading the state as of run R only reads batches of runs <= R, and a warehouse
 delta (rows stamped at or after a watermark) only reads the batches of the
-runs after it, selected by partition pruning.
+runs after it, selected by dynamic partition pruning.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,30 +67,18 @@ def batch_column(run_ts: Column, tag: str) -> Column:
     return F.concat(F.lpad(F.unix_micros(run_ts).cast("string"), 20, "0"), F.lit(f"-{tag}"))
 
 
-@dataclass
-class Commit:
-    """One committed run: its batch, rows written per table and table sizes after it."""
-
-    run_us: int
-    batch: str
-    committed_at: dt.datetime | None
-    rows: dict[str, int]
-    sizes: dict[str, int]
-
-
 class TableStore:
     """The lake, warehouse, statistics and quarantine tables below ``root``.
 
-    The commit and snapshot logs are read once and kept until this object
-    commits or compacts; a store used by one writer at a time stays exact.
+    Which batches count is decided by a join with the commit log, so neither
+    the driver nor a plan holds a list that grows with the runs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._created = False
-        self._commit_rows: list | None = None
-        self._snapshot_rows: list | None = None
+        self._snapshots: dict[tuple, dict[str, tuple[int, str]]] = {}
 
     # ------------------------------------------------------------- layout
 
@@ -129,28 +116,20 @@ class TableStore:
 
     # ------------------------------------------------------------- commits
 
-    def commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-
-    def commit_log(self, upto_us: int | None = None, before_us: int | None = None) -> dict[int, Commit]:
-        """run_us -> the latest commit of that run. The commit log holds one
-        small row per committed run and is read to the driver as metadata."""
-        if self._commit_rows is None:
-            self._commit_rows = self.commits().collect()
-        latest: dict[int, Commit] = {}
-        for r in self._commit_rows:
-            if upto_us is not None and r.run_us > upto_us:
-                continue
-            if before_us is not None and r.run_us >= before_us:
-                continue
-            prev = latest.get(r.run_us)
-            if prev is None or (r.committed_at, r.batch) > (prev.committed_at, prev.batch):
-                latest[r.run_us] = Commit(r.run_us, r.batch, r.committed_at, dict(r.rows or {}), dict(r.sizes or {}))
-        return dict(sorted(latest.items()))
-
-    def committed_batches(self, upto_us: int | None = None, before_us: int | None = None) -> dict[int, str]:
-        """run_us -> the latest committed batch of that run."""
-        return {us: c.batch for us, c in self.commit_log(upto_us, before_us).items()}
+    def commits(self, upto_us: int | None = None, before_us: int | None = None) -> DataFrame:
+        """(run_us, batch, rows, sizes): the latest commit of every run <= upto_us (or < before_us)."""
+        log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        latest = F.max_by(F.struct("batch", "rows", "sizes"), F.struct("committed_at", "batch"))
+        return _in_range(log, "run_us", upto_us, before_us).groupBy("run_us").agg(latest.alias("last")).select("run_us", "last.*")
+
+    def progress(self, before_us: int) -> tuple[dict[str, int], dict[str, int]]:
+        """What the runs before ``before_us`` left: per table the last run that
+        wrote rows to it, and its size. Tables never written are left out."""
+        names = [spec.qualified for spec in schemas.ALL_TABLES]
+        wrote = [F.max(F.when(F.col("rows")[n] > 0, F.col("run_us"))) for n in names]
+        sizes = [F.max_by(F.col("sizes")[n], F.when(F.col("sizes")[n].isNotNull(), F.col("run_us"))) for n in names]
+        found = self.commits(before_us=before_us).agg(F.array(*wrote), F.array(*sizes)).first()
+        return tuple({n: v for n, v in zip(names, values) if v is not None} for values in found)
 
     def commit(self, run_us: int, batch: str, rows: dict[str, int], sizes: dict[str, int]) -> None:
         """Publish a run's batch: one appended row in the commit log."""
@@ -162,7 +141,6 @@ class TableStore:
         row = commits.withColumn("committed_at", now)
         typed = row.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in COMMIT_SCHEMA))
         typed.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._commit_rows = None
 
     # ------------------------------------------------------------- reads
 
@@ -181,19 +159,37 @@ class TableStore:
         return counts.groupBy("batch").agg(F.map_from_entries(F.collect_list("entry")).alias("rows"))
 
     def batches(self, spec: schemas.TableSpec, batches: Sequence[str]) -> DataFrame:
-        """Rows of the given batches of a table (partition-pruned), with ``batch``."""
+        """Rows of a few given batches of a table (partition-pruned), with ``batch``."""
         df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
-        if not batches:
-            return df.where(F.lit(False))
         return df.where(F.col("batch").isin(*batches))
 
-    def rows(self, spec: schemas.TableSpec, upto_us: int | None = None, before_us: int | None = None) -> DataFrame:
-        """Committed rows of a table for runs <= upto_us (or < before_us): the
-        latest snapshot within that range plus the run batches after it."""
-        committed = self.committed_batches(upto_us=upto_us, before_us=before_us)
+    def rows(
+        self,
+        spec: schemas.TableSpec,
+        upto_us: int | None = None,
+        before_us: int | None = None,
+        since_us: int | None = None,
+        own: str | None = None,
+    ) -> DataFrame:
+        """Committed rows of a table for runs <= upto_us (or < before_us), with
+        ``batch``: the latest snapshot in that range and the run batches after it.
+
+        With ``since_us`` only rows stamped at or after it, read from the batches
+        of those runs; ``own`` adds one batch that is not committed yet. The join
+        prunes partitions at run time, so other batches are not read.
+        """
         snap = self.snapshot(spec, upto_us=upto_us, before_us=before_us)
-        batches = [b for us, b in committed.items() if snap is None or us > snap[0]]
-        return self.batches(spec, batches + ([snap[1]] if snap else []))
+        after = max(snap[0] if snap else -1, -1 if since_us is None else since_us - 1)
+        live = self.commits(upto_us, before_us).where(F.col("run_us") > F.lit(after)).select("batch")
+        more = [own] if own else []
+        if snap and (since_us is None or snap[0] >= since_us):
+            more.append(snap[1])
+        for batch in more:
+            live = live.unionByName(self.spark.range(1).select(F.lit(batch).alias("batch")))
+        table = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
+        if since_us is not None:  # a snapshot, or a state published as a whole, also holds earlier stamps
+            table = table.where(F.unix_micros("etl_timestamp") >= F.lit(since_us))
+        return table.join(live, "batch", "left_semi").select(*table.columns)
 
     # ------------------------------------------------------------- snapshots
 
@@ -202,37 +198,29 @@ class TableStore:
     ) -> tuple[int, str] | None:
         """(upto_us, batch) of the latest snapshot of a table covering runs
         within the given range, if any."""
-        if self._snapshot_rows is None:
-            self._snapshot_rows = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path).collect()
-        best = None
-        for r in self._snapshot_rows:
-            if r.table != spec.qualified:
-                continue
-            if upto_us is not None and r.upto_us > upto_us:
-                continue
-            if before_us is not None and r.upto_us >= before_us:
-                continue
-            key = (r.upto_us, r.committed_at, r.batch)
-            if best is None or key > best:
-                best = key
-        return (best[0], best[2]) if best else None
+        within = (upto_us, before_us)
+        if within not in self._snapshots:
+            log = self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshots_path)
+            latest = F.max(F.struct("upto_us", "committed_at", "batch")).alias("last")
+            found = _in_range(log, "upto_us", *within).groupBy("table").agg(latest).collect()  # one row per table
+            self._snapshots[within] = {r.table: (r.last.upto_us, r.last.batch) for r in found}
+        return self._snapshots[within].get(spec.qualified)
 
     def compact(self, spec: schemas.TableSpec, upto_us: int | None = None) -> str | None:
         """Write the state of a table after run ``upto_us`` (default: the last
         committed run) as one snapshot batch. Readers of that run or later
         then read the snapshot and the run batches after it instead of every
         batch since the first run; the old batches stay on disk untouched."""
-        log = self.commit_log(upto_us=upto_us)
-        if not log:
+        upto = self.commits(upto_us=upto_us).agg(F.max("run_us")).first()[0]
+        if upto is None:
             return None
-        upto = max(log)
         batch = batch_name(upto, f"snapshot-{uuid.uuid4().hex[:8]}")
         self.write_batch(spec, self.state(spec, upto_us=upto), batch)
         now = dt.datetime.now(dt.timezone.utc)
         self.spark.createDataFrame([(spec.qualified, upto, batch, now)], SNAPSHOT_SCHEMA).write.mode("append").parquet(
             self.snapshots_path
         )
-        self._snapshot_rows = None
+        self._snapshots.clear()
         return batch
 
     def state(self, spec: schemas.TableSpec, upto_us: int | None = None, before_us: int | None = None) -> DataFrame:
@@ -263,6 +251,12 @@ class TableStore:
         out.write.mode("append").partitionBy("batch").parquet(self.path(spec))
 
 
+def _in_range(log: DataFrame, column: str, upto_us: int | None, before_us: int | None) -> DataFrame:
+    if upto_us is not None:
+        log = log.where(F.col(column) <= F.lit(upto_us))
+    return log if before_us is None else log.where(F.col(column) < F.lit(before_us))
+
+
 def latest_per_key(rows: DataFrame, spec: schemas.TableSpec) -> DataFrame:
     """The row with the latest ``etl_timestamp`` of each key.
 

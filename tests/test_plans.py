@@ -16,6 +16,28 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def committed(store) -> dict[int, str]:
+    return dict(store.commits().select("run_us", "batch").orderBy("run_us").collect())
+
+
+def partitions_read(df) -> int:
+    """Partition folders of stored tables that a query opens."""
+    df.collect()
+    todo, found = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name.startswith("AdaptiveSparkPlan"):
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        elif name.startswith("Scan parquet") and node.metrics().contains("numPartitions"):
+            found += node.metrics().apply("numPartitions").value()
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return found
+
+
 def test_parse_runs_without_python(spark):
     records = parse.parse_feed_lines(FeedInputs(spark, data_dir("sf0.001")))
     plan = _plan(records)
@@ -44,7 +66,7 @@ def test_store_prunes_batches(spark, tmp_path):
     history = History(FeedInputs(spark, data_dir("sf0.001")))
     store = TableStore(spark, str(tmp_path / "s"))
     etl.backfill(history, store, specs=(schemas.LAKE_ADS,))
-    batches = store.committed_batches()
+    batches = committed(store)
     first = list(batches.values())[0]
     plan = _plan(store.batches(schemas.LAKE_ADS, [first]))
     assert "PartitionFilters" in plan and first in plan
@@ -58,13 +80,25 @@ def test_warehouse_delta_reads_only_batches_since_watermark(spark, tmp_path):
     history = History(FeedInputs(spark, data_dir("sf0.001")))
     store = TableStore(spark, str(tmp_path / "s"))
     etl.backfill(history, store, upto=history.n_runs - 1)
-    batches = store.committed_batches()
+    batches = committed(store)
     ctx = etl.RunContext(store, history.run_us(history.n_runs), "00000000000000000000-probe")
     wm = ctx.watermark_us(schemas.ADS_FACT)
     assert wm == history.run_us(history.n_runs - 1)
-    plan = _plan(ctx.rows(schemas.LAKE_ADS, since_us=wm))
-    assert batches[wm] in plan
-    assert not any(b in plan for us, b in batches.items() if us < wm)
+    delta = ctx.rows(schemas.LAKE_ADS, since_us=wm)
+    assert {r.batch for r in delta.select("batch").distinct().collect()} == {batches[wm]}
+    assert "dynamicpruning" in _plan(delta)
+    assert partitions_read(delta) == 1 < len(batches)
+
+
+def test_plans_hold_no_list_of_runs(spark, tmp_path):
+    from blocklake.plans import run as etl
+    from blocklake.sources.store import TableStore
+
+    history = History(FeedInputs(spark, data_dir("sf0.001")))
+    store = TableStore(spark, str(tmp_path / "s"))
+    etl.backfill(history, store, specs=(schemas.LAKE_ADS,))
+    plan = _plan(store.state(schemas.LAKE_ADS))
+    assert not any(b in plan for b in committed(store).values())
 
 
 def test_backfill_writes_bounded_files_per_batch(spark, tmp_path):
@@ -76,7 +110,7 @@ def test_backfill_writes_bounded_files_per_batch(spark, tmp_path):
     history = History(FeedInputs(spark, data_dir("sf0.001")))
     store = TableStore(spark, str(tmp_path / "files"))
     etl.backfill(history, store, specs=(schemas.LAKE_ADS, schemas.ADS_FACT))
-    batches = store.committed_batches()
+    batches = committed(store)
     for spec in (schemas.LAKE_ADS, schemas.ADS_FACT):
         for batch in batches.values():
             files = glob.glob(os.path.join(store.path(spec), f"batch={batch}", "*.parquet"))

@@ -29,20 +29,19 @@ def test_orphan_stops_the_load_before_the_commit(spark, tmp_path):
     store = LosesDimensionRows(spark, str(tmp_path / "store"))
     with pytest.raises(etl.KeyCheckError, match="hash_key_url"):
         etl.backfill(history, store, specs=schemas.WAREHOUSE_TABLES)
-    assert store.committed_batches() == {}
+    assert store.commits().isEmpty()
 
 
 def test_planted_faults_are_reported(spark, tmp_path):
     inputs = FeedInputs(spark, data_dir("sf0.001"))
     store = TableStore(spark, str(tmp_path / "store"))
     etl.backfill(History(inputs), store)
-    batches = store.committed_batches()
+    last = store.commits().orderBy(F.desc("run_us")).first().batch
     runs = inputs.etl_runs.select("run_ts").distinct()
     assert queries.stored_key_violations(store).count() == 0
     assert queries.stored_orphans(store).count() == 0
     before = {(r.run_ts, r.table_name): r.actual_count for r in queries.stored_sizes(store, runs).collect()}
 
-    last = batches[max(batches)]
     twice = store.batches(schemas.LAKE_MALWARE, [last]).limit(1).drop("batch")
     url = twice.first().url
     store.write_batch(schemas.LAKE_MALWARE, twice, last)
@@ -56,3 +55,18 @@ def test_planted_faults_are_reported(spark, tmp_path):
     after = {(r.run_ts, r.table_name): r for r in queries.stored_sizes(store, runs).collect()}
     changed = [k for k, r in after.items() if r.actual_count != before[k]]
     assert changed == [(max(k[0] for k in after), "malware")] and not after[changed[0]].agrees
+
+
+def test_sizes_after_a_run_and_after_its_repeat(spark, tmp_path):
+    history = History(FeedInputs(spark, data_dir("sf0.001")))
+    store = TableStore(spark, str(tmp_path / "store"))
+    last = history.n_runs
+    etl.backfill(history, store, upto=last - 1, specs=schemas.DATA_TABLES)
+    for _ in range(2):  # the second batch of the run replaces the first
+        report = etl.apply_run(history, store, last)
+        assert report.sizes == {spec.qualified: store.state(spec).count() for spec in schemas.DATA_TABLES}
+    assert store.commits().count() == last
+
+    ctx = etl.RunContext(store, report.run_us, report.batch)
+    plan = ctx.seen_before(schemas.LAKE_ADS, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "SortMergeJoin" not in plan
