@@ -3,7 +3,8 @@
 A text's set holds the hashes of its distinct shingles. Its parity sketch has
 one bit per hash bucket, flipped by every shingle that falls there. Two
 sketches can differ in no more bits than the sets differ in shingles, because
-what both sets hold flips the same bits in both.
+what both sets hold flips the same bits in both. Long texts have wider sketches,
+since one with few bits looks close to any other.
 
 Sets of similar size meet in a size band. There a similar pair differs in at
 most ``k`` shingles, so of more than ``k`` blocks that a sketch is cut into,
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from blocklake.operators.components import component_labels
 from blocklake.session import broadcast_if_small, new_workspace
 
-SKETCH_BITS = 1024
+SKETCH_BITS, MOST_SKETCH_BITS = 1024, 1 << 15  # powers of two
 SLICE = 2048  # sets of one block that a task compares with another such slice at once
 SPARE_BLOCKS = 0.4  # blocks beyond k + 1, as a share of them, so that blocks with few shingles can be left out
 REMEMBERED_SETS = 1 << 20  # sets whose blocks a task will not send twice
@@ -100,10 +101,22 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    flips = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS)
+    """The set's sketch, with two bits or more for each shingle between the two limits."""
+    bits = min(max(SKETCH_BITS, 1 << (2 * len(shingles)).bit_length()), MOST_SKETCH_BITS)
+    flips = np.bincount((shingles >> np.uint64(32)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((flips & 1).astype(np.uint8)).tobytes()
 
 
+def same_width(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, all as wide as the narrowest: the XOR of
+    a sketch's halves is the set's sketch of half the width."""
+    width = min(map(len, sketches))
+    narrow = [
+        s if len(s) == width else np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width)).tobytes() for s in sketches
+    ]
+    return np.frombuffer(b"".join(narrow), np.uint64).reshape(len(sketches), -1)
+
+
 def most_different(size: int, other: int, percent: int) -> int:
     """How many shingles two similar sets of these sizes can differ in."""
     return (size + other) * (100 - percent) // (100 + percent)
@@ -305,7 +318,7 @@ def candidate_pairs(members: DataFrame, partners: int, percent: int) -> DataFram
             side, names, sizes, labels = (rows.column(i).to_numpy() for i in range(3, 7))
             if (labels == labels[0]).all():
                 continue
-            sketches = np.frombuffer(b"".join(rows.column(7).to_pylist()), np.uint64).reshape(len(names), -1)
+            sketches = same_width(rows.column(7).to_pylist())
             split = 0 if key[1] == key[2] else int((side == 0).sum())
             for i, j, more in close_partners(sizes, labels, sketches, split, partners, percent):
                 a, b = np.minimum(names[i], names[j]), np.maximum(names[i], names[j])

@@ -125,3 +125,20 @@ def test_no_rows_and_rows_without_id(spark):
     key = lambda row: [-1 if v is None else v for v in row]
     want = [(None, 0, None), (None, 1, None), (None, 76, 9), (None, 76, 9), (3, 0, 3), (9, 77, 9), (9, 77, 9)]
     assert sorted(map(tuple, got), key=key) == want
+
+
+def test_sketches_tell_long_texts_apart():
+    """Of sets of 6000 shingles, those that share nine tenths may be similar, those that share half may not."""
+    pool = np.unique(np.random.default_rng(6).integers(0, 2**63, 20_000, dtype=np.uint64))
+    np.random.default_rng(7).shuffle(pool)
+    sketches = parity_join.same_width([parity_join.parity_sketch(pool[low : low + 6000]) for low in (0, 300, 2300)])
+    found = parity_join.close_partners(np.full(3, 6000), np.arange(3), sketches, 0, 4, 80)
+    assert [(i.tolist(), j.tolist()) for i, j, _ in found] == [([1], [0])]
+
+
+def test_sketches_of_two_widths_differ_by_no_more_than_the_sets():
+    pool = np.unique(np.random.default_rng(9).integers(0, 2**63, 1100, dtype=np.uint64))
+    sketches = [parity_join.parity_sketch(pool[:size]) for size in (1000, 1100)]
+    assert len(sketches[0]) < len(sketches[1])
+    rows = parity_join.same_width(sketches)
+    assert 0 < np.bitwise_count(rows[0] ^ rows[1]).sum() <= 100
