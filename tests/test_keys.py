@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from blocklake.functions.keys import EMPTY_HASH_KEY, elapsed_minutes, empty_to_null, hash_key
+from blocklake.functions.keys import EMPTY_HASH_KEY, elapsed_minutes, empty_to_null, hash_key, packed, unpacked
 
 KNOWN_KEYS = {
     "": "d41d8cd9-8f00-b204-e980-0998ecf8427e",
@@ -48,3 +48,11 @@ def test_elapsed_minutes(spark):
     df = spark.createDataFrame(rows, "s timestamp, e timestamp")
     got = [r.m for r in df.select(elapsed_minutes(F.col("s"), F.col("e")).alias("m")).collect()]
     assert got == [m for _, m in cases] + [None]
+
+
+def test_packed_keys_come_back_as_they_were(spark):
+    texts = ["d41d8cd9-8f00-b204-e980-0998ecf8427e", "D41D8CD9-8f00-b204-e980-0998ecf8427e", "made-up", "sixteen letters.", "ab", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("packed", packed(F.col("text")))
+    got = {r.text: (r.back, r.size) for r in rows.select("text", unpacked(F.col("packed")).alias("back"), F.length("packed").alias("size")).collect()}
+    assert {text: back for text, (back, _) in got.items()} == {t: t for t in texts}
+    assert [t for t, (_, size) in got.items() if size == 16] == texts[:1]
