@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocklake import schemas
+from blocklake.plans import history as history_module
 from blocklake.plans import run as etl
 from blocklake.plans.history import History
 from blocklake.sources import landing
@@ -133,3 +134,26 @@ def test_compaction_keeps_state_and_later_runs(spark, history, tmp_path):
     etl.apply_run(history, store, 3)
     for spec in schemas.DATA_TABLES:
         assert _stamped(store.state(spec), spec) == EXPECTED[spec], spec.qualified
+
+
+def test_backfill_of_more_runs_than_one_row_marks(spark, history, tmp_path, monkeypatch):
+    """With two runs to a row, the refresh after the second run falls into the next row."""
+    monkeypatch.setattr(history_module, "RUNS_A_ROW", 2)
+    store = TableStore(spark, str(tmp_path / "rows"))
+    etl.backfill(history, store)
+    for spec in schemas.DATA_TABLES:
+        assert _stamped(store.state(spec), spec) == EXPECTED[spec], spec.qualified
+    sizes = {(r.run_no, r.table_name): r.res_row_count for r in history.sizes().collect()}
+    for run_no in range(1, history.n_runs + 1):
+        stored = store.commits().where(F.col("run_us") == history.run_us(run_no)).first().sizes
+        assert stored == {spec.qualified: sizes[run_no, spec.qualified] for spec in schemas.DATA_TABLES}
+
+
+def test_backfill_shuffles_a_key_once_for_all_its_runs(history):
+    """Every run holds the same keys again; what is kept has one row for each."""
+    history.keep_sightings(history.n_runs)
+    try:
+        kept = history._sightings.groupBy("table_name", "ip", "url").count()
+        assert kept.where("count > 1").isEmpty() and history._sightings.where("bit_count(runs) > 1").count() > 0
+    finally:
+        history.release_sightings()
