@@ -6,7 +6,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from blocklake import schemas
 from blocklake.functions.keys import EMPTY_HASH_KEY, elapsed_minutes, empty_to_null, hash_key, packed, unpacked
+from blocklake.sources.store import TableStore
 
 KNOWN_KEYS = {
     "": "d41d8cd9-8f00-b204-e980-0998ecf8427e",
@@ -56,3 +58,10 @@ def test_packed_keys_come_back_as_they_were(spark):
     got = {r.text: (r.back, r.size) for r in rows.select("text", unpacked(F.col("packed")).alias("back"), F.length("packed").alias("size")).collect()}
     assert {text: back for text, (back, _) in got.items()} == {t: t for t in texts}
     assert [t for t, (_, size) in got.items() if size == 16] == texts[:1]
+
+
+def test_stored_keys_take_less_room_than_their_text(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    rows = spark.range(0, 20_000, 1, 1).select(hash_key(F.col("id").cast("string")).alias("hash_key_url"), F.lit(None).cast("timestamp").alias("etl_timestamp"))
+    store.write_batch(schemas.MALWARE_FACT, rows, "made-up")
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 26 * 20_000
