@@ -5,10 +5,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from blocklake import schemas
+from blocklake.functions.keys import hash_key
 from blocklake.operators import parse
 from blocklake.plans.history import History
 from blocklake.sources.inputs import FeedInputs
+from blocklake.sources.store import latest_per_key
 from tests.conftest import data_dir
 
 
@@ -22,6 +27,11 @@ def committed(store) -> dict[int, str]:
 
 def partitions_read(df) -> int:
     """Partition folders of stored tables that a query opens."""
+    return _measured(df, "Scan parquet", "numPartitions")
+
+
+def _measured(df, operator: str, metric: str) -> int:
+    """Sum of a metric over the operators of a query with this name, once it has run."""
     df.collect()
     todo, found = [df._jdf.queryExecution().executedPlan()], 0
     while todo:
@@ -31,13 +41,24 @@ def partitions_read(df) -> int:
             todo.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             todo.append(node.plan())
-        elif name.startswith("Scan parquet") and node.metrics().contains("numPartitions"):
-            found += node.metrics().apply("numPartitions").value()
+        elif name.startswith(operator) and node.metrics().contains(metric):
+            found += node.metrics().apply(metric).value()
         children = node.children()
         todo += [children.apply(i) for i in range(children.size())]
     return found
 
 
+def _stored_fact(spark, rows: int) -> DataFrame:
+    """Rows of a fact as a run stores them, with made-up hosts."""
+    keys = spark.range(rows).select(hash_key(F.col("id").cast("string")).alias("hash_key_url"))
+    return keys.withColumns({"etl_timestamp": F.timestamp_seconds(F.lit(0)), "batch": F.lit("made-up")})
+
+
+def test_state_shuffles_hash_keys_as_bytes(spark):
+    state = latest_per_key(_stored_fact(spark, 1000), schemas.MALWARE_FACT)
+    assert _measured(state, "Exchange", "dataSize") <= 1000 * 40  # 64 with the key as text
+
+
 def test_parse_runs_without_python(spark):
     records = parse.parse_feed_lines(FeedInputs(spark, data_dir("sf0.001")))
     plan = _plan(records)
