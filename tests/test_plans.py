@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from blocklake import schemas
 from blocklake.functions.keys import hash_key
-from blocklake.operators import parse
+from blocklake.operators import parse, quality
 from blocklake.plans.history import History
 from blocklake.sources.inputs import FeedInputs
 from blocklake.sources.store import latest_per_key
@@ -54,6 +54,13 @@ def _stored_fact(spark, rows: int) -> DataFrame:
     return keys.withColumns({"etl_timestamp": F.timestamp_seconds(F.lit(0)), "batch": F.lit("made-up")})
 
 
+def test_stored_key_check_shuffles_rows_once(spark):
+    rows = _stored_fact(spark, 1000)
+    found = quality.check_stored_key(rows.unionByName(rows.limit(1)), "dwh.malware", ["hash_key_url"])
+    assert found.first().occurrences == 2
+    assert 1000 < _measured(found, "Exchange", "shuffleRecordsWritten") < 1100
+
+
 def test_state_shuffles_hash_keys_as_bytes(spark):
     state = latest_per_key(_stored_fact(spark, 1000), schemas.MALWARE_FACT)
     assert _measured(state, "Exchange", "dataSize") <= 1000 * 40  # 64 with the key as text
