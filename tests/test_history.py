@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blocklake import schemas
 from blocklake.plans import history as history_module
+from blocklake.plans import queries
 from blocklake.plans import run as etl
 from blocklake.plans.history import History
 from blocklake.sources import landing
@@ -149,6 +150,17 @@ def test_backfill_of_more_runs_than_one_row_marks(spark, history, tmp_path, monk
         assert stored == {spec.qualified: sizes[run_no, spec.qualified] for spec in schemas.DATA_TABLES}
 
 
+@pytest.mark.parametrize("runs_a_row", [history_module.RUNS_A_ROW, 2])
+def test_latest_run_starts_from_each_key_stored_once(spark, history, monkeypatch, runs_a_row):
+    monkeypatch.setattr(history_module, "RUNS_A_ROW", runs_a_row)
+    store = queries._prepared_store(history, "once", 2)
+    for spec in schemas.DATA_TABLES:
+        assert store.rows(spec).groupBy(*spec.key).count().where("count > 1").isEmpty(), spec.qualified
+    etl.apply_run(history, store, 3)
+    for spec in schemas.DATA_TABLES:
+        assert _stamped(store.state(spec), spec) == EXPECTED[spec], spec.qualified
+
+
 def test_backfill_shuffles_a_key_once_for_all_its_runs(history):
     """Every run holds the same keys again; what is kept has one row for each."""
     history.keep_sightings(history.n_runs)
