@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blocklake import schemas
 from blocklake.functions.keys import hash_key
 from blocklake.operators import parse, quality
+from blocklake.plans import queries
 from blocklake.plans.history import History
 from blocklake.sources.inputs import FeedInputs
 from blocklake.sources.store import latest_per_key
@@ -66,6 +67,13 @@ def test_state_shuffles_hash_keys_as_bytes(spark):
     assert _measured(state, "Exchange", "dataSize") <= 1000 * 40  # 64 with the key as text
 
 
+def test_export_parses_lines_once(spark):
+    rules = queries.export_adblock_list(spark, data_dir("sf0.001"))
+    assert rules.count() and "feed_lines" not in _plan(rules)
+    hosts = queries.export_hosts_file(spark, data_dir("sf0.001"))
+    assert hosts.count() and "feed_lines" not in _plan(hosts)
+
+
 def test_parse_runs_without_python(spark):
     records = parse.parse_feed_lines(FeedInputs(spark, data_dir("sf0.001")))
     plan = _plan(records)
