@@ -76,6 +76,11 @@ def test_hosts_lines_to_malware_records(spark):
             assert got[i].ip is None and got[i].url == url, line
 
 
+def test_lines_of_unregistered_feeds_are_read_as_hosts(spark):
+    got = _parsed(spark, [("0.0.0.0 a.example",), ("# note",)], None, "ads_and_trackers")
+    assert {i: (r.ip, r.url) for i, r in got.items()} == {0: ("0.0.0.0", "a.example")}
+
+
 @pytest.mark.parametrize("table", ["ads_and_trackers", "malware"])
 def test_adblock_lines(spark, table):
     got = _parsed(spark, ADBLOCK_CASES, "adblock", table)

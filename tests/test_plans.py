@@ -74,6 +74,12 @@ def test_export_parses_lines_once(spark):
     assert hosts.count() and "feed_lines" not in _plan(hosts)
 
 
+def test_each_line_is_searched_once(spark):
+    records = parse.valid_records(FeedInputs(spark, data_dir("sf0.001"))).where("url LIKE '%.example' AND ip <> ''")
+    # One search for an Adblock rule and one for each of the two tokens of a hosts line.
+    assert _plan(records).count("regexp_extract(") == 3
+
+
 def test_parse_runs_without_python(spark):
     records = parse.parse_feed_lines(FeedInputs(spark, data_dir("sf0.001")))
     plan = _plan(records)
