@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocklake import schemas
-from blocklake.functions.keys import hash_key
+from blocklake.functions.keys import hash_bytes, hash_key, key_of_bytes
 from blocklake.operators import parse, quality
+from blocklake.operators.warehouse import warehouse_rows
 from blocklake.plans import queries
 from blocklake.plans.history import History
 from blocklake.sources.inputs import FeedInputs
@@ -67,6 +68,16 @@ def test_state_shuffles_hash_keys_as_bytes(spark):
     assert _measured(state, "Exchange", "dataSize") <= 1000 * 40  # 64 with the key as text
 
 
+def test_warehouse_rows_with_keys_as_bytes(spark):
+    """The same keys as in text, for made-up hosts."""
+    ads = spark.createDataFrame([("0.0.0.0", "a.example"), ("", "b.example"), (None, "")], "ip string, url string")
+    for spec in schemas.WAREHOUSE_TABLES:
+        short = warehouse_rows(spec, ads, ads.select("url"), key=hash_bytes)
+        text = short.withColumns({k: key_of_bytes(F.col(k)) for k in spec.key})
+        assert {len(r[k]) for r in short.collect() for k in spec.key} == {16}
+        assert sorted(text.collect(), key=str) == sorted(warehouse_rows(spec, ads, ads.select("url")).collect(), key=str)
+
+
 def test_export_parses_lines_once(spark):
     rules = queries.export_adblock_list(spark, data_dir("sf0.001"))
     assert rules.count() and "feed_lines" not in _plan(rules)
