@@ -16,7 +16,7 @@ from blocklake.plans.history import History
 from blocklake.sources import landing
 from blocklake.sources.inputs import FeedInputs
 from blocklake.sources.store import TableStore
-from tests.history_tables import MAL_URL, RUNS, write_history
+from tests.history_tables import ADS_URL, MAL_URL, RUNS, write_history
 
 
 def hk(value: str) -> str:
@@ -92,6 +92,9 @@ def test_incremental_runs_equal_closed_form(spark, history, tmp_path):
     stats = store.state(schemas.LAKE_STATISTICS).where(F.col("source") == MAL_URL)
     got = sorted((r.etl_timestamp, r.inserting_row_count, r.res_row_count) for r in stats.collect())
     assert [(g[1], g[2]) for g in got] == [(2, 2), (1, 2), (0, 0)]
+    # Run 1's ads download was landed twice, and each of its lines counts once.
+    ads = store.state(schemas.LAKE_STATISTICS).where(F.col("source") == ADS_URL).orderBy("etl_timestamp")
+    assert [(r.inserting_row_count, r.res_row_count) for r in ads.collect()] == [(3, 2), (2, 3), (1, 3)]
 
     # Repeating the last run with the same stamp changes no row.
     before = {spec: _stamped(store.state(spec), spec) for spec in schemas.DATA_TABLES}

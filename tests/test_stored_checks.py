@@ -12,6 +12,7 @@ from blocklake.plans.history import History
 from blocklake.sources.inputs import FeedInputs
 from blocklake.sources.store import TableStore
 from tests.conftest import data_dir
+from tests.test_plans import _plan
 
 
 class LosesDimensionRows(TableStore):
@@ -67,6 +68,30 @@ def test_sizes_after_a_run_and_after_its_repeat(spark, tmp_path):
         assert report.sizes == {spec.qualified: store.state(spec).count() for spec in schemas.DATA_TABLES}
     assert store.commits().count() == last
 
+    counts = {r.table_name: (r.row_count, r.stamped_rows) for r in queries._table_counts(store, report.run_us).collect()}
+    stamped = F.count(F.when(F.unix_micros("etl_timestamp") == report.run_us, 1))
+    for spec in schemas.DATA_TABLES:
+        assert counts[spec.qualified] == tuple(store.state(spec).agg(F.count(F.lit(1)), stamped).first())
+
     ctx = etl.RunContext(store, report.run_us, report.batch)
     plan = ctx.seen_before(schemas.LAKE_ADS, 10)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_large_run_shuffles_stored_keys_once(spark, tmp_path, monkeypatch):
+    """Without a broadcast, the keys of the run and of earlier runs are shuffled to meet, and not again."""
+    history = History(FeedInputs(spark, data_dir("sf0.001")))
+    store = TableStore(spark, str(tmp_path / "store"))
+    etl.backfill(history, store, specs=(schemas.LAKE_ADS,))
+    last = store.commits().orderBy(F.desc("run_us")).first()
+    ctx = etl.RunContext(store, last.run_us, last.batch)
+    few = ctx.seen_before(schemas.LAKE_ADS, 10).count()
+    monkeypatch.setattr(etl, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        seen = ctx.seen_before(schemas.LAKE_ADS, 10)
+        shuffles = [line for line in _plan(seen).splitlines() if "Exchange hashpartitioning(" in line and "url" in line]
+        assert len(shuffles) == 2
+        assert 0 < seen.count() == few
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
