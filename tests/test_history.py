@@ -172,3 +172,15 @@ def test_backfill_shuffles_a_key_once_for_all_its_runs(history):
         assert kept.where("count > 1").isEmpty() and history._sightings.where("bit_count(runs) > 1").count() > 0
     finally:
         history.release_sightings()
+
+
+@pytest.mark.parametrize("runs_a_row", [history_module.RUNS_A_ROW, 2])
+def test_refreshes_read_keys_of_their_run_and_the_one_before(history, monkeypatch, runs_a_row):
+    monkeypatch.setattr(history_module, "RUNS_A_ROW", runs_a_row)
+    delta = history.warehouse_delta(schemas.ADS)
+    number = {ts.timestamp(): i for i, ts in enumerate(RUNS, start=1)}
+    read = [(number[r.run_ts.timestamp()], r.url[0], number[r.etl_timestamp.timestamp()]) for r in delta.collect()]
+    assert sorted(read) == [(1, "a", 1), (1, "b", 1), (2, "a", 1), (2, "b", 2), (2, "c", 2), (3, "b", 2), (3, "c", 3)]
+    if runs_a_row > len(RUNS):
+        plan = history.warehouse_delta(schemas.ADS)._jdf.queryExecution().executedPlan().toString()
+        assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "url#" in line]) == 1
